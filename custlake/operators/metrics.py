@@ -143,10 +143,11 @@ def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> Da
     each of them, the records that precede it, which gives its record number.
     """
     spark = flagged.sparkSession
+    keys = [f"_order{i}" for i in range(len(order))]
     picked = (
         flagged.filter(~F.col("valid"))
         .select(
-            *order,
+            *[F.col(c).alias(k) for c, k in zip(order, keys)],
             "missing_fields",
             F.col("chk_phone").alias("phone"),
             F.col("chk_name").alias("name"),
@@ -156,21 +157,20 @@ def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> Da
             F.col("chk_income").alias("vl_renda"),
             F.col("chk_partition").alias("anomesdia"),
         )
-        .orderBy(*[F.asc_nulls_first(c) for c in order])
+        .orderBy(*[F.asc_nulls_first(k) for k in keys])
         .limit(limit)
     )
     rows = picked.collect()
     schema = T.StructType(
-        [T.StructField("record_number", T.LongType())]
-        + [f for f in picked.schema.fields if f.name not in order]
+        [T.StructField("record_number", T.LongType())] + [f for f in picked.schema.fields if f.name not in keys]
     )
     if not rows:
         return spark.createDataFrame([], schema)
-    keys = []
+    distinct_keys: list[tuple] = []
     for r in rows:
-        k = tuple(r[c] for c in order)
-        if k not in keys:
-            keys.append(k)
+        k = tuple(r[c] for c in keys)
+        if k not in distinct_keys:
+            distinct_keys.append(k)
 
     def before(key):
         # Lexicographic "row < key" with NULLs first, built from the last column.
@@ -184,13 +184,13 @@ def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> Da
             cond = lt | (eq & cond)
         return cond
 
-    counts = flagged.agg(*[F.count_if(before(k)).alias(f"c{i}") for i, k in enumerate(keys)]).first()
+    counts = flagged.agg(*[F.count_if(before(k)).alias(f"c{i}") for i, k in enumerate(distinct_keys)]).first()
     out = []
     seen: dict[tuple, int] = {}
     for r in rows:
-        k = tuple(r[c] for c in order)
+        k = tuple(r[c] for c in keys)
         copy = seen.get(k, 0)
         seen[k] = copy + 1
-        number = counts[f"c{keys.index(k)}"] + 1 + copy
+        number = counts[f"c{distinct_keys.index(k)}"] + 1 + copy
         out.append((number, *[r[f.name] for f in schema.fields[1:]]))
     return spark.createDataFrame(out, schema)

@@ -44,13 +44,14 @@ LINEAGE_SCHEMA = [
 BRONZE_SCHEMA = T.StructType(LAKE_SCHEMA.fields[:-1] + LINEAGE_SCHEMA + [LAKE_SCHEMA.fields[-1]])
 SILVER_SCHEMA = LAKE_SCHEMA
 
-# Silver winner: latest update date (NULL lowest), then the later landed record.
-SILVER_ORDER = [
-    F.desc_nulls_last("dt_atualizacao"),
-    F.desc_nulls_last("landed_at"),
-    F.desc_nulls_last("source_file"),
-    F.desc_nulls_last("line_no"),
-]
+def silver_order() -> list:
+    """Silver winner: latest update date (NULL lowest), then the later landed record."""
+    return [
+        F.desc_nulls_last("dt_atualizacao"),
+        F.desc_nulls_last("landed_at"),
+        F.desc_nulls_last("source_file"),
+        F.desc_nulls_last("line_no"),
+    ]
 
 
 def bronze_rows(feed: DataFrame, processing_date: _dt.date | str = RUN_DATE) -> DataFrame:
@@ -65,7 +66,7 @@ def bronze_rows(feed: DataFrame, processing_date: _dt.date | str = RUN_DATE) ->
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Latest Bronze record per typed key (NULL keys one group), phone checked."""
-    return latest_per_key(bronze, "cod_cliente", SILVER_ORDER).transform(null_invalid_phone)
+    return latest_per_key(bronze, "cod_cliente", silver_order()).transform(null_invalid_phone)
 
 
 def create_bronze(lake: Lake, table: str = "bronze") -> str:

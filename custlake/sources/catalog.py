@@ -78,6 +78,8 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now; writes from other sessions (streams) included."""
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
     def _by_name(self, table: str, df: DataFrame) -> DataFrame:
@@ -87,6 +89,10 @@ class Lake:
         """Append rows, columns bound by name; new partitions are registered."""
         self._by_name(table, df).write.insertInto(self.name(table))
 
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Replace the whole content of a small result table."""
+        self._by_name(table, df).write.insertInto(self.name(table), overwrite=True)
+
     def replace_partition(self, table: str, df: DataFrame, column: str, value: str) -> None:
         """Replace one partition with ``df``'s rows; other partitions keep their files."""
         data_columns = [c for c in self.read(table).columns if c != column]
