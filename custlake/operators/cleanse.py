@@ -101,7 +101,8 @@ def coerce_dates(df: DataFrame, columns=("dt_nascimento_cliente", "dt_atualizaca
 
 def inferred_partition(df: DataFrame):
     """anomesdia to check: a non-blank given value, else the update date."""
-    from_update = yyyymmdd(iso_date(F.col("dt_atualizacao").cast("string")))
+    update = F.col("dt_atualizacao") if "dt_atualizacao" in df.columns else F.lit(None)
+    from_update = yyyymmdd(iso_date(update.cast("string")))
     if PARTITION_COLUMN in df.columns:
         given = F.col(PARTITION_COLUMN).cast("string")
         return F.when(is_blank(given), from_update).otherwise(strip_ws(given))
