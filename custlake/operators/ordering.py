@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlake.sources.catalog import shared_dir
+
 
 def record_number(
     df: DataFrame,
@@ -20,10 +22,14 @@ def record_number(
     group of copies over several tasks), sorted inside each partition, and
     numbered by their position plus the number of rows in earlier partitions.
     The per-partition counts are one row per partition, so the broadcast of
-    the offsets is bounded by the partition count, not by the data.
+    the offsets is bounded by the partition count, not by the data. Range
+    bounds are sampled anew on each evaluation, so the numbered rows are
+    checkpointed (reliably, to the shared checkpoint directory) once and both
+    the counts and the final numbers read that one copy.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
     keys = [F.asc_nulls_first(c) for c in order] + [F.asc("_salt")]
     numbered = (
         df.withColumn("_salt", F.rand(seed))
@@ -31,6 +37,7 @@ def record_number(
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
     per_partition = numbered.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")

@@ -6,7 +6,9 @@ range-partitioned on ``(key, order...)`` instead, so a hot key's rows spread
 over several consecutive range partitions. Neighbours are taken with windows
 over ``(key, range partition)`` groups, each bounded by one partition's size;
 the first and last row of each group then take their missing neighbour from
-a summary with one row per (key, range partition), which is small.
+a summary with one row per (key, range partition), which is small. The
+range-partitioned rows are checkpointed to the shared checkpoint directory so
+both passes see the same partition ids (and lineage is cut there).
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlake.sources.catalog import shared_dir
+
 
 def with_neighbours(
     df: DataFrame,
@@ -32,8 +36,13 @@ def with_neighbours(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
-        "_grp", F.spark_partition_id()
+    # Range bounds are sampled anew on every evaluation, so the partition ids
+    # are fixed once by a reliable checkpoint before both branches read them.
+    shared_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+        .withColumn("_grp", F.spark_partition_id())
+        .checkpoint()
     )
     order_struct = F.struct(*[F.col(c) for c in order])
     values = F.struct(*[F.col(c).alias(c) for c in columns])
