@@ -17,12 +17,8 @@ from custlake.functions.text import strip_ws
 from custlake.operators.quality import RULE_FLAGS
 
 
-def quality_counters(flagged: DataFrame, has_source_phone: bool | None = None) -> DataFrame:
-    """One row with every counter of the quality report.
-
-    ``has_source_phone`` says whether the input carried ``telefone_cliente``;
-    by default it is read from the flagged frame's columns.
-    """
+def counter_aggregates(flagged: DataFrame, has_source_phone: bool | None = None) -> list[F.Column]:
+    """Aggregate expressions of every report counter over flagged records."""
     if has_source_phone is None:
         has_source_phone = "telefone_cliente" in flagged.columns
     aggs = [
@@ -40,7 +36,16 @@ def quality_counters(flagged: DataFrame, has_source_phone: bool | None = None) -
         aggs.append(F.count_if(filled).alias("source_phone_rows"))
     else:
         aggs.append(F.lit(0).cast("long").alias("source_phone_rows"))
-    return flagged.agg(*aggs)
+    return aggs
+
+
+def quality_counters(flagged: DataFrame, has_source_phone: bool | None = None) -> DataFrame:
+    """One row with every counter of the quality report.
+
+    ``has_source_phone`` says whether the input carried ``telefone_cliente``;
+    by default it is read from the flagged frame's columns.
+    """
+    return flagged.agg(*counter_aggregates(flagged, has_source_phone))
 
 
 def quality_summary(counters: DataFrame) -> DataFrame:
@@ -133,16 +138,25 @@ SAMPLE_COLUMNS = [
 ]
 
 
-def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> DataFrame:
-    """The first ``limit`` failing records in file order, numbered in file order.
+def _precedes(order: list[str], key: tuple) -> F.Column:
+    """Lexicographic "row < key" over ``order`` with NULLs first."""
+    cond = F.lit(False)
+    for i in range(len(order) - 1, -1, -1):
+        c, v = F.col(order[i]), key[i]
+        if v is None:
+            lt, eq = F.lit(False), c.isNull()
+        else:
+            lt, eq = c.isNull() | (c < F.lit(v)), F.coalesce(c == F.lit(v), F.lit(False))
+        cond = lt | (eq & cond)
+    return cond
 
-    ``order`` names the columns that give file order (for landed records,
-    ``source_file`` and ``line_no``). The failing records come from a top-k
-    (each task keeps its first ``limit`` rows, no full sort); only those
-    ``limit`` order keys reach the driver. One more aggregate counts, for
-    each of them, the records that precede it, which gives its record number.
+
+def first_failures(flagged: DataFrame, order: list[str], limit: int = 10) -> tuple[list, T.StructType, list[tuple]]:
+    """The first ``limit`` failing records in ``order`` (a top-k, no full sort).
+
+    Returns the rows (order keys first), the schema of their checked values
+    and the distinct order keys. At most ``limit`` rows reach the driver.
     """
-    spark = flagged.sparkSession
     keys = [f"_order{i}" for i in range(len(order))]
     picked = (
         flagged.filter(~F.col("valid"))
@@ -164,33 +178,44 @@ def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> Da
     schema = T.StructType(
         [T.StructField("record_number", T.LongType())] + [f for f in picked.schema.fields if f.name not in keys]
     )
-    if not rows:
-        return spark.createDataFrame([], schema)
     distinct_keys: list[tuple] = []
     for r in rows:
         k = tuple(r[c] for c in keys)
         if k not in distinct_keys:
             distinct_keys.append(k)
+    return rows, schema, distinct_keys
+
+
+def preceding_counts(order: list[str], keys: list[tuple]) -> list[F.Column]:
+    """One count per sample key: records strictly before it in ``order``."""
+    return [F.count_if(_precedes(order, k)).alias(f"_before{i}") for i, k in enumerate(keys)]
 
-    def before(key):
-        # Lexicographic "row < key" with NULLs first, built from the last column.
-        cond = F.lit(False)
-        for i in range(len(order) - 1, -1, -1):
-            c, v = F.col(order[i]), key[i]
-            if v is None:
-                lt, eq = F.lit(False), c.isNull()
-            else:
-                lt, eq = c.isNull() | (c < F.lit(v)), F.coalesce(c == F.lit(v), F.lit(False))
-            cond = lt | (eq & cond)
-        return cond
-
-    counts = flagged.agg(*[F.count_if(before(k)).alias(f"c{i}") for i, k in enumerate(distinct_keys)]).first()
+
+def numbered_samples(rows, schema: T.StructType, keys: list[tuple], before: dict, order_width: int) -> list[tuple]:
+    """Record numbers of the sampled rows; equal copies take consecutive numbers."""
     out = []
     seen: dict[tuple, int] = {}
     for r in rows:
-        k = tuple(r[c] for c in keys)
+        k = tuple(r[i] for i in range(order_width))
         copy = seen.get(k, 0)
         seen[k] = copy + 1
-        number = counts[f"c{distinct_keys.index(k)}"] + 1 + copy
+        number = before[f"_before{keys.index(k)}"] + 1 + copy
         out.append((number, *[r[f.name] for f in schema.fields[1:]]))
-    return spark.createDataFrame(out, schema)
+    return out
+
+
+def failure_samples(flagged: DataFrame, order: list[str], limit: int = 10) -> DataFrame:
+    """The first ``limit`` failing records in file order, numbered in file order.
+
+    ``order`` names the columns that give file order (for landed records,
+    ``source_file`` and ``line_no``). The failing records come from a top-k
+    (each task keeps its first ``limit`` rows, no full sort); only those
+    ``limit`` order keys reach the driver. One more aggregate counts, for
+    each of them, the records that precede it, which gives its record number.
+    """
+    spark = flagged.sparkSession
+    rows, schema, keys = first_failures(flagged, order, limit)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    before = flagged.agg(*preceding_counts(order, keys)).first().asDict()
+    return spark.createDataFrame(numbered_samples(rows, schema, keys, before, len(order)), schema)

@@ -3,16 +3,16 @@
 Rows are ``(section, position, metric, value, total, pct, detail, run_time)``
 across six sections: summary, required fields, duplicate keys, format
 checks, observations and (when there are failures) up to ten samples.
-Sections 1, 2, 4 and 5 reshape one aggregate row, so the input is scanned
-once for them; duplicate keys add one shuffle aggregate and the samples a
-top-k. Bad records never fail the job: they are counted and sampled.
+The input is read twice whatever its size: a top-k for the samples, then one
+key-level aggregate for every counter. Bad records never fail the job: they
+are counted and sampled.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,90 +36,64 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _rows(counters: DataFrame, section: str, entries: list[tuple[str, F.Column, F.Column | None, F.Column | None]]):
-    structs = [
-        F.struct(
-            F.lit(section).alias("section"),
-            F.lit(i + 1).alias("position"),
-            F.lit(name).alias("metric"),
-            value.cast("long").alias("value"),
-            F.col("total_rows").cast("long").alias("total"),
-            (pct if pct is not None else F.lit(None)).cast("double").alias("pct"),
-            (detail if detail is not None else F.lit(None)).cast("string").alias("detail"),
-        )
-        for i, (name, value, pct, detail) in enumerate(entries)
-    ]
-    return counters.select(F.inline(F.array(*structs)))
+def _share(n: int, total: int) -> float:
+    return 100.0 * n / total if total else 0.0
 
 
-def _share(n: F.Column) -> F.Column:
-    return F.coalesce(F.try_divide(n * F.lit(100.0), F.col("total_rows").cast("double")), F.lit(0.0))
+def report_rows(totals: dict, samples: list[tuple]) -> list[tuple]:
+    """The report's rows from the aggregated counters and the numbered samples."""
+    total, valid = totals["total_rows"], totals["valid_rows"]
+    rows = [
+        ("1_summary", 1, "rows_read", total, total, None, None),
+        ("1_summary", 2, "valid_rows", valid, total, None, None),
+        ("1_summary", 3, "failed_rows", total - valid, total, None, None),
+    ]
+    for i, f in enumerate(REQUIRED_FIELDS):
+        n = totals[f"missing_{f}"]
+        rows.append(("2_required_fields", i + 1, f, n, total, _share(n, total), "missing"))
+    rows.append(("3_duplicate_keys", 1, "duplicated_keys", totals["duplicated_keys"], None, None, None))
+    for i, r in enumerate(RULES):
+        n = totals[f"passed_{r}"]
+        rows.append(("4_format_checks", i + 1, r, n, total, _share(n, total), f"{total - n} failed"))
+    flags = [
+        ("partition_missing", totals["partition_missing_rows"] > 0),
+        ("source_phone_present", totals["source_phone_rows"] > 0),
+        ("all_passed", valid == total),
+    ]
+    for i, (name, flag) in enumerate(flags):
+        rows.append(("5_observations", i + 1, name, int(flag), None, None, None))
+    for i, s in enumerate(sorted(samples)):
+        number, missing, phone, name, person_type, update, birth, income, partition = s
+        detail = (
+            f"missing={','.join(missing)} phone='{phone}' name='{name}' person_type='{person_type}' "
+            f"dt_atualizacao='{update}' dt_nascimento_cliente='{birth}' vl_renda='{income}' anomesdia='{partition}'"
+        )
+        rows.append(("6_failure_samples", i + 1, f"record {number}", number, None, None, detail))
+    return rows
 
 
 def quality_report_frame(flagged: DataFrame, order: list[str], run_time: _dt.datetime | None = None) -> DataFrame:
-    """Build the report rows from a flagged frame; ``order`` gives record order."""
-    counters = metrics.quality_counters(flagged)
-    total, valid = F.col("total_rows"), F.col("valid_rows")
-    summary = _rows(
-        counters,
-        "1_summary",
-        [("rows_read", total, None, None), ("valid_rows", valid, None, None), ("failed_rows", total - valid, None, None)],
-    )
-    required = _rows(
-        counters,
-        "2_required_fields",
-        [(f, F.col(f"missing_{f}"), _share(F.col(f"missing_{f}")), F.lit("missing")) for f in REQUIRED_FIELDS],
-    )
-    formats = _rows(
-        counters,
-        "4_format_checks",
-        [
-            (r, F.col(f"passed_{r}"), _share(F.col(f"passed_{r}")), F.format_string("%d failed", total - F.col(f"passed_{r}")))
-            for r in RULES
-        ],
-    )
-    observations = _rows(
-        counters,
-        "5_observations",
-        [
-            ("partition_missing", (F.col("partition_missing_rows") > 0).cast("int"), None, None),
-            ("source_phone_present", (F.col("source_phone_rows") > 0).cast("int"), None, None),
-            ("all_passed", (valid == total).cast("int"), None, None),
-        ],
-    )
-    dup = metrics.duplicate_keys(flagged).select(
-        F.lit("3_duplicate_keys").alias("section"),
-        F.lit(1).alias("position"),
-        F.lit("duplicated_keys").alias("metric"),
-        F.col("duplicated_keys").cast("long").alias("value"),
-        F.lit(None).cast("long").alias("total"),
-        F.lit(None).cast("double").alias("pct"),
-        F.lit(None).cast("string").alias("detail"),
-    )
-    samples = metrics.failure_samples(flagged, order, 10)
-    sample_rows = samples.select(
-        F.lit("6_failure_samples").alias("section"),
-        F.row_number().over(Window.orderBy("record_number")).alias("position"),
-        F.format_string("record %d", F.col("record_number")).alias("metric"),
-        F.col("record_number").cast("long").alias("value"),
-        F.lit(None).cast("long").alias("total"),
-        F.lit(None).cast("double").alias("pct"),
-        F.format_string(
-            "missing=%s phone='%s' name='%s' person_type='%s' dt_atualizacao='%s' "
-            "dt_nascimento_cliente='%s' vl_renda='%s' anomesdia='%s'",
-            F.array_join("missing_fields", ","),
-            "phone",
-            "name",
-            "person_type",
-            "dt_atualizacao",
-            "dt_nascimento_cliente",
-            "vl_renda",
-            "anomesdia",
-        ).alias("detail"),
+    """Build the report from a flagged frame; ``order`` gives record order.
+
+    Two passes over the input: a top-k finds the first ten failing records;
+    then one aggregate, grouped by trimmed key with partial aggregation in
+    every task, yields every counter, the duplicate-key count and how many
+    records precede each sample. Only one row of totals and at most ten
+    samples reach the driver; the report rows are built from them.
+    """
+    spark = flagged.sparkSession
+    picked, schema, keys = metrics.first_failures(flagged, order, 10)
+    per_key = flagged.groupBy("chk_key").agg(
+        *metrics.counter_aggregates(flagged), *metrics.preceding_counts(order, keys)
     )
-    report = summary.unionByName(required).unionByName(dup).unionByName(formats).unionByName(observations)
-    report = report.unionByName(sample_rows)
+    names = [c for c in per_key.columns if c != "chk_key"]
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names],
+        F.count_if(F.col("total_rows") >= 2).cast("long").alias("duplicated_keys"),
+    ).first().asDict()
+    samples = metrics.numbered_samples(picked, schema, keys, totals, len(order)) if picked else []
     stamp = run_time or _dt.datetime.now().replace(microsecond=0)
+    report = spark.createDataFrame(report_rows(totals, samples), REPORT_SCHEMA)
     return report.withColumn("run_time", F.lit(stamp).cast("timestamp_ntz"))
 
 

@@ -120,6 +120,8 @@ def test_gold_tables_replace_their_partition(spark, small_dir):
 def test_feed_history_versions_are_contiguous(spark, small_dir):
     history = analytics.feed_history_scd2(spark, small_dir).toPandas()
     for _, g in history.groupby("cod_cliente"):
-        g = g.sort_values(["valid_from", "line_no"])
         assert g["is_current"].sum() == 1
-        assert g["is_current"].iloc[-1]
+        assert (g["is_current"] == g["valid_to"].isna()).all()
+        starts = set(g["valid_from"])
+        assert all(v in starts for v in g["valid_to"].dropna())
+        assert (g["valid_to"].dropna().values >= g.loc[g["valid_to"].notna(), "valid_from"].values).all()

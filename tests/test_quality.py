@@ -155,3 +155,28 @@ def test_flags_need_no_python_udf(spark, small_dir):
     plan = quality_flags(read_feed(spark, small_dir), brute.RUN_DATE)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_report_agrees_with_section_queries(spark, small_dir):
+    from custlake.plans import report
+
+    rows = report.quality_report(spark, small_dir).collect()
+    by_section = {}
+    for r in rows:
+        by_section.setdefault(r.section, []).append(r)
+    summary = feed_quality.quality_summary(spark, small_dir).first()
+    assert [r.value for r in by_section["1_summary"]] == [summary.total_rows, summary.valid_rows, summary.failed_rows]
+    assert by_section["3_duplicate_keys"][0].value == feed_quality.duplicate_keys(spark, small_dir).first().duplicated_keys
+    samples = [r.record_number for r in feed_quality.failure_samples(spark, small_dir).collect()]
+    assert [r.value for r in by_section["6_failure_samples"]] == samples
+    passed = {r.rule: r.passed for r in feed_quality.rule_counts(spark, small_dir).collect()}
+    assert {r.metric: r.value for r in by_section["4_format_checks"]} == passed
+
+
+def test_report_sink_replaces_previous_report(spark, small_dir, tmp_path):
+    from custlake.plans import report
+
+    target = str(tmp_path / "reports" / "quality")
+    first = report.quality_report_sink(spark, small_dir, target).count()
+    second = report.quality_report_sink(spark, small_dir, target).count()
+    assert first == second > 0
