@@ -48,33 +48,30 @@ def to_double(c: Column | str) -> Column:
     return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
-def _in_year_range(d: Column) -> Column:
-    return F.when(F.year(d).between(1, 9999), d)
-
-
 def to_date(c: Column | str) -> Column:
     """Exactly yyyy-MM-dd naming a real day in years 1 to 9999, else NULL."""
     c = col_of(c)
-    return _in_year_range(F.when(c.rlike(DASHED_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")))
+    year_ok = F.substring(c, 1, 4) != F.lit("0000")
+    return F.when(c.rlike(DASHED_DATE_PATTERN) & year_ok, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def _week_date(t: Column) -> Column:
-    year = F.regexp_extract(t, WEEK_DATE_PATTERN, 1).cast("int")
-    week = F.coalesce(
-        F.nullif(F.regexp_extract(t, WEEK_DATE_PATTERN, 3), F.lit("")),
-        F.regexp_extract(t, WEEK_DATE_PATTERN, 6),
-    ).cast("int")
-    day = F.coalesce(
-        F.nullif(F.regexp_extract(t, WEEK_DATE_PATTERN, 5), F.lit("")),
-        F.nullif(F.regexp_extract(t, WEEK_DATE_PATTERN, 7), F.lit("")),
-        F.lit("1"),
-    ).cast("int")
+    """yyyy-Www-d, yyyyWwwd or yyyy-Www (Monday) as a date; the regex gates it."""
+    dashed = F.substring(t, 5, 1) == "-"
+    year = F.substring(t, 1, 4).try_cast("int")
+    week = F.when(dashed, F.substring(t, 7, 2)).otherwise(F.substring(t, 6, 2)).try_cast("int")
+    day = (
+        F.when(dashed & (F.length(t) == 10), F.substring(t, 10, 1))
+        .when(~dashed, F.substring(t, 8, 1))
+        .otherwise(F.lit("1"))
+        .try_cast("int")
+    )
     # Week 1 is the week holding 4 January; step back to its Monday.
     jan4 = F.make_date(year, F.lit(1), F.lit(4))
     monday = F.date_sub(jan4, (F.dayofweek(jan4) + 5) % 7)
     d = F.date_add(monday, (week - 1) * 7 + day - 1)
-    valid = (year >= 1) & week.between(1, 53) & (F.weekofyear(d) == week)
-    return F.when(t.rlike(WEEK_DATE_PATTERN), F.when(year >= 1, F.when(valid, d)))
+    valid = week.between(1, 53) & (F.weekofyear(d) == week) & (F.year(d) <= 9999)
+    return F.when(t.rlike(WEEK_DATE_PATTERN) & (year >= 1), F.when(valid, d))
 
 
 def iso_date(c: Column | str, trim: bool = True) -> Column:
@@ -82,20 +79,22 @@ def iso_date(c: Column | str, trim: bool = True) -> Column:
 
     Accepts yyyy-MM-dd and yyyyMMdd naming a real calendar day and the ISO
     week forms yyyy-Www-d, yyyyWwwd and yyyy-Www, for years 1 to 9999.
-    Anything else, blank included, is NULL.
+    Anything else, blank included, is NULL. The calendar forms are tried
+    first (an anchored ASCII regex, then a strict parse); week dates are
+    computed from fixed positions only for the remaining values.
     """
     t = strip_ws(c) if trim else col_of(c)
-    d = (
-        F.when(t.rlike(DASHED_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(COMPACT_DATE_PATTERN), F.try_to_date(t, "yyyyMMdd"))
+    year_ok = F.substring(t, 1, 4) != F.lit("0000")
+    return (
+        F.when(t.rlike(DASHED_DATE_PATTERN), F.when(year_ok, F.try_to_date(t, "yyyy-MM-dd")))
+        .when(t.rlike(COMPACT_DATE_PATTERN), F.when(year_ok, F.try_to_date(t, "yyyyMMdd")))
         .otherwise(_week_date(t))
     )
-    return _in_year_range(d)
 
 
-def quality_number(c: Column | str) -> Column:
+def quality_number(c: Column | str, trim: bool = True) -> Column:
     """Value of a trimmed number text under the quality grammar, else NULL."""
-    t = strip_ws(c)
+    t = strip_ws(c) if trim else col_of(c)
     return F.when(
         t.rlike(QUALITY_NUMBER_PATTERN),
         F.regexp_replace(t, "_", "").try_cast("double"),

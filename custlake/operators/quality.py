@@ -27,8 +27,8 @@ from custlake.functions.customer import (
     as_date,
 )
 from custlake.functions.parse import iso_date, quality_number
-from custlake.functions.text import is_blank, strip_ws
-from custlake.operators.cleanse import inferred_partition, resolved_phone
+from custlake.functions.text import strip_ws
+from custlake.operators.cleanse import resolved_phone
 
 # Flag column behind each of the seven format checks, in report order.
 RULE_FLAGS = dict(
@@ -103,7 +103,6 @@ def quality_flags(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
     required to parse) and ``strict_valid`` (also rejects future births).
     """
     run_day = as_date(as_of)
-    partition = inferred_partition(df)
     staged = df.withColumns(
         {
             "chk_key": F.coalesce(strip_ws(_text(df, "cod_cliente")), F.lit("")),
@@ -113,16 +112,22 @@ def quality_flags(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
             "chk_birth": F.coalesce(strip_ws(_text(df, "dt_nascimento_cliente")), F.lit("")),
             "chk_income": F.coalesce(strip_ws(_text(df, "vl_renda")), F.lit("")),
             "chk_phone": resolved_phone(df),
-            "chk_partition": F.coalesce(partition, F.lit("")),
+            "_given_partition": F.coalesce(strip_ws(_text(df, "anomesdia")), F.lit("")),
         }
     )
     staged = staged.withColumns(
         {
             "_update_date": iso_date("chk_update", trim=False),
             "_birth_date": iso_date("chk_birth", trim=False),
-            "_income_value": quality_number("chk_income"),
+            "_income_value": quality_number("chk_income", trim=False),
         }
     )
+    # A given, non-blank anomesdia is kept; otherwise it is the update date.
+    inferred = F.coalesce(F.date_format("_update_date", "yyyyMMdd"), F.lit(""))
+    staged = staged.withColumn(
+        "chk_partition",
+        F.when(F.col("_given_partition") == "", inferred).otherwise(F.col("_given_partition")),
+    )
     required_values = {
         "cod_cliente": "chk_key",
         "nm_cliente": "chk_name",
@@ -133,8 +138,9 @@ def quality_flags(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
         "num_telefone_cliente": "chk_phone",
         "anomesdia": "chk_partition",
     }
+    # Checked values are trimmed and never NULL, so blank means empty.
     missing = F.array_compact(
-        F.array(*[F.when(is_blank(required_values[f]), F.lit(f)) for f in REQUIRED_FIELDS])
+        F.array(*[F.when(F.col(required_values[f]) == "", F.lit(f)) for f in REQUIRED_FIELDS])
     )
     flagged = staged.withColumns(
         {
@@ -161,7 +167,7 @@ def quality_flags(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
     )
     return flagged.withColumn("valid", valid).withColumn(
         "strict_valid", F.col("valid") & F.col("birth_ok")
-    ).drop("_update_date", "_birth_date", "_income_value")
+    ).drop("_update_date", "_birth_date", "_income_value", "_given_partition")
 
 
 def failed_checks(flagged: DataFrame) -> Column:
