@@ -22,17 +22,17 @@ from pyspark.sql import functions as F
 from custlake.functions.text import col_of, strip_ws
 
 INT_PATTERN = r"^[+-]?[0-9]+\z"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
+DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
 DASHED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # ISO week dates: yyyy-Www-d, yyyyWwwd and yyyy-Www (the Monday of the week).
-WEEK_DATE_PATTERN = r"^([0-9]{4})(-W([0-9]{2})(-([1-7]))?|W([0-9]{2})([1-7]))\z"
+WEEK_DATE_PATTERN = r"^[0-9]{4}(?:-W[0-9]{2}(?:-[1-7])?|W[0-9]{2}[1-7])\z"
 # Decimal or scientific number where one underscore may separate two digits,
 # or inf / infinity / nan in any case, each with an optional sign.
-_DIGITS = r"[0-9](_?[0-9])*"
+_DIGITS = r"[0-9](?:_?[0-9])*+"
 QUALITY_NUMBER_PATTERN = (
-    r"^[+-]?(((" + _DIGITS + r")(\.(" + _DIGITS + r")?)?|\.(" + _DIGITS + r"))"
-    r"([eE][+-]?(" + _DIGITS + r"))?|(?i:inf|infinity|nan))\z"
+    r"^[+-]?(?:(?:" + _DIGITS + r"(?:\.(?:" + _DIGITS + r")?)?|\." + _DIGITS + r")"
+    r"(?:[eE][+-]?" + _DIGITS + r")?|(?i:inf|infinity|nan))\z"
 )
 
 

@@ -40,3 +40,14 @@ def is_blank(c: Column | str) -> Column:
 def as_text(c: Column | str) -> Column:
     """Cast any value to text (dates as yyyy-MM-dd), keeping NULL."""
     return col_of(c).cast("string")
+
+
+def names_where(pairs: list[tuple[Column, str]]) -> Column:
+    """Array of the names whose condition is true, in the given order.
+
+    Built with ``concat_ws`` and ``split`` (both code-generated) rather than
+    ``array_compact``, which Spark evaluates as an interpreted higher-order
+    function. Names must not contain commas.
+    """
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for cond, name in pairs])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions.customer import checked_phone
+from custlake.functions.text import names_where
 from custlake.operators.sequence import with_neighbours
 
 IMAGE_FIELDS = [
@@ -170,19 +171,19 @@ def history_problems(events: DataFrame) -> DataFrame:
         distinct.join(per_key, "cod_cliente"), "cod_cliente", ["change_id"], ["change_id", "after"], following=False
     )
     is_first = F.col("change_id") == F.col("_first_id")
-    problems = F.array_compact(
-        F.array(
-            F.when(is_first & F.col("op").isin("u", "d"), F.lit("not_created_first")),
-            F.when(F.col("change_id") > F.col("_first_delete"), F.lit("after_delete")),
-            F.when(~is_first & F.col("op").isin("c", "r"), F.lit("created_again")),
-            F.when(
+    problems = names_where(
+        [
+            (is_first & F.col("op").isin("u", "d"), "not_created_first"),
+            (F.coalesce(F.col("change_id") > F.col("_first_delete"), F.lit(False)), "after_delete"),
+            (~is_first & F.col("op").isin("c", "r"), "created_again"),
+            (
                 F.col("op").isin("u", "d")
                 & F.col("before").isNotNull()
                 & F.col("prev_change_id").isNotNull()
                 & _images_differ("before", "prev_after"),
-                F.lit("before_mismatch"),
+                "before_mismatch",
             ),
-        )
+        ]
     )
     return linked.select("change_id", "cod_cliente", F.explode(problems).alias("problem"))
 

@@ -27,7 +27,7 @@ from custlake.functions.customer import (
     as_date,
 )
 from custlake.functions.parse import iso_date, quality_number
-from custlake.functions.text import strip_ws
+from custlake.functions.text import names_where, strip_ws
 from custlake.operators.cleanse import resolved_phone
 
 # Flag column behind each of the seven format checks, in report order.
@@ -139,9 +139,7 @@ def quality_flags(df: DataFrame, as_of: _dt.date | str) -> DataFrame:
         "anomesdia": "chk_partition",
     }
     # Checked values are trimmed and never NULL, so blank means empty.
-    missing = F.array_compact(
-        F.array(*[F.when(F.col(required_values[f]) == "", F.lit(f)) for f in REQUIRED_FIELDS])
-    )
+    missing = names_where([(F.col(required_values[f]) == "", f) for f in REQUIRED_FIELDS])
     flagged = staged.withColumns(
         {
             "missing_fields": missing,
@@ -176,9 +174,9 @@ def failed_checks(flagged: DataFrame) -> Column:
     ``missing_fields`` comes first when any required field is blank; the birth
     date only fails here when it does not parse, as in the verdict.
     """
-    reasons = [F.when(F.size("missing_fields") > 0, F.lit("missing_fields"))]
+    reasons = [(F.size("missing_fields") > 0, "missing_fields")]
     for rule, flag in RULE_FLAGS.items():
         if rule == "birth_date":
             flag = "birth_parses"
-        reasons.append(F.when(~F.col(flag), F.lit(rule)))
-    return F.array_compact(F.array(*reasons))
+        reasons.append((~F.col(flag), rule))
+    return names_where(reasons)

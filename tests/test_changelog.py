@@ -106,3 +106,35 @@ def test_reconcile_covers_both_sides(spark, small_dir):
     assert set(got) == log_keys | silver_keys
     assert {k for k, s in got.items() if s == "log_only"} == log_keys - silver_keys
     assert {k for k, s in got.items() if s == "silver_only"} == silver_keys - log_keys
+
+
+def _image(v):
+    return None if v is None else {f: v[f] for f in ops.IMAGE_FIELDS}
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return all((pd.isna(a[f]) and pd.isna(b[f])) or a[f] == b[f] for f in ops.IMAGE_FIELDS)
+
+
+def test_history_check_matches_a_scan_of_each_history(spark, any_dir):
+    events = _events(any_dir).sort_values("change_id")
+    want = set()
+    for _, g in events.groupby("cod_cliente"):
+        rows = list(g.itertuples())
+        deleted = False
+        for i, r in enumerate(rows):
+            cid = int(r.change_id)
+            if i == 0 and r.op in ("u", "d"):
+                want.add((cid, "not_created_first"))
+            if deleted:
+                want.add((cid, "after_delete"))
+            if i > 0 and r.op in ("c", "r"):
+                want.add((cid, "created_again"))
+            if i > 0 and r.op in ("u", "d") and r.before is not None:
+                if not _same(_image(r.before), _image(rows[i - 1].after)):
+                    want.add((cid, "before_mismatch"))
+            deleted = deleted or r.op == "d"
+    got = {(r.change_id, r.problem) for r in changelog.changelog_history_check(spark, any_dir).collect()}
+    assert got == want
