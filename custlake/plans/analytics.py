@@ -12,6 +12,7 @@ from custlake.functions.text import strip_ws
 from custlake.operators import analytics, profiling
 from custlake.operators.graph import connected_components
 from custlake.operators.sequence import with_neighbours
+from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE, bronze_rows, latest_silver_per_key, silver_rows
 from custlake.sources.catalog import Lake
 from custlake.sources.tables import read_feed, read_silver
@@ -208,3 +209,81 @@ def silver_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Silver partition: grain check of one row per customer."""
     return profiling.silver_key_duplicates(read_silver(spark, base_dir))
 
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the jobs above.
+_TYPED_KEY = sql_text.typed_int("cod_cliente")
+
+UPDATE_COUNTS_SQL = f"""
+SELECT key AS cod_cliente, count(*) AS qtd_atualizacoes
+FROM (SELECT {_TYPED_KEY} AS key FROM customer_feed) WHERE key IS NOT NULL GROUP BY key
+"""
+
+TOP_UPDATED_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY qtd_atualizacoes DESC, cod_cliente DESC) AS INTEGER) AS rank,
+       cod_cliente, qtd_atualizacoes
+FROM ({UPDATE_COUNTS_SQL}) ORDER BY qtd_atualizacoes DESC, cod_cliente DESC LIMIT 5
+"""
+
+UPDATE_COUNT_DISTRIBUTION_SQL = f"""
+SELECT qtd_atualizacoes, count(*) AS customers FROM ({UPDATE_COUNTS_SQL}) GROUP BY qtd_atualizacoes
+"""
+
+_RECORD_AGES = f"""
+SELECT {sql_text.age("bd")} AS age FROM ({sql_text.flagged_feed()}) WHERE bd <= DATE '2026-07-12'
+"""
+
+AVERAGE_AGE_SQL = f"""
+SELECT {sql_text.rounded_mean("sum(age)", "count(age)")} AS avg_age FROM ({_RECORD_AGES})
+"""
+
+AVERAGE_AGE_PER_CUSTOMER_SQL = f"""
+SELECT {sql_text.rounded_mean("sum(age)", "count(age)")} AS avg_age, count(age) AS customers
+FROM (SELECT {sql_text.age("dt_nascimento_cliente")} AS age FROM ({sql_text.silver_rows()})
+      WHERE dt_nascimento_cliente <= DATE '2026-07-12')
+"""
+
+STALE_FEED_UPDATES_SQL = f"""
+SELECT f.source_file, f.line_no, f.cod_cliente, f.dt_atualizacao, s.current_dt
+FROM (SELECT source_file, line_no, {_TYPED_KEY} AS cod_cliente,
+             {sql_text.typed_date("dt_atualizacao")} AS dt_atualizacao FROM customer_feed) f
+JOIN (SELECT cod_cliente, max(dt_atualizacao) AS current_dt FROM silver_customer
+      WHERE cod_cliente IS NOT NULL GROUP BY cod_cliente) s USING (cod_cliente)
+WHERE f.dt_atualizacao < s.current_dt
+"""
+
+_SILVER_COLUMNS = ", ".join(LAKE_COLUMNS)
+
+LATEST_PER_KEY_SQL = f"""
+SELECT {_SILVER_COLUMNS} FROM silver_customer
+QUALIFY row_number() OVER (
+  PARTITION BY cod_cliente
+  ORDER BY dt_atualizacao DESC NULLS LAST, anomesdia DESC NULLS LAST,
+           {", ".join(f"{c} DESC NULLS LAST" for c in LAKE_COLUMNS if c not in ("dt_atualizacao", "anomesdia"))}
+) = 1
+"""
+
+SILVER_PARTITION_PROFILE_SQL = f"""
+SELECT anomesdia, count(*) AS rows,
+       count(*) FILTER (WHERE cod_cliente IS NULL) AS null_key,
+       count(*) FILTER (WHERE nm_cliente IS NULL OR {sql_text.stripped("nm_cliente")} = '') AS null_name,
+       count(*) FILTER (WHERE num_telefone_cliente IS NULL) AS null_phone,
+       count(*) FILTER (WHERE dt_nascimento_cliente IS NULL) AS null_birth,
+       count(*) FILTER (WHERE dt_nascimento_cliente > DATE '2026-07-12') AS future_birth,
+       count(*) FILTER (WHERE dt_atualizacao IS NULL) AS null_update,
+       count(*) FILTER (WHERE tp_pessoa IS NULL OR tp_pessoa NOT IN ('PF', 'PJ')) AS bad_type,
+       count(*) FILTER (WHERE vl_renda IS NULL OR isnan(vl_renda) OR vl_renda < 0) AS bad_income
+FROM silver_customer GROUP BY anomesdia
+"""
+
+SILVER_KEY_DUPLICATES_SQL = f"""
+WITH whole AS (SELECT {_SILVER_COLUMNS}, count(*) AS copies FROM silver_customer GROUP BY ALL),
+per_key AS (SELECT anomesdia, cod_cliente, sum(copies) AS n, count(*) AS d FROM whole GROUP BY anomesdia, cod_cliente)
+SELECT anomesdia, CAST(sum(n) AS BIGINT) AS rows, count(cod_cliente) AS distinct_keys,
+       count(*) FILTER (WHERE cod_cliente IS NOT NULL AND n >= 2) AS duplicated_keys,
+       CAST(sum(n - d) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE cod_cliente IS NULL), 0) AS BIGINT) AS null_key_rows
+FROM per_key GROUP BY anomesdia
+"""
+
+GOLD_UPDATE_COUNTS_SQL = f"SELECT cod_cliente, qtd_atualizacoes, '20260712' AS anomesdia FROM ({UPDATE_COUNTS_SQL})"

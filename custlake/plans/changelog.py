@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from custlake.functions.customer import PARTITION_COLUMN, partition_value
 from custlake.operators import changelog as ops
+from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE
 from custlake.sources.catalog import Lake
 from custlake.sources.tables import read_changelog, read_silver
@@ -80,3 +81,69 @@ def changelog_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def changelog_silver_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys of the log's current state versus Silver's latest rows."""
     return ops.reconcile_with_silver(read_changelog(spark, base_dir), read_silver(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the jobs above.
+_AFTER = ", ".join(f"after.{f} AS {f}" for f in ops.IMAGE_FIELDS)
+_DISTINCT_EVENTS = "SELECT DISTINCT ON (change_id) * FROM customer_changelog"
+_LATEST = "SELECT * FROM customer_changelog QUALIFY row_number() OVER (PARTITION BY cod_cliente ORDER BY change_id DESC) = 1"
+
+CUSTOMER_STATE_AS_OF_SQL = f"""
+SELECT cod_cliente, {_AFTER}, change_id, commit_ts FROM (
+  SELECT * FROM customer_changelog WHERE commit_ts <= TIMESTAMP '2026-03-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY cod_cliente ORDER BY change_id DESC) = 1
+) WHERE op <> 'd'
+"""
+
+CHANGELOG_SILVER_LAYOUT_SQL = f"""
+SELECT CAST(cod_cliente AS BIGINT) AS cod_cliente, {sql_text.full_upper("after.nm_cliente")} AS nm_cliente,
+       after.nm_pais_cliente AS nm_pais_cliente, after.nm_cidade_cliente AS nm_cidade_cliente,
+       after.nm_rua_cliente AS nm_rua_cliente, after.num_casa_cliente AS num_casa_cliente,
+       {sql_text.good_phone("after.telefone_cliente")} AS num_telefone_cliente,
+       after.dt_nascimento_cliente AS dt_nascimento_cliente, CAST(after.dt_atualizacao AS DATE) AS dt_atualizacao,
+       after.tp_pessoa AS tp_pessoa, CAST(after.vl_renda AS DOUBLE) AS vl_renda, '20260712' AS anomesdia
+FROM ({_LATEST}) WHERE op <> 'd'
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+SELECT change_id, cod_cliente, op, commit_ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_current, {_AFTER}
+FROM (SELECT *, lead(commit_ts) OVER (PARTITION BY cod_cliente ORDER BY change_id) AS next_ts FROM ({_DISTINCT_EVENTS}))
+WHERE op <> 'd'
+"""
+
+CHANGELOG_LATE_EVENTS_SQL = f"""
+SELECT change_id, cod_cliente, op, commit_ts, captured_at,
+       CAST(trunc(epoch_us(captured_at) - epoch_us(commit_ts)) // 1000000 AS BIGINT) AS delay_seconds
+FROM ({_DISTINCT_EVENTS}) WHERE captured_at > commit_ts + INTERVAL 10 MINUTE
+"""
+
+DELETED_CUSTOMERS_SQL = f"""
+SELECT l.cod_cliente, l.commit_ts AS deleted_at,
+       l.cod_cliente IN (SELECT CAST(cod_cliente AS BIGINT) FROM silver_customer WHERE cod_cliente IS NOT NULL) AS in_silver
+FROM ({_LATEST}) l WHERE l.op = 'd'
+"""
+
+CHANGELOG_FIELD_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT CAST(date_trunc('month', commit_ts) AS DATE) AS month, '{f}' AS field, count(*) AS changes
+FROM ({_DISTINCT_EVENTS}) WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL
+  AND before.{f} IS DISTINCT FROM after.{f} GROUP BY 1"""
+    for f in ops.CHANGE_FIELDS
+)
+
+CHANGELOG_SILVER_RECONCILE_SQL = f"""
+WITH log AS (
+  SELECT cod_cliente, {sql_text.full_upper("after.nm_cliente")} AS name,
+         {sql_text.good_phone("after.telefone_cliente")} AS phone
+  FROM ({_LATEST}) WHERE op <> 'd'
+), silver AS (
+  SELECT CAST(cod_cliente AS BIGINT) AS cod_cliente, nm_cliente AS name, num_telefone_cliente AS phone
+  FROM silver_customer WHERE cod_cliente IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cod_cliente ORDER BY dt_atualizacao DESC NULLS LAST, anomesdia DESC,
+                                                       nm_cliente DESC NULLS LAST, num_telefone_cliente DESC NULLS LAST) = 1
+)
+SELECT coalesce(log.cod_cliente, silver.cod_cliente) AS cod_cliente,
+       CASE WHEN silver.cod_cliente IS NULL THEN 'log_only' WHEN log.cod_cliente IS NULL THEN 'silver_only'
+            WHEN log.name IS NOT DISTINCT FROM silver.name AND log.phone IS NOT DISTINCT FROM silver.phone THEN 'same'
+            ELSE 'differs' END AS status
+FROM log FULL OUTER JOIN silver ON log.cod_cliente = silver.cod_cliente
+"""

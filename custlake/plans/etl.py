@@ -23,6 +23,7 @@ from custlake.operators.cleanse import null_invalid_phone, rename_phone, stamp_p
 from custlake.operators.merge import BUCKET_COLUMN, merge_latest
 from custlake.operators.ordering import latest_per_key, whole_row_order
 from custlake.operators.quality import failed_checks, quality_flags
+from custlake.plans import sql_text
 from custlake.sources.catalog import Lake, fresh_dir
 from custlake.sources.tables import read_feed, read_load_log, read_silver
 
@@ -277,3 +278,37 @@ def partition_register(spark: SparkSession, base_dir: str, lake: Lake | None = N
     lake.register_partitions("silver")
     lake.register_partitions("silver")
     return lake.read("silver").groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the jobs above.
+_LAKE_SELECT = ", ".join(LAKE_COLUMNS)
+
+SILVER_ROWS_SQL = sql_text.silver_rows()
+
+_BRONZE_SELECT = f"""{sql_text.typed_int("cod_cliente")} AS cod_cliente, {sql_text.full_upper("nm_cliente")} AS nm_cliente,
+       nm_pais_cliente, nm_cidade_cliente, nm_rua_cliente, {sql_text.typed_int("num_casa_cliente")} AS num_casa_cliente,
+       telefone_cliente AS num_telefone_cliente, {sql_text.typed_date("dt_nascimento_cliente")} AS dt_nascimento_cliente,
+       {sql_text.typed_date("dt_atualizacao")} AS dt_atualizacao, tp_pessoa, {sql_text.typed_double("vl_renda")} AS vl_renda,
+       '20260712' AS anomesdia"""
+
+BRONZE_ROWS_SQL = f"SELECT {_BRONZE_SELECT} FROM customer_feed"
+
+SILVER_PARTITION_RERUN_SQL = f"SELECT {_LAKE_SELECT} FROM silver_customer UNION ALL SELECT {_LAKE_SELECT} FROM ({SILVER_ROWS_SQL})"
+
+PARTITION_REGISTER_SQL = "SELECT anomesdia, count(*) AS rows FROM silver_customer GROUP BY anomesdia"
+
+SILVER_CURRENT_MERGE_SQL = f"""
+SELECT {_LAKE_SELECT} FROM (
+  SELECT {_LAKE_SELECT} FROM silver_customer UNION ALL SELECT {_LAKE_SELECT} FROM ({SILVER_ROWS_SQL})
+) WHERE cod_cliente IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY cod_cliente
+  ORDER BY dt_atualizacao DESC NULLS LAST, anomesdia DESC,
+           {", ".join(f"{c} DESC NULLS LAST" for c in LAKE_COLUMNS if c not in ("dt_atualizacao", "anomesdia"))}
+) = 1
+"""
+
+RESUME_PENDING_FILES_SQL = f"""
+SELECT source_file, {_BRONZE_SELECT} FROM customer_feed
+WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'ok')
+"""

@@ -16,6 +16,7 @@ from custlake.operators.cleanse import inferred_partition, resolved_phone, to_ty
 from custlake.operators.cleanse import trim_strings as strip_text_values
 from custlake.operators.ordering import record_number as number_records
 from custlake.operators.quality import quality_flags
+from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE
 from custlake.sources.tables import read_feed, read_silver
 
@@ -214,3 +215,148 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct trimmed-text customer keys."""
     return analytics.approx_distinct_keys(read_feed(spark, base_dir))
 
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the jobs above.
+_FLAGGED = sql_text.flagged_feed()
+_LINE_ORDER = "source_file, line_no"
+
+QUALITY_SUMMARY_SQL = f"""
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE valid) AS valid_rows,
+       count(*) FILTER (WHERE NOT valid) AS failed_rows
+FROM ({_FLAGGED})
+"""
+
+COMPLETENESS_SQL = f"""
+WITH f AS ({_FLAGGED}), fields(position, field) AS (
+  VALUES (1, 'cod_cliente'), (2, 'nm_cliente'), (3, 'dt_nascimento_cliente'), (4, 'dt_atualizacao'),
+         (5, 'tp_pessoa'), (6, 'vl_renda'), (7, 'num_telefone_cliente'), (8, 'anomesdia')
+)
+SELECT CAST(position AS INTEGER) AS position, field,
+       (SELECT count(*) FROM f WHERE list_contains(f.missing_fields, fields.field)) AS missing_rows,
+       coalesce(100.0 * (SELECT count(*) FROM f WHERE list_contains(f.missing_fields, fields.field))
+                / nullif((SELECT count(*) FROM f), 0), 0.0) AS missing_pct
+FROM fields
+"""
+
+RULE_COUNTS_SQL = f"""
+WITH f AS ({_FLAGGED})
+SELECT rule, passed, total - passed AS failed FROM (
+  SELECT 'phone_format' AS rule, count(*) FILTER (WHERE phone_ok) AS passed, count(*) AS total FROM f
+  UNION ALL SELECT 'uppercase_name', count(*) FILTER (WHERE name_ok), count(*) FROM f
+  UNION ALL SELECT 'person_type', count(*) FILTER (WHERE type_ok), count(*) FROM f
+  UNION ALL SELECT 'update_date', count(*) FILTER (WHERE update_ok), count(*) FROM f
+  UNION ALL SELECT 'birth_date', count(*) FILTER (WHERE birth_ok), count(*) FROM f
+  UNION ALL SELECT 'income', count(*) FILTER (WHERE income_ok), count(*) FROM f
+  UNION ALL SELECT 'partition_format', count(*) FILTER (WHERE partition_ok), count(*) FROM f
+)
+"""
+
+QUALITY_OBSERVATIONS_SQL = f"""
+SELECT coalesce(bool_or(part = ''), false) AS partition_missing,
+       coalesce(bool_or(ph <> ''), false) AS source_phone_present,
+       count(*) FILTER (WHERE valid) = count(*) AS all_passed
+FROM ({_FLAGGED})
+"""
+
+RECORD_VERDICT_SQL = f"""
+SELECT source_file, line_no, missing_fields, phone_ok, name_ok, type_ok, update_ok, birth_ok, income_ok,
+       partition_ok, valid, valid AND birth_ok AS strict_valid
+FROM ({_FLAGGED})
+"""
+
+MISSING_FIELDS_SQL = f"SELECT source_file, line_no, missing_fields FROM ({_FLAGGED})"
+
+QUALITY_BY_FILE_SQL = f"""
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE valid) AS valid_rows,
+       100.0 * count(*) FILTER (WHERE valid) / count(*) AS valid_pct
+FROM ({_FLAGGED}) GROUP BY source_file
+"""
+
+RULE_PHONE_FORMAT_SQL = f"SELECT source_file, line_no, phone_ok AS passes FROM ({_FLAGGED})"
+RULE_UPPERCASE_NAME_SQL = f"SELECT source_file, line_no, name_ok AS passes FROM ({_FLAGGED})"
+RULE_PERSON_TYPE_SQL = f"SELECT source_file, line_no, type_ok AS passes FROM ({_FLAGGED})"
+RULE_UPDATE_DATE_SQL = f"SELECT source_file, line_no, update_ok AS passes FROM ({_FLAGGED})"
+RULE_INCOME_SQL = f"SELECT source_file, line_no, income_ok AS passes FROM ({_FLAGGED})"
+RULE_PARTITION_FORMAT_SQL = f"SELECT source_file, line_no, partition_ok AS passes FROM ({_FLAGGED})"
+RULE_BIRTH_DATE_SQL = f"SELECT source_file, line_no, birth_parses AS parses, birth_ok AS passes FROM ({_FLAGGED})"
+
+COERCE_DATES_SQL = f"""
+SELECT source_file, line_no, bd AS dt_nascimento_cliente, ud AS dt_atualizacao FROM ({_FLAGGED})
+"""
+
+BACKFILL_PARTITION_SQL = f"SELECT source_file, line_no, nullif(part, '') AS anomesdia FROM ({_FLAGGED})"
+
+FAILURE_SAMPLES_SQL = f"""
+SELECT record_number, missing_fields, ph AS phone, n AS name, tp AS person_type, u AS dt_atualizacao,
+       b AS dt_nascimento_cliente, r AS vl_renda, part AS anomesdia
+FROM (SELECT *, row_number() OVER (ORDER BY {_LINE_ORDER}) AS record_number FROM ({_FLAGGED}))
+WHERE NOT valid ORDER BY record_number LIMIT 10
+"""
+
+RECORD_NUMBER_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_LINE_ORDER}) AS record_number, source_file, line_no FROM customer_feed
+"""
+
+TRIM_STRINGS_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"{sql_text.stripped(c)} AS {c}" for c in FEED_COLUMNS
+) + " FROM customer_feed"
+
+NULL_INVALID_PHONE_SQL = f"""
+SELECT source_file, line_no, {sql_text.good_phone("telefone_cliente")} AS num_telefone_cliente FROM customer_feed
+"""
+
+CSV_TYPED_SCAN_SQL = f"""
+SELECT source_file, line_no, {sql_text.typed_int("cod_cliente")} AS cod_cliente, nullif(nm_cliente, '') AS nm_cliente,
+       nullif(nm_pais_cliente, '') AS nm_pais_cliente, nullif(nm_cidade_cliente, '') AS nm_cidade_cliente,
+       nullif(nm_rua_cliente, '') AS nm_rua_cliente, {sql_text.typed_int("num_casa_cliente")} AS num_casa_cliente,
+       nullif(telefone_cliente, '') AS telefone_cliente,
+       {sql_text.typed_date("dt_nascimento_cliente")} AS dt_nascimento_cliente,
+       {sql_text.typed_date("dt_atualizacao")} AS dt_atualizacao, nullif(tp_pessoa, '') AS tp_pessoa,
+       {sql_text.typed_double("vl_renda")} AS vl_renda
+FROM customer_feed
+"""
+
+TYPED_CAST_FAILURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '') AS non_blank,
+       count(*) FILTER (WHERE {c} <> '' AND ({conv}) IS NULL) AS failures FROM customer_feed"""
+    for c, conv in [
+        ("cod_cliente", sql_text.typed_int("cod_cliente")),
+        ("num_casa_cliente", sql_text.typed_int("num_casa_cliente")),
+        ("dt_nascimento_cliente", sql_text.typed_date("dt_nascimento_cliente")),
+        ("dt_atualizacao", sql_text.typed_date("dt_atualizacao")),
+        ("vl_renda", sql_text.typed_double("vl_renda")),
+    ]
+)
+
+_TRIMMED_KEY = f"coalesce({sql_text.stripped('cod_cliente')}, '')"
+
+DUPLICATE_KEY_DETAIL_SQL = f"""
+SELECT {_TRIMMED_KEY} AS cod_cliente, count(*) AS rows FROM customer_feed GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUPLICATE_KEYS_SQL = f"SELECT count(*) AS duplicated_keys FROM ({DUPLICATE_KEY_DETAIL_SQL})"
+
+KEY_FORMAT_ANOMALIES_SQL = f"""
+SELECT class, count(*) AS rows,
+       count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) AS distinct_values
+FROM (
+  SELECT cod_cliente AS raw, CASE
+    WHEN cod_cliente IS NULL OR {sql_text.stripped('cod_cliente')} = '' THEN 'blank'
+    WHEN cod_cliente <> {sql_text.stripped('cod_cliente')} THEN 'padded'
+    WHEN regexp_full_match(cod_cliente, '0[0-9]+') THEN 'leading_zero'
+    WHEN regexp_full_match(cod_cliente, '[0-9]+') AND length(cod_cliente) <= 10
+         AND TRY_CAST(cod_cliente AS BIGINT) BETWEEN 1 AND 2147483647 THEN 'digits'
+    WHEN regexp_full_match(cod_cliente, '[0-9]+') THEN 'out_of_range'
+    WHEN regexp_full_match(cod_cliente, '[0-9]+\\.[0-9]+') THEN 'decimal'
+    ELSE 'other' END AS class
+  FROM customer_feed
+) GROUP BY class
+"""
+
+INVALID_PHONE_SHAPES_SQL = f"""
+SELECT regexp_replace(phone, '[0-9]', 'N', 'g') AS shape, count(*) AS rows, min(phone) AS example
+FROM (SELECT {sql_text.stripped('telefone_cliente')} AS phone FROM customer_feed)
+WHERE phone <> '' AND NOT regexp_full_match(phone, '\\([0-9]{{2}}\\)[0-9]{{5}}-[0-9]{{4}}')
+GROUP BY 1
+"""

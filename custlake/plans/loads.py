@@ -84,3 +84,44 @@ def late_files(feed: DataFrame, max_hours: float = 24.0) -> DataFrame:
 def late_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files that arrived more than a day after their export time."""
     return late_files(read_feed(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables as views named after them) for the jobs above.
+LOAD_RUN_AUDIT_SQL = """
+SELECT run_id, max(anomesdia) AS anomesdia, count(*) AS files,
+       count(*) FILTER (WHERE status = 'ok') AS ok_files, count(*) FILTER (WHERE status = 'failed') AS failed_files,
+       count(*) FILTER (WHERE status = 'running') AS running_files, min(started_at) AS first_start,
+       CASE WHEN count(*) FILTER (WHERE finished_at IS NULL) = 0 THEN max(finished_at) END AS last_finish,
+       count(*) FILTER (WHERE status <> 'ok') = 0 AS complete
+FROM load_log GROUP BY run_id
+"""
+
+FILE_LOAD_RECONCILIATION_SQL = """
+WITH landed AS (SELECT source_file, count(*) AS feed_rows FROM customer_feed GROUP BY source_file),
+attempts AS (
+  SELECT source_file, count(*) AS attempts, bool_or(status = 'ok') AS loaded
+  FROM load_log GROUP BY source_file
+),
+latest AS (
+  SELECT source_file, status AS latest_status FROM load_log
+  QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY started_at DESC,
+          CASE status WHEN 'ok' THEN 3 WHEN 'failed' THEN 2 WHEN 'running' THEN 1 ELSE 0 END DESC) = 1
+)
+SELECT coalesce(l.source_file, a.source_file) AS source_file, l.source_file IS NOT NULL AS in_feed,
+       coalesce(l.feed_rows, 0) AS feed_rows, coalesce(a.attempts, 0) AS attempts, t.latest_status,
+       l.source_file IS NOT NULL AND NOT coalesce(a.loaded, false) AS needs_load
+FROM landed l FULL OUTER JOIN attempts a ON l.source_file = a.source_file
+LEFT JOIN latest t ON t.source_file = coalesce(l.source_file, a.source_file)
+"""
+
+LATE_LANDED_FILES_SQL = """
+SELECT source_file, export_ts, landed_at, (epoch_us(landed_at) - epoch_us(export_ts)) / 3.6e9 AS delay_hours
+FROM (
+  SELECT source_file, min(landed_at) AS landed_at,
+         TRY_STRPTIME(regexp_extract(source_file, 'clientes_([0-9]{8}_[0-9]{6})_[0-9]{3}_[0-9]{5}\\.csv$', 1),
+                      '%Y%m%d_%H%M%S') AS export_ts
+  FROM customer_feed
+  WHERE regexp_matches(source_file, '(^|/)clientes_[0-9]{8}_[0-9]{6}_[0-9]{3}_[0-9]{5}\\.csv$')
+  GROUP BY source_file
+) WHERE export_ts IS NOT NULL AND (epoch_us(landed_at) - epoch_us(export_ts)) / 3.6e9 > 24
+"""
