@@ -158,9 +158,11 @@ def first_failures(flagged: DataFrame, order: list[str], limit: int = 10) -> tup
     and the distinct order keys. At most ``limit`` rows reach the driver.
     """
     keys = [f"_order{i}" for i in range(len(order))]
+    # Failing records sort first on the verdict; sorting instead of filtering
+    # keeps Catalyst from inlining every check into a pushed-down filter.
     picked = (
-        flagged.filter(~F.col("valid"))
-        .select(
+        flagged.select(
+            F.col("valid").alias("_valid"),
             *[F.col(c).alias(k) for c, k in zip(order, keys)],
             "missing_fields",
             F.col("chk_phone").alias("phone"),
@@ -171,12 +173,13 @@ def first_failures(flagged: DataFrame, order: list[str], limit: int = 10) -> tup
             F.col("chk_income").alias("vl_renda"),
             F.col("chk_partition").alias("anomesdia"),
         )
-        .orderBy(*[F.asc_nulls_first(k) for k in keys])
+        .orderBy("_valid", *[F.asc_nulls_first(k) for k in keys])
         .limit(limit)
     )
-    rows = picked.collect()
+    rows = [r for r in picked.collect() if not r["_valid"]]
     schema = T.StructType(
-        [T.StructField("record_number", T.LongType())] + [f for f in picked.schema.fields if f.name not in keys]
+        [T.StructField("record_number", T.LongType())]
+        + [f for f in picked.schema.fields if f.name not in keys and f.name != "_valid"]
     )
     distinct_keys: list[tuple] = []
     for r in rows:
@@ -196,7 +199,7 @@ def numbered_samples(rows, schema: T.StructType, keys: list[tuple], before: dict
     out = []
     seen: dict[tuple, int] = {}
     for r in rows:
-        k = tuple(r[i] for i in range(order_width))
+        k = tuple(r[i + 1] for i in range(order_width))
         copy = seen.get(k, 0)
         seen[k] = copy + 1
         number = before[f"_before{keys.index(k)}"] + 1 + copy
