@@ -13,31 +13,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custlake.operators.ordering import latest_per_key
 from custlake.sources.catalog import Lake, fresh_dir
 
 BUCKET_COLUMN = "key_bucket"
+BUCKETS_PROPERTY = "custlake.key_buckets"
+
+
+def create_bucketed(lake: Lake, table: str, schema, buckets: int | None = None) -> str:
+    """Create a current-state table partitioned by key bucket.
+
+    The bucket count is fixed when the table is created and stored with it,
+    so every later upsert maps a key to the same bucket. By default it
+    follows ``spark.sql.shuffle.partitions``, which a cluster sizes to its data.
+    """
+    n = buckets or int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+    if BUCKET_COLUMN not in schema.fieldNames():
+        schema = T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    return lake.create(table, schema, [BUCKET_COLUMN], {BUCKETS_PROPERTY: str(n)})
 
 
 def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def merge_latest(
-    lake: Lake,
-    table: str,
-    updates: DataFrame,
-    key: str,
-    order: list[Column],
-    buckets: int,
-) -> None:
+def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: list[Column]) -> None:
     """Upsert ``updates`` into ``table`` keeping, per key, the first row under ``order``.
 
-    ``table`` must be partitioned by ``key_bucket``; ``updates`` carries the
+    ``table`` is made by :func:`create_bucketed`; ``updates`` carries the
     table's other columns.
     """
     spark = lake.spark
+    buckets = int(lake.property(table, BUCKETS_PROPERTY))
     state = lake.read(table)
     columns = [c for c in state.columns if c != BUCKET_COLUMN]
     incoming = updates.select(*columns).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))

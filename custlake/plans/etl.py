@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from custlake.functions.customer import LAKE_COLUMNS, PARTITION_COLUMN, TYPED_SCHEMA, partition_value
 from custlake.operators.cleanse import null_invalid_phone, rename_phone, stamp_partition, to_typed, uppercase_name
-from custlake.operators.merge import BUCKET_COLUMN, merge_latest
+from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
 from custlake.operators.ordering import latest_per_key, whole_row_order
 from custlake.operators.quality import failed_checks, quality_flags
 from custlake.plans import sql_text
@@ -139,15 +139,15 @@ def _current_order(columns: list[str]) -> list:
     ]
 
 
-def create_current(lake: Lake, table: str = "silver_current") -> str:
+def create_current(lake: Lake, table: str = "silver_current", buckets: int | None = None) -> str:
     schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    return lake.create(table, schema, [BUCKET_COLUMN])
+    return create_bucketed(lake, table, schema, buckets)
 
 
-def upsert_current(lake: Lake, rows: DataFrame, buckets: int = 64, table: str = "silver_current") -> None:
+def upsert_current(lake: Lake, rows: DataFrame, table: str = "silver_current") -> None:
     """Upsert Silver rows into the one-row-per-customer current-state table."""
     keyed = rows.select(*LAKE_COLUMNS).filter(F.col("cod_cliente").isNotNull())
-    merge_latest(lake, table, keyed, "cod_cliente", _current_order(LAKE_COLUMNS), buckets)
+    merge_latest(lake, table, keyed, "cod_cliente", _current_order(LAKE_COLUMNS))
 
 
 def silver_current_merge(spark: SparkSession, base_dir: str, lake: Lake | None = None) -> DataFrame:

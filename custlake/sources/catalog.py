@@ -60,7 +60,13 @@ class Lake:
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def create(self, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> str:
+    def create(
+        self,
+        table: str,
+        schema: T.StructType,
+        partition_by: list[str] | None = None,
+        properties: dict[str, str] | None = None,
+    ) -> str:
         """Create the table if absent; partition columns go last, as Spark stores them."""
         partition_by = partition_by or []
         ordered = T.StructType(
@@ -68,12 +74,20 @@ class Lake:
             + [schema[p] for p in partition_by]
         )
         clause = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+        props = ""
+        if properties:
+            props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(ordered)}) USING parquet"
-            f"{clause} LOCATION '{self.location(table)}'"
+            f"{clause} LOCATION '{self.location(table)}'{props}"
         )
         return self.name(table)
 
+    def property(self, table: str, key: str) -> str | None:
+        """A table property set at creation, or None."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return next((r.value for r in rows if r.key == key), None)
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from custlake.functions.customer import PARTITION_COLUMN
 from custlake.functions.parse import yyyymmdd
 from custlake.operators.changelog import IMAGE_FIELDS
-from custlake.operators.merge import BUCKET_COLUMN, merge_latest
+from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
 from custlake.sources.catalog import Lake
 
 IMAGE_SCHEMA = T.StructType(
@@ -55,7 +55,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("last_change_id", T.LongType()),
         T.StructField("commit_ts", T.TimestampNTZType()),
         T.StructField("is_deleted", T.BooleanType()),
-        T.StructField(BUCKET_COLUMN, T.IntegerType()),
     ]
 )
 # How long after an event's capture a redelivered copy is still recognised in
@@ -118,9 +117,14 @@ def start_bronze_changes(
     return _run(events, write, checkpoint)
 
 
+def create_state_table(lake: Lake, table: str = "customer_current", buckets: int | None = None) -> str:
+    """The current-state table of the change stream, bucketed by key."""
+    return create_bucketed(lake, table, STATE_SCHEMA, buckets)
+
+
 def start_current_state(
     spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, table: str = "customer_current",
-    buckets: int = 64, files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Keep a current customer table: upsert by greatest change_id, deletes as tombstones.
 
@@ -138,7 +142,7 @@ def start_current_state(
             "commit_ts",
             (F.col("op") == "d").alias("is_deleted"),
         )
-        merge_latest(lake, table, rows, "cod_cliente", [F.desc("last_change_id")], buckets)
+        merge_latest(lake, table, rows, "cod_cliente", [F.desc("last_change_id")])
 
     return _run(events, write, checkpoint)
 

@@ -53,8 +53,8 @@ def test_change_streams_drop_redeliveries_and_keep_latest(spark, small_dir):
     changes.start_bronze_changes(spark, landing, lake, f"{work}/ck1", "bronze_changes", 3).awaitTermination()
     distinct = events.select("change_id").distinct().count()
     assert lake.read("bronze_changes").count() == distinct
-    lake.create("customer_current", changes.STATE_SCHEMA, ["key_bucket"])
-    changes.start_current_state(spark, landing, lake, f"{work}/ck2", "customer_current", 8, 3).awaitTermination()
+    changes.create_state_table(lake, "customer_current", buckets=8)
+    changes.start_current_state(spark, landing, lake, f"{work}/ck2", "customer_current", 3).awaitTermination()
     latest = events.groupBy("cod_cliente").agg(F.max(F.struct("change_id", "op")).alias("l"))
     want = {r.cod_cliente: r.l.change_id for r in latest.collect() if r.l.op != "d"}
     got = {r.cod_cliente: r.last_change_id for r in changes.current_state(lake, "customer_current").collect()}
