@@ -19,6 +19,7 @@ from custlake.functions.parse import yyyymmdd
 from custlake.operators.changelog import IMAGE_FIELDS
 from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
 from custlake.sources.catalog import Lake
+from custlake.streaming.feed import touched_partitions
 
 IMAGE_SCHEMA = T.StructType(
     [
@@ -110,9 +111,11 @@ def start_bronze_changes(
     events = flatten(without_redeliveries(read_events(spark, landing_dir, files_per_batch)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["change_id"])
-        present = lake.read(table).select(PARTITION_COLUMN, "change_id")
+        batch = batch.dropDuplicates(["change_id"]).persist()
+        days = touched_partitions(batch)
+        present = lake.read(table).filter(F.col(PARTITION_COLUMN).isin(days)).select(PARTITION_COLUMN, "change_id")
         lake.append(table, batch.join(present, [PARTITION_COLUMN, "change_id"], "left_anti"))
+        batch.unpersist()
 
     return _run(events, write, checkpoint)
 

@@ -51,15 +51,28 @@ def bronze_stream_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def touched_partitions(batch: DataFrame) -> list[str]:
+    """Partition values of a micro-batch (a few days at most), for pruning."""
+    return [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+
+
 def append_new_files(lake: Lake, table: str, batch: DataFrame) -> None:
     """Append a micro-batch, skipping files already present in their partition.
 
-    Existing files are looked up only in the partitions the batch touches,
-    which Spark prunes from the semi join on the partition column.
+    Existing files are looked up only in the partitions the batch touches
+    (static partition pruning on the table), so a replayed batch costs a scan
+    of those partitions' file names, not of the whole table.
     """
-    present = lake.read(table).select(PARTITION_COLUMN, "source_file").distinct()
-    fresh = batch.join(present, [PARTITION_COLUMN, "source_file"], "left_anti")
-    lake.append(table, fresh)
+    batch = batch.persist()
+    days = touched_partitions(batch)
+    present = (
+        lake.read(table)
+        .filter(F.col(PARTITION_COLUMN).isin(days))
+        .select(PARTITION_COLUMN, "source_file")
+        .distinct()
+    )
+    lake.append(table, batch.join(present, [PARTITION_COLUMN, "source_file"], "left_anti"))
+    batch.unpersist()
 
 
 def start_feed_ingest(
