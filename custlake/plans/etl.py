@@ -312,3 +312,13 @@ RESUME_PENDING_FILES_SQL = f"""
 SELECT source_file, {_BRONZE_SELECT} FROM customer_feed
 WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'ok')
 """
+
+QUARANTINE_INVALID_RECORDS_SQL = f"""
+SELECT source_file, line_no,
+       list_filter([CASE WHEN len(missing_fields) > 0 THEN 'missing_fields' END,
+                    CASE WHEN NOT phone_ok THEN 'phone_format' END, CASE WHEN NOT name_ok THEN 'uppercase_name' END,
+                    CASE WHEN NOT type_ok THEN 'person_type' END, CASE WHEN NOT update_ok THEN 'update_date' END,
+                    CASE WHEN NOT birth_parses THEN 'birth_date' END, CASE WHEN NOT income_ok THEN 'income' END,
+                    CASE WHEN NOT partition_ok THEN 'partition_format' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({sql_text.flagged_feed()}) WHERE NOT valid
+"""

@@ -26,6 +26,7 @@ def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = True) -> Dat
 
     Adds ``source_file`` (the file's path relative to ``root``) and
     ``line_no`` (the record's number within its file, from 1, in file order).
+    A blank cell, quoted or not, reads as NULL.
     A path that does not exist raises an error. ``multi_line`` keeps quoted
     line breaks inside a value; it reads each file in one task, so very large
     single files should be split upstream.
@@ -65,7 +66,7 @@ def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = True) -> Dat
     return scanned.join(offsets, ["_path", "_block"]).select(
         relative.alias("source_file"),
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
-        *[F.col(f"`{c}`") for c in data_columns],
+        *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in data_columns],
     )
 
 

@@ -116,3 +116,9 @@ def test_job_matches_reference_sql(spark, any_dir, job, sql):
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got_rows) == len(want_rows)
     assert _rows(got_rows) == _rows(want_rows)
+
+
+def test_quarantine_matches_reference_sql(spark, any_dir):
+    got = etl.quarantine_invalid_records(spark, any_dir)
+    want = duck(any_dir).execute(etl.QUARANTINE_INVALID_RECORDS_SQL).fetchall()
+    assert _rows([tuple(r) for r in got.collect()]) == _rows(want)
