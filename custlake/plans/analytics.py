@@ -11,6 +11,8 @@ from custlake.functions.parse import to_date, to_int32
 from custlake.functions.text import strip_ws
 from custlake.operators import analytics, profiling
 from custlake.operators.graph import connected_components
+from custlake.operators.ordering import latest_per_key as latest_row_per_key
+from custlake.operators.ordering import whole_row_order
 from custlake.operators.sequence import with_neighbours
 from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE, bronze_rows, latest_silver_per_key, silver_rows
@@ -287,3 +289,50 @@ FROM per_key GROUP BY anomesdia
 """
 
 GOLD_UPDATE_COUNTS_SQL = f"SELECT cod_cliente, qtd_atualizacoes, '20260712' AS anomesdia FROM ({UPDATE_COUNTS_SQL})"
+
+
+def silver_run_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Silver run: customers new, changed or unchanged since their previous run.
+
+    Copies left by rerun appends collapse to one row per customer and run;
+    each row is compared with the same customer's row in the previous run
+    that held it (every column but the run, NULLs and NaNs equal). The
+    previous run comes from the range-partitioned neighbour step, so a
+    customer present in every run is never one task's whole history.
+    """
+    silver = read_silver(spark, base_dir).filter(F.col("cod_cliente").isNotNull())
+    per_run = latest_row_per_key(silver, ["cod_cliente", PARTITION_COLUMN], whole_row_order(silver))
+    attributes = F.struct(*[F.col(c) for c in LAKE_COLUMNS if c not in ("cod_cliente", PARTITION_COLUMN)])
+    linked = with_neighbours(
+        per_run.withColumn("attributes", attributes),
+        "cod_cliente",
+        [PARTITION_COLUMN],
+        ["attributes", PARTITION_COLUMN],
+        following=False,
+    )
+    first = F.col(f"prev_{PARTITION_COLUMN}").isNull()
+    same = F.col("prev_attributes").eqNullSafe(F.col("attributes"))
+    return linked.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(first).alias("new_customers"),
+        F.count_if(~first & ~same).alias("changed_customers"),
+        F.count_if(~first & same).alias("unchanged_customers"),
+    )
+
+
+_ATTRIBUTES = ", ".join(c for c in LAKE_COLUMNS if c not in ("cod_cliente", "anomesdia"))
+
+SILVER_RUN_CHANGES_SQL = f"""
+WITH per_run AS (
+  SELECT * FROM silver_customer WHERE cod_cliente IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cod_cliente, anomesdia
+                             ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in LAKE_COLUMNS)}) = 1
+), linked AS (
+  SELECT anomesdia, lag(anomesdia) OVER w AS prev_run, row({_ATTRIBUTES}) AS a, lag(row({_ATTRIBUTES})) OVER w AS prev_a
+  FROM per_run WINDOW w AS (PARTITION BY cod_cliente ORDER BY anomesdia)
+)
+SELECT anomesdia, count(*) AS customers, count(*) FILTER (WHERE prev_run IS NULL) AS new_customers,
+       count(*) FILTER (WHERE prev_run IS NOT NULL AND a IS DISTINCT FROM prev_a) AS changed_customers,
+       count(*) FILTER (WHERE prev_run IS NOT NULL AND a IS NOT DISTINCT FROM prev_a) AS unchanged_customers
+FROM linked GROUP BY anomesdia
+"""

@@ -15,7 +15,7 @@ from custlake.operators import analytics, metrics, profiling
 from custlake.operators.cleanse import inferred_partition, resolved_phone, to_typed
 from custlake.operators.cleanse import trim_strings as strip_text_values
 from custlake.operators.ordering import record_number as number_records
-from custlake.operators.quality import quality_flags
+from custlake.operators.quality import RULE_FLAGS, quality_flags
 from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE
 from custlake.sources.tables import read_feed, read_silver
@@ -360,3 +360,38 @@ FROM (SELECT {sql_text.stripped('telefone_cliente')} AS phone FROM customer_feed
 WHERE phone <> '' AND NOT regexp_full_match(phone, '\\([0-9]{{2}}\\)[0-9]{{5}}-[0-9]{{4}}')
 GROUP BY 1
 """
+
+
+def quarantine_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records failing each check (a record counts once per failed check).
+
+    Ranks which upstream fixes would unblock the most records. One aggregate
+    counts every check's failures and the records read; the row is then
+    unpivoted into one row per check that fails somewhere.
+    """
+    flagged = flagged_feed(spark, base_dir)
+    checks = [("missing_fields", F.size("missing_fields") > 0)] + [
+        (rule, ~F.col("birth_parses" if rule == "birth_date" else flag)) for rule, flag in RULE_FLAGS.items()
+    ]
+    row = flagged.agg(
+        F.count(F.lit(1)).alias("_total"), *[F.count_if(cond).alias(f"_n{i}") for i, (_, cond) in enumerate(checks)]
+    )
+    entries = F.array(
+        *[F.struct(F.lit(name).alias("reason"), F.col(f"_n{i}").alias("rows")) for i, (name, _) in enumerate(checks)]
+    )
+    unpivoted = row.select("_total", F.inline(entries)).filter(F.col("rows") > 0)
+    return unpivoted.select("reason", "rows", (F.col("rows") * F.lit(100.0) / F.col("_total")).alias("pct_of_records"))
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH f AS ({_FLAGGED}), r AS (
+  SELECT unnest(list_filter([CASE WHEN len(missing_fields) > 0 THEN 'missing_fields' END,
+                CASE WHEN NOT phone_ok THEN 'phone_format' END, CASE WHEN NOT name_ok THEN 'uppercase_name' END,
+                CASE WHEN NOT type_ok THEN 'person_type' END, CASE WHEN NOT update_ok THEN 'update_date' END,
+                CASE WHEN NOT birth_parses THEN 'birth_date' END, CASE WHEN NOT income_ok THEN 'income' END,
+                CASE WHEN NOT partition_ok THEN 'partition_format' END], lambda x: x IS NOT NULL)) AS reason
+  FROM f
+)
+SELECT reason, count(*) AS rows, 100.0 * count(*) / (SELECT count(*) FROM f) AS pct_of_records
+FROM r GROUP BY reason
+"""

@@ -67,6 +67,8 @@ CASES = [
     (loads.load_run_audit, loads.LOAD_RUN_AUDIT_SQL),
     (loads.file_load_reconciliation, loads.FILE_LOAD_RECONCILIATION_SQL),
     (loads.late_landed_files, loads.LATE_LANDED_FILES_SQL),
+    (feed_quality.quarantine_reason_counts, feed_quality.QUARANTINE_REASON_COUNTS_SQL),
+    (analytics.silver_run_changes, analytics.SILVER_RUN_CHANGES_SQL),
 ]
 
 
