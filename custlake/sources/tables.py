@@ -18,9 +18,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with too few splits over the cluster's cores.
+
+    A small table stored as one row group scans in one task; the per-record
+    checks are CPU work, so such a scan is spread round-robin over the
+    default parallelism. A large table already yields at least that many
+    splits and is returned unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
