@@ -322,3 +322,26 @@ SELECT source_file, line_no,
                     CASE WHEN NOT partition_ok THEN 'partition_format' END], lambda x: x IS NOT NULL) AS reasons
 FROM ({sql_text.flagged_feed()}) WHERE NOT valid
 """
+
+
+def uppercase_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed names upper-cased with full Unicode rules; no trimming, NULL kept."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no", "nm_cliente")
+    return uppercase_name(feed)
+
+
+def rename_phone_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed phones under the lake column name, values unchanged."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no", "telefone_cliente")
+    return rename_phone(feed)
+
+
+def stamp_partition_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed record stamped with the processing-date partition."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no")
+    return stamp_partition(feed, RUN_DATE)
+
+
+UPPERCASE_NAME_SQL = f"SELECT source_file, line_no, {sql_text.full_upper('nm_cliente')} AS nm_cliente FROM customer_feed"
+RENAME_PHONE_SQL = "SELECT source_file, line_no, telefone_cliente AS num_telefone_cliente FROM customer_feed"
+STAMP_PARTITION_SQL = "SELECT source_file, line_no, '20260712' AS anomesdia FROM customer_feed"

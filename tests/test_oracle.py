@@ -57,6 +57,9 @@ CASES = [
     (etl.partition_register, etl.PARTITION_REGISTER_SQL),
     (etl.silver_current_merge, etl.SILVER_CURRENT_MERGE_SQL),
     (etl.resume_pending_files, etl.RESUME_PENDING_FILES_SQL),
+    (etl.uppercase_name_job, etl.UPPERCASE_NAME_SQL),
+    (etl.rename_phone_job, etl.RENAME_PHONE_SQL),
+    (etl.stamp_partition_job, etl.STAMP_PARTITION_SQL),
     (changelog.customer_state_as_of, changelog.CUSTOMER_STATE_AS_OF_SQL),
     (changelog.changelog_silver_layout, changelog.CHANGELOG_SILVER_LAYOUT_SQL),
     (changelog.customer_history_scd2, changelog.CUSTOMER_HISTORY_SCD2_SQL),
