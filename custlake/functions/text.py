@@ -37,11 +37,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (strip_ws(c) == F.lit(""))
 
 
-def as_text(c: Column | str) -> Column:
-    """Cast any value to text (dates as yyyy-MM-dd), keeping NULL."""
-    return col_of(c).cast("string")
-
-
 def names_where(pairs: list[tuple[Column, str]]) -> Column:
     """Array of the names whose condition is true, in the given order.
 

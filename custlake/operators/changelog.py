@@ -35,7 +35,6 @@ IMAGE_FIELDS = [
 ]
 # Fields compared when counting effective changes (the update date is not one).
 CHANGE_FIELDS = [f for f in IMAGE_FIELDS if f != "dt_atualizacao"]
-EVENT_COLUMNS = ["change_id", "op", "cod_cliente", "commit_ts", "captured_at", "before", "after"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -125,19 +125,6 @@ def quality_by_file(flagged: DataFrame) -> DataFrame:
     return per_file.withColumn("valid_pct", F.col("valid_rows") * F.lit(100.0) / F.col("rows"))
 
 
-SAMPLE_COLUMNS = [
-    "record_number",
-    "missing_fields",
-    "phone",
-    "name",
-    "person_type",
-    "dt_atualizacao",
-    "dt_nascimento_cliente",
-    "vl_renda",
-    "anomesdia",
-]
-
-
 def _precedes(order: list[str], key: tuple) -> F.Column:
     """Lexicographic "row < key" over ``order`` with NULLs first."""
     cond = F.lit(False)

@@ -38,32 +38,6 @@ RULE_FLAGS = dict(
     )
 )
 
-# Names of the checked values added next to the flags.
-CHECKED_VALUES = [
-    "chk_key",
-    "chk_name",
-    "chk_type",
-    "chk_update",
-    "chk_birth",
-    "chk_income",
-    "chk_phone",
-    "chk_partition",
-]
-
-FLAG_COLUMNS = [
-    "missing_fields",
-    "phone_ok",
-    "name_ok",
-    "type_ok",
-    "update_ok",
-    "birth_parses",
-    "birth_ok",
-    "income_ok",
-    "partition_ok",
-    "valid",
-    "strict_valid",
-]
-
 
 def _text(df: DataFrame, name: str) -> Column:
     if name in df.columns:
