@@ -75,6 +75,7 @@ def test_load_log_audits(spark, small_dir):
 
 
 def test_late_files_parse_the_export_time(spark):
+    # Made-up landed file names and landing times.
     rows = [
         ("landing/clientes/2026/05/10/clientes_20260510_111957_001_00000.csv", dt.datetime(2026, 5, 12, 11, 19, 58)),
         ("landing/clientes/2026/05/11/clientes_20260511_000000_001_00001.csv", dt.datetime(2026, 5, 11, 23, 0, 0)),
