@@ -56,7 +56,8 @@ def current_customers(events: DataFrame, as_of: _dt.datetime | None = None) -> D
     commit_ts of the applied event.
     """
     if as_of is not None:
-        events = events.filter(F.col("commit_ts") <= F.lit(as_of).cast("timestamp_ntz"))
+        moment = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+        events = events.filter(F.col("commit_ts") <= moment)
     last = latest_events(events).filter(F.col("op") != "d")
     return last.select("cod_cliente", *[F.col(f"after.{f}").alias(f) for f in IMAGE_FIELDS], "change_id", "commit_ts")
 

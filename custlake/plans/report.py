@@ -94,7 +94,7 @@ def quality_report_frame(flagged: DataFrame, order: list[str], run_time: _dt.dat
     samples = metrics.numbered_samples(picked, schema, keys, totals, len(order)) if picked else []
     stamp = run_time or _dt.datetime.now().replace(microsecond=0)
     report = spark.createDataFrame(report_rows(totals, samples), REPORT_SCHEMA)
-    return report.withColumn("run_time", F.lit(stamp).cast("timestamp_ntz"))
+    return report.withColumn("run_time", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
