@@ -3,9 +3,11 @@
 Keys and shared values form a bipartite graph; no key pairs are ever
 enumerated (a value shared by many keys would make that quadratic). Each
 round sends the smallest known key label from keys to values and back, both
-as partial aggregates, until no label changes. Labels are checkpointed to the
-shared checkpoint directory every round, so lineage stays one round deep and
-a lost executor recomputes one round only.
+as partial aggregates, then lets every key take its label's own label
+(pointer jumping), which halves label chains so long paths need about
+log(diameter) rounds. It stops when no label changes. Labels are
+checkpointed to the shared checkpoint directory every round, so lineage stays
+one round deep and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -27,7 +29,13 @@ def connected_components(edges: DataFrame, key: str, value: str, max_rounds: int
     labels = links.select(key).distinct().withColumn("_label", F.col(key)).checkpoint()
     for _ in range(max_rounds):
         by_value = links.join(labels, key).groupBy(value).agg(F.min("_label").alias("_vlabel"))
-        updated = links.join(by_value, value).groupBy(key).agg(F.min("_vlabel").alias("_label")).checkpoint()
+        spread = links.join(by_value, value).groupBy(key).agg(F.min("_vlabel").alias("_label"))
+        parents = spread.select(F.col(key).alias("_parent"), F.col("_label").alias("_grand"))
+        updated = (
+            spread.join(parents, spread["_label"] == parents["_parent"], "left")
+            .select(key, F.least("_label", F.coalesce("_grand", "_label")).alias("_label"))
+            .checkpoint()
+        )
         changed = (
             updated.join(labels.withColumnRenamed("_label", "_old"), key)
             .filter(F.col("_label") < F.col("_old"))

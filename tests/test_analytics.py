@@ -125,3 +125,13 @@ def test_feed_history_versions_are_contiguous(spark, small_dir):
         starts = set(g["valid_from"])
         assert all(v in starts for v in g["valid_to"].dropna())
         assert (g["valid_to"].dropna().values >= g.loc[g["valid_to"].notna(), "valid_from"].values).all()
+
+
+def test_components_follow_long_chains(spark):
+    from custlake.operators.graph import connected_components
+
+    # A chain of 120 keys linked pairwise through values, plus a separate pair.
+    edges = [(i, f"v{i}") for i in range(120)] + [(i + 1, f"v{i}") for i in range(119)] + [(1000, "x"), (1001, "x")]
+    df = spark.createDataFrame(edges, "k long, v string")
+    got = {r.k: r.component for r in connected_components(df, "k", "v").collect()}
+    assert got == {**{i: 0 for i in range(120)}, 1000: 1000, 1001: 1000}
