@@ -103,15 +103,17 @@ def customer_etl_run(spark: SparkSession, base_dir: str, lake: Lake | None = Non
 
     Reading the written Bronze partition back both reuses Bronze (it is
     computed once) and cuts lineage, so a lost executor during the Silver
-    stage recomputes from Bronze files, not from the landed text.
+    stage recomputes from Bronze files, not from the landed text. Both writes
+    replace today's partition, so rerunning a run that stopped half-way (or
+    finished) leaves the same tables.
     """
     lake = lake or Lake(spark)
     day = partition_value(RUN_DATE)
     create_bronze(lake)
     create_silver(lake)
-    lake.append("bronze", bronze_rows(read_feed(spark, base_dir)))
+    lake.replace_partition("bronze", bronze_rows(read_feed(spark, base_dir)), PARTITION_COLUMN, day)
     bronze = _partition(lake.read("bronze"), day)
-    lake.append("silver", silver_rows(bronze))
+    lake.replace_partition("silver", silver_rows(bronze), PARTITION_COLUMN, day)
     return _partition(lake.read("silver"), day).select(*LAKE_COLUMNS)
 
 

@@ -167,3 +167,11 @@ def test_latest_per_key_plan_limits_rows_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
     keys = [r.cod_cliente for r in silver.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_etl_run_is_idempotent(spark, small_dir):
+    lake = Lake(spark)
+    first = _rows(etl.customer_etl_run(spark, small_dir, lake))
+    second = _rows(etl.customer_etl_run(spark, small_dir, lake))
+    assert first == second
+    assert lake.read("bronze").count() == len(_feed(small_dir))
