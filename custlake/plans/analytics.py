@@ -169,9 +169,13 @@ def feed_history(bronze: DataFrame) -> DataFrame:
     Records with a key and a valid update date are ordered by that date,
     then landing order; a record opens a version when any attribute differs
     from the previous record's (NULL equal to NULL). A version is valid from
-    its update date until the next version's.
+    its update date until the next version's. Copies of a record (same file
+    and line) never open a version and share every order key, so they are
+    collapsed first, map-side, before the range partitioning.
     """
-    dated = bronze.filter(F.col("cod_cliente").isNotNull() & F.col("dt_atualizacao").isNotNull())
+    dated = bronze.filter(F.col("cod_cliente").isNotNull() & F.col("dt_atualizacao").isNotNull()).dropDuplicates(
+        ["source_file", "line_no"]
+    )
     keyed = dated.withColumn(
         "attributes", F.struct(*[F.col(c) for c in HISTORY_ATTRIBUTES])
     )
