@@ -164,7 +164,7 @@ def test_partition_register_lists_text_partitions(spark, small_dir):
 def test_latest_per_key_plan_limits_rows_before_the_shuffle(spark, small_dir):
     silver = etl.latest_silver_per_key(spark, small_dir)
     plan = silver._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    assert "WindowGroupLimit" in plan
     keys = [r.cod_cliente for r in silver.collect()]
     assert len(keys) == len(set(keys))
 

@@ -2,7 +2,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from custlake.functions.customer import FEED_COLUMNS
@@ -155,7 +154,12 @@ def test_job_totals_are_consistent(spark, small_dir, job):
 def test_flags_need_no_python_udf(spark, small_dir):
     plan = quality_flags(read_feed(spark, small_dir), brute.RUN_DATE)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
+
+
+def test_all_counters_come_from_one_scan(spark, small_dir):
+    counters = metrics.quality_counters(quality_flags(read_feed(spark, small_dir), brute.RUN_DATE))
+    plan = counters._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_report_agrees_with_section_queries(spark, small_dir):
