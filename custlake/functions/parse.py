@@ -27,6 +27,7 @@ DASHED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 # ISO week dates: yyyy-Www-d, yyyyWwwd and yyyy-Www (the Monday of the week).
 WEEK_DATE_PATTERN = r"^[0-9]{4}(?:-W[0-9]{2}(?:-[1-7])?|W[0-9]{2}[1-7])\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 # Decimal or scientific number where one underscore may separate two digits,
 # or inf / infinity / nan in any case, each with an optional sign.
 _DIGITS = r"[0-9](?:_?[0-9])*+"
@@ -49,10 +50,15 @@ def to_double(c: Column | str) -> Column:
 
 
 def to_date(c: Column | str) -> Column:
-    """Exactly yyyy-MM-dd naming a real day in years 1 to 9999, else NULL."""
+    """Exactly yyyy-MM-dd naming a real day in years 1 to 9999, else NULL.
+
+    Once the text has the exact ASCII shape, Spark's own string-to-date cast
+    (a hand-written parser, much cheaper than a formatter) decides whether
+    the day is real.
+    """
     c = col_of(c)
     year_ok = F.substring(c, 1, 4) != F.lit("0000")
-    return F.when(c.rlike(DASHED_DATE_PATTERN) & year_ok, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DASHED_DATE_PATTERN) & year_ok, c.try_cast("date"))
 
 
 def _week_date(t: Column) -> Column:
@@ -85,17 +91,23 @@ def iso_date(c: Column | str, trim: bool = True) -> Column:
     """
     t = strip_ws(c) if trim else col_of(c)
     year_ok = F.substring(t, 1, 4) != F.lit("0000")
+    dashed = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
     return (
-        F.when(t.rlike(DASHED_DATE_PATTERN), F.when(year_ok, F.try_to_date(t, "yyyy-MM-dd")))
-        .when(t.rlike(COMPACT_DATE_PATTERN), F.when(year_ok, F.try_to_date(t, "yyyyMMdd")))
+        F.when(t.rlike(DASHED_DATE_PATTERN), F.when(year_ok, t.try_cast("date")))
+        .when(t.rlike(COMPACT_DATE_PATTERN), F.when(year_ok, dashed.try_cast("date")))
         .otherwise(_week_date(t))
     )
 
 
 def quality_number(c: Column | str, trim: bool = True) -> Column:
-    """Value of a trimmed number text under the quality grammar, else NULL."""
+    """Value of a trimmed number text under the quality grammar, else NULL.
+
+    Plain decimals, the common case, are recognised by a short pattern and
+    cast directly; only the rest go through the full grammar with digit
+    separators and inf/nan.
+    """
     t = strip_ws(c) if trim else col_of(c)
-    return F.when(
+    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double")).when(
         t.rlike(QUALITY_NUMBER_PATTERN),
         F.regexp_replace(t, "_", "").try_cast("double"),
     )
