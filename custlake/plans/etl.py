@@ -45,6 +45,7 @@ LINEAGE_SCHEMA = [
 BRONZE_SCHEMA = T.StructType(LAKE_SCHEMA.fields[:-1] + LINEAGE_SCHEMA + [LAKE_SCHEMA.fields[-1]])
 SILVER_SCHEMA = LAKE_SCHEMA
 
+
 def silver_order() -> list:
     """Silver winner: latest update date (NULL lowest), then the later landed record."""
     return [
@@ -134,8 +135,8 @@ def silver_partition_rerun(spark: SparkSession, base_dir: str, lake: Lake | None
     return lake.read("silver").select(*LAKE_COLUMNS)
 
 
-# Current-state winner: latest update date, then the later run, then whole row.
 def _current_order(columns: list[str]) -> list:
+    """Current-state winner: latest update date, then the later run, then whole row."""
     return [F.desc_nulls_last("dt_atualizacao"), F.desc_nulls_last(PARTITION_COLUMN)] + [
         F.desc_nulls_last(c) for c in columns if c not in ("dt_atualizacao", PARTITION_COLUMN)
     ]
@@ -282,6 +283,24 @@ def partition_register(spark: SparkSession, base_dir: str, lake: Lake | None = N
     return lake.read("silver").groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def uppercase_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed names upper-cased with full Unicode rules; no trimming, NULL kept."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no", "nm_cliente")
+    return uppercase_name(feed)
+
+
+def rename_phone_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed phones under the lake column name, values unchanged."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no", "telefone_cliente")
+    return rename_phone(feed)
+
+
+def stamp_partition_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed record stamped with the processing-date partition."""
+    feed = read_feed(spark, base_dir).select("source_file", "line_no")
+    return stamp_partition(feed, RUN_DATE)
+
+
 # Reference SQL (DuckDB, tables as views named after them) for the jobs above.
 _LAKE_SELECT = ", ".join(LAKE_COLUMNS)
 
@@ -326,24 +345,6 @@ FROM ({sql_text.flagged_feed()}) WHERE NOT valid
 """
 
 
-def uppercase_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed names upper-cased with full Unicode rules; no trimming, NULL kept."""
-    feed = read_feed(spark, base_dir).select("source_file", "line_no", "nm_cliente")
-    return uppercase_name(feed)
-
-
-def rename_phone_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed phones under the lake column name, values unchanged."""
-    feed = read_feed(spark, base_dir).select("source_file", "line_no", "telefone_cliente")
-    return rename_phone(feed)
-
-
-def stamp_partition_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed record stamped with the processing-date partition."""
-    feed = read_feed(spark, base_dir).select("source_file", "line_no")
-    return stamp_partition(feed, RUN_DATE)
-
-
 UPPERCASE_NAME_SQL = f"SELECT source_file, line_no, {sql_text.full_upper('nm_cliente')} AS nm_cliente FROM customer_feed"
 RENAME_PHONE_SQL = "SELECT source_file, line_no, telefone_cliente AS num_telefone_cliente FROM customer_feed"
 STAMP_PARTITION_SQL = "SELECT source_file, line_no, '20260712' AS anomesdia FROM customer_feed"
