@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.functions.customer import FEED_COLUMNS, checked_phone
+from custlake.functions.customer import FEED_COLUMNS, PHONE_PATTERN, checked_phone
+from custlake.functions.text import strip_ws
 from custlake.functions.parse import iso_date
 from custlake.operators import analytics, metrics, profiling
 from custlake.operators.cleanse import inferred_partition, resolved_phone, to_typed
@@ -395,3 +396,39 @@ WITH f AS ({_FLAGGED}), r AS (
 SELECT reason, count(*) AS rows, 100.0 * count(*) / (SELECT count(*) FROM f) AS pct_of_records
 FROM r GROUP BY reason
 """
+
+
+def phone_repair_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failing phones that become good once separators are removed.
+
+    For every record whose trimmed phone fails the shape check, the ASCII
+    digits are kept; a leading country code 55 is dropped from 13 digits.
+    When exactly 11 digits remain (area code and number) the record is
+    listed with the phone rewritten as (NN)NNNNN-NNNN, so an upstream fix can
+    be proposed. Rows are never changed in the lake by this query.
+    """
+    feed = read_feed(spark, base_dir)
+    phone = strip_ws(F.col("telefone_cliente"))
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    national = F.when((F.length(digits) == 13) & digits.startswith("55"), F.substring(digits, 3, 11)).otherwise(digits)
+    n = F.col("_national")
+    repaired = F.concat(
+        F.lit("("), F.substring(n, 1, 2), F.lit(")"), F.substring(n, 3, 5), F.lit("-"), F.substring(n, 8, 4)
+    )
+    failing = feed.select(*LINE, phone.alias("phone"), national.alias("_national")).filter(
+        (F.col("phone") != "") & ~F.col("phone").rlike(PHONE_PATTERN) & (F.length("_national") == 11)
+    )
+    return failing.select(*LINE, "phone", repaired.alias("repaired_phone"))
+
+
+PHONE_REPAIR_CANDIDATES_SQL = f"""
+SELECT source_file, line_no, phone,
+       '(' || substr(n, 1, 2) || ')' || substr(n, 3, 5) || '-' || substr(n, 8, 4) AS repaired_phone
+FROM (
+  SELECT source_file, line_no, phone,
+         CASE WHEN length(d) = 13 AND starts_with(d, '55') THEN substr(d, 3, 11) ELSE d END AS n
+  FROM (SELECT source_file, line_no, {sql_text.stripped('telefone_cliente')} AS phone,
+               regexp_replace({sql_text.stripped('telefone_cliente')}, '[^0-9]', '', 'g') AS d FROM customer_feed)
+)
+WHERE phone <> '' AND NOT regexp_full_match(phone, '\\([0-9]{{2}}\\)[0-9]{{5}}-[0-9]{{4}}') AND length(n) = 11
+"""

@@ -72,6 +72,7 @@ CASES = [
     (loads.late_landed_files, loads.LATE_LANDED_FILES_SQL),
     (feed_quality.quarantine_reason_counts, feed_quality.QUARANTINE_REASON_COUNTS_SQL),
     (analytics.silver_run_changes, analytics.SILVER_RUN_CHANGES_SQL),
+    (feed_quality.phone_repair_candidates, feed_quality.PHONE_REPAIR_CANDIDATES_SQL),
 ]
 
 
