@@ -97,17 +97,27 @@ def quality_report_frame(flagged: DataFrame, order: list[str], run_time: _dt.dat
     return report.withColumn("run_time", F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
-def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quality report over the landed feed, in file order."""
+def feed_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality report rows over the landed feed, in file order."""
     flagged = quality_flags(read_feed(spark, base_dir), RUN_DATE)
     return quality_report_frame(flagged, ["source_file", "line_no"])
 
 
-def quality_report_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same report over the typed Silver table, values read as text."""
-    silver = read_silver(spark, base_dir)
-    flagged = quality_flags(silver, RUN_DATE)
-    return quality_report_frame(flagged, ["anomesdia", "cod_cliente"])
+def quality_report(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Run the quality job on the landed feed and save its report; return the saved rows."""
+    target = path or f"{fresh_dir(spark, 'quality-report')}/report"
+    return save_report(feed_report(spark, base_dir), target)
+
+
+def quality_report_silver(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The same report over the typed Silver table, values read as text; saved and returned.
+
+    Bad rows never fail the job; Silver has no file order, so samples are
+    numbered by partition and key.
+    """
+    flagged = quality_flags(read_silver(spark, base_dir), RUN_DATE)
+    target = path or f"{fresh_dir(spark, 'quality-report-silver')}/report"
+    return save_report(quality_report_frame(flagged, ["anomesdia", "cod_cliente"]), target)
 
 
 def save_report(report: DataFrame, path: str) -> DataFrame:
@@ -122,6 +132,6 @@ def quality_report_sink(spark: SparkSession, base_dir: str, path: str | None = N
     The second save replaces the first, so the folder holds one report.
     """
     target = path or f"{fresh_dir(spark, 'quality-report')}/report"
-    report = quality_report(spark, base_dir)
+    report = feed_report(spark, base_dir)
     save_report(report, target)
     return save_report(report, target)
