@@ -1,13 +1,12 @@
-"""Connected components of keys linked through shared values.
-
-Keys and shared values form a bipartite graph; no key pairs are ever
-enumerated (a value shared by many keys would make that quadratic). Each
-round sends the smallest known key label from keys to values and back, both
-as partial aggregates, then lets every key take its label's own label
-(pointer jumping), which halves label chains so long paths need about
-log(diameter) rounds. It stops when no label changes. Labels are
-checkpointed to the shared checkpoint directory every round, so lineage stays
-one round deep and a lost executor recomputes one round only.
+"""Connected components, by contracting every component to a star.
+
+Each pass links the larger neighbours of a node to its smallest neighbour,
+then the smaller ones (the "large star, small star" alternation), so that
+long chains shorten by a factor per pass rather than by one hop. A pass is
+partial aggregates and joins over narrow edge rows: no node pairs are
+enumerated, and no link or label reaches the Spark driver. It ends when the
+edges no longer change; every pass is checkpointed to the shared checkpoint
+directory, so a lost executor recomputes one pass only.
 """
 
 from __future__ import annotations
@@ -16,35 +15,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, key: str, value: str, max_rounds: int = 100) -> DataFrame:
-    """Label every key with the smallest key of its component.
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_high", "_low"))).first())
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
 
-    ``edges`` holds (key, value) pairs. Values held by a single key cannot
-    link anything and are dropped first. Returns (key, component) for keys
-    in components of two or more keys.
+    ``links`` holds undirected links between two columns of one type. Links
+    with a null end or of a node with itself are ignored. Returns
+    (node, component) for nodes of components of two or more nodes.
     """
-    pairs = edges.select(key, value).distinct()
-    shared = pairs.groupBy(value).agg(F.count(F.lit(1)).alias("_keys")).filter(F.col("_keys") >= 2)
-    links = pairs.join(shared.select(value), value, "left_semi").checkpoint()
-    labels = links.select(key).distinct().withColumn("_label", F.col(key)).checkpoint()
-    for _ in range(max_rounds):
-        by_value = links.join(labels, key).groupBy(value).agg(F.min("_label").alias("_vlabel"))
-        spread = links.join(by_value, value).groupBy(key).agg(F.min("_vlabel").alias("_label"))
-        parents = spread.select(F.col(key).alias("_parent"), F.col("_label").alias("_grand"))
-        updated = (
-            spread.join(parents, spread["_label"] == parents["_parent"], "left")
-            .select(key, F.least("_label", F.coalesce("_grand", "_label")).alias("_label"))
-            .checkpoint()
+    edges = (
+        links.select(F.greatest(left, right).alias("_high"), F.least(left, right).alias("_low"))
+        .filter(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("_high") != F.col("_low")))
+        .distinct()
+        .checkpoint()
+    )
+    before = _fingerprint(edges)
+    while before[0]:
+        ends = edges.select(F.col("_high").alias("_node"), F.col("_low").alias("_other")).unionByName(
+            edges.select(F.col("_low").alias("_node"), F.col("_high").alias("_other"))
+        )
+        smallest = ends.groupBy("_node").agg(F.min("_other").alias("_least"))
+        large = (
+            ends.filter(F.col("_other") > F.col("_node"))
+            .join(smallest, "_node")
+            .select(F.col("_other").alias("_high"), F.least("_node", "_least").alias("_low"))
+            .distinct()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("_label", "_old"), key)
-            .filter(F.col("_label") < F.col("_old"))
-            .limit(1)
-            .count()
+        root = large.groupBy("_high").agg(F.min("_low").alias("_root"))
+        edges = (
+            large.join(root, "_high")
+            .filter(F.col("_low") != F.col("_root"))
+            .select(F.col("_low").alias("_high"), F.col("_root").alias("_low"))
+            .unionByName(root.select("_high", F.col("_root").alias("_low")))
+            .distinct()
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
+        after = _fingerprint(edges)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("_label", "component")
+        before = after
+    return edges.select(F.col("_high").alias("node"), F.col("_low").alias("component")).unionByName(
+        edges.select(F.col("_low").alias("node"), F.col("_low").alias("component")).distinct()
+    )
+
+
+def connected_components(edges: DataFrame, key: str, value: str) -> DataFrame:
+    """Label keys that share values, directly or through other keys.
+
+    ``edges`` holds (key, value) pairs. Every key of a value is linked to the
+    smallest key of that value, never to all others. Returns (key, component)
+    for keys in components of two or more keys.
+    """
+    pairs = edges.select(key, value).distinct()
+    smallest = pairs.groupBy(value).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_keys"))
+    links = pairs.join(smallest.filter(F.col("_keys") >= 2).select(value, "_first"), value)
+    return linked_components(links, key, "_first").withColumnRenamed("node", key)

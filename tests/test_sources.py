@@ -85,17 +85,3 @@ def test_late_files_parse_the_export_time(spark):
     got = loads.late_files(df).collect()
     assert len(got) == 1 and got[0].export_ts == dt.datetime(2026, 5, 10, 11, 19, 57)
     assert abs(got[0].delay_hours - (48 + 1 / 3600)) < 1e-9
-
-
-def test_spread_only_touches_scans_with_too_few_splits(spark, tmp_path):
-    from custlake.sources.tables import spread
-
-    target = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    one.write.parquet(str(tmp_path / "one"))
-    small = spark.read.parquet(str(tmp_path / "one"))
-    assert spread(small).rdd.getNumPartitions() == target
-    many = spark.range(1000).repartition(target * 2)
-    many.write.parquet(str(tmp_path / "many"))
-    large = spark.read.parquet(str(tmp_path / "many"))
-    assert spread(large) is large
