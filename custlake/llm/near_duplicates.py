@@ -8,15 +8,18 @@ band keys; two sets of similarity 0.75 miss each other in all of them with a
 chance of about five in a million.
 
 Equal sets collapse to their smallest document first, so copies cost nothing
-afterwards. Sets that meet in a band are then linked in two steps, neither of
+afterwards. Sets that meet in a band are then linked in three steps, none of
 which lists the pairs of a band:
 
-1. every set is compared with the smallest document of its band;
-2. where a band still holds several components, the sets outside that
-   document's component are compared with the rest of the band.
+1. every set is compared with one document of its band, which each band draws
+   for itself, so that a member of a large group meets many others;
+2. where a band still holds several components, the others are compared with
+   its best linked document, which in a group of edited copies is the original;
+3. what is then still outside that document's component is compared with all
+   other members of its bands, in blocks that give back nothing but links.
 
 A 512-bit sketch of the signature discards most unlike pairs inside the join
-itself, and every remaining link is confirmed on the full shingle sets.
+of the first two steps, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ SKETCH_WORDS = 8
 #: Two sets of similarity 0.75 differ in 64 of the 512 sketch bits on average,
 #: with a standard deviation of 11; 122 lies more than five deviations above.
 MAX_SKETCH_DISTANCE = 122
+#: Sets that are held on either side when all pairs between two blocks are compared.
+BLOCK_SETS = 1000
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_501))
 _WORD_FACTORS = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * 2 + 1
@@ -164,6 +169,109 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _open_bands(members: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components.
+
+    hub becomes the band's best linked document, and outside tells whether a
+    member is in another component than that one.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("_links")
+    )
+    labelled = (
+        members.select("band", "doc_id")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(degrees, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    order = F.struct(F.coalesce("_links", F.lit(0)), "doc_id")
+    bands = labelled.groupBy("band").agg(
+        F.max(F.struct(order.alias("order"), "component")).alias("_best"),
+        F.min("component").alias("_first"),
+        F.max("component").alias("_last"),
+    )
+    several = bands.filter(F.col("_first") < F.col("_last")).select(
+        "band", F.col("_best.order.doc_id").alias("hub"), F.col("_best.component").alias("_hub_component")
+    )
+    return written(
+        labelled.join(several, "band")
+        .withColumn("outside", F.col("component") != F.col("_hub_component"))
+        .select("band", "doc_id", "hub", "component", "outside"),
+        "open-bands",
+    )
+
+
+def _compared(block: pa.Table) -> pa.Table:
+    """Links between the documents of a block that are outside and those it holds to compare with them."""
+    ids, component = block["doc_id"].to_numpy(), block["component"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+    asks = block["asks"].to_numpy(zero_copy_only=False).astype(bool)
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, term, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several documents add to an intersection.
+    several = count > 1
+    place = np.cumsum(several) - 1
+    shared = several[term]
+    owner, term = owner[shared], place[term[shared]]
+    order = np.argsort(term, kind="stable")
+    owner, term = owner[order], term[order]
+    row = np.where(asks, np.cumsum(asks) - 1, np.cumsum(~asks) - 1)
+    left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+    common = np.zeros((len(left), len(right)), np.float32)
+    step = 4096
+    for start in range(0, int(several.sum()), step):
+        at = slice(*np.searchsorted(term, [start, start + step]))
+        present = [np.zeros((len(side), step), np.float32) for side in (left, right)]
+        for side, mine in ((0, asks[owner[at]]), (1, ~asks[owner[at]])):
+            present[side][row[owner[at][mine]], term[at][mine] - start] = 1
+        common += present[0] @ present[1].T
+    total = sizes[left][:, None] + sizes[right][None, :] - common
+    linked = (100 * common.astype(np.float64) >= MIN_SIMILARITY_PCT * total) & (
+        component[left][:, None] != component[right][None, :]
+    )
+    x, y = np.nonzero(linked)
+    return pa.table({"a": ids[left[x]], "b": ids[right[y]]})
+
+
+def _links_in_blocks(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare what is outside its hub's component with all that shares a band with the hub."""
+    near = (
+        rest.filter(F.col("doc_id") != F.col("hub"))
+        .groupBy("hub", "doc_id")
+        .agg(F.first("component").alias("component"), F.first("outside").alias("outside"))
+    )
+    near = written(near, "near-hubs")
+    sizes = (
+        near.groupBy("hub")
+        .agg(F.count(F.lit(1)).alias("_all"), F.count_if("outside").alias("_outside"))
+        .filter((F.col("_all") > 1) & (F.col("_outside") > 0))
+        .select(
+            "hub",
+            F.ceil(F.col("_outside") / BLOCK_SETS).alias("_ask_blocks"),
+            F.ceil(F.col("_all") / BLOCK_SETS).alias("_all_blocks"),
+        )
+    )
+    near = near.join(sizes, "hub")
+    sets = _sets_of(texts, near.select("doc_id").distinct())
+    drawn = F.abs(F.xxhash64("doc_id", "hub") % (1 << 40))
+
+    def side(rows_of: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("_ask_blocks", "_all_blocks") if asks else ("_all_blocks", "_ask_blocks")
+        own_block, other_block = ("x", "y") if asks else ("y", "x")
+        return rows_of.select(
+            "hub",
+            "doc_id",
+            "component",
+            F.lit(asks).alias("asks"),
+            (drawn % F.col(own)).alias(own_block),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other_block),
+        )
+
+    blocks = side(near.filter("outside"), True).unionByName(side(near, False)).join(sets, "doc_id")
+    return blocks.groupBy("hub", "x", "y").applyInArrow(_compared, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are linked by a similarity of 0.75 or more.
 
@@ -184,50 +292,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = firsts.drop("bands")
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last"))
-    shared = shared.filter(F.col("hub") < F.col("_last")).select("band", "hub")
+    shared = banded.groupBy("band").agg(
+        F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("hub"),
+        F.min("doc_id").alias("_first"),
+        F.max("doc_id").alias("_last"),
+    )
+    shared = shared.filter(F.col("_first") < F.col("_last")).select("band", "hub")
     members = written(banded.join(shared, "band"), "bands")
 
-    near_hub = (
-        members.filter(F.col("doc_id") != F.col("hub"))
-        .select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
-        .join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .filter(_alike("x", "y"))
-        .select("a", "b")
-    )
-    links = written(_links(written(near_hub, "pairs"), texts), "links")
+    def with_hub(pairs: DataFrame) -> DataFrame:
+        """Links between documents and the hubs of their bands (hub, doc_id)."""
+        alike = (
+            pairs.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
+            .filter(F.col("a") != F.col("b"))
+            .distinct()
+            .join(sketches.alias("x"), F.col("a") == F.col("x.doc_id"))
+            .join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .filter(_alike("x", "y"))
+            .select("a", "b")
+        )
+        return written(_links(written(alike, "pairs"), texts), "links")
+
+    links = with_hub(members)
+    groups = linked_components(links, "a", "b")
+    bands = _open_bands(members, links, groups)
+    links = links.unionByName(with_hub(bands.filter("outside")))
     groups = linked_components(links, "a", "b")
 
-    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("_hub_component"))
-    labelled = (
-        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(of_hub, "hub", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("outside", F.col("component") != F.coalesce("_hub_component", "hub"))
-        .select("band", "doc_id", "hub", "component", "outside")
-    )
-    open_bands = (
-        labelled.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("_members"), F.count_if("outside").alias("_outside"))
-        .filter((F.col("_members") > 2) & (F.col("_outside") > 0))
-        .select("band")
-    )
-    rest = written(labelled.join(open_bands, "band", "left_semi").join(sketches, "doc_id"), "open-bands")
-    further = (
-        rest.filter("outside")
-        .alias("x")
-        .join(rest.filter(F.col("doc_id") != F.col("hub")).alias("y"), "band")
-        .filter(
-            (F.col("x.component") != F.col("y.component"))
-            & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id")))
-            & _alike("x", "y")
-        )
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
-    more = _links(written(further, "pairs"), texts)
+    rest = _open_bands(members, links, groups)
+    more = written(_links_in_blocks(rest, texts), "links")
     groups = linked_components(links.unionByName(more), "a", "b")
 
     classes = copies.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
