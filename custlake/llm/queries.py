@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlake.llm import contamination, language, line_duplicates, near_duplicates, packing
+from custlake.llm import (
+    archives,
+    contamination,
+    language,
+    line_duplicates,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_passages,
+    sharding,
+    vector_search,
+)
 from custlake.sources.tables import read_table
 
 
@@ -33,3 +44,28 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of near equal bytes, and the place in it, of every document."""
+    return sharding.shard_places(read_table(spark, base_dir, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return repeated_passages.without_repeated_passages(read_table(spark, base_dir, "documents"), digest=True)
+
+
+def archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records of the archives that the pages were written to."""
+    return archives.archived_pages(read_table(spark, base_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings with the largest product with every fiftieth one."""
+    return vector_search.nearest_embeddings(read_table(spark, base_dir, "embeddings"))

@@ -26,7 +26,7 @@ TOP = 5
 
 @dataclass
 class Node:
-    """A ball around a centre that covers its vectors; children cover half the radius."""
+    """A ball around a centre that covers its vectors, and the smaller balls in it."""
 
     centre: np.ndarray
     radius: float
@@ -35,25 +35,23 @@ class Node:
 
 
 def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None) -> Node:
-    """Index vectors (one per row). Children's centres lie more than their radius apart."""
+    """Index vectors (one per row). The centres of children lie more than half the node's radius apart."""
     members = np.arange(len(vectors)) if members is None else members
     centre = vectors[members[0]]
     far = np.sqrt(((vectors[members] - centre) ** 2).sum(axis=1))
     node = Node(centre, float(far.max()), members)
     if len(members) <= LEAF_VECTORS or node.radius == 0:
         return node
-    left, balls = members, []
-    while len(left):
-        near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
-        balls.append(left[near])
-        left = left[~near]
-        if len(balls) > 2 * len(members) // LEAF_VECTORS:
-            # The vectors are too spread for balls of this size: keep the rest in one.
-            if len(left):
-                balls.append(left)
-            break
-    if len(balls) > 1:
-        node.children = [cover_tree(vectors, ball) for ball in balls]
+    left, centres = members, []
+    while len(left) and len(centres) < max(2, 2 * len(members) // LEAF_VECTORS):
+        centres.append(left[0])
+        left = left[((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) > (node.radius / 2) ** 2]
+    # Spread vectors would need a ball each: then the nearest of the centres takes those left over.
+    points = vectors[centres]
+    nearest = (-2 * vectors[members] @ points.T + (points**2).sum(axis=1)).argmin(axis=1)
+    balls = [members[nearest == i] for i in range(len(centres))]
+    if len(centres) > 1:
+        node.children = [cover_tree(vectors, ball) for ball in balls if len(ball)]
     return node
 
 
@@ -136,7 +134,7 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = TOP) -> DataFr
             "size",
             F.lit(asks).alias("asks"),
             F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).cast("long").alias(other),
+            F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")).alias(other),
         )
 
     dealt = side(known.filter("_asks"), True).unionByName(side(known, False))
