@@ -6,9 +6,9 @@ holds that segment, at almost the same place. Every line is therefore indexed
 by its three segments, and looked up by the few substrings of its own that
 can be a segment of a line of its length or up to two characters less.
 
-Segments meet as hashes in one join. A 64-bit parity of the characters, of
-which an edit changes two bits at most, drops most chance meetings inside
-that join, and the remaining pairs are confirmed on their texts by an edit
+Segments meet as hashes in one join. A 64-bit parity of the pairs of adjacent
+characters, of which an edit changes four bits at most, drops most chance
+meetings inside that join, and the remaining pairs are confirmed on their texts by an edit
 distance whose band of diagonals is held in the bits of one byte.
 """
 
@@ -67,7 +67,10 @@ def segment_rows(lines: list[str], keys: np.ndarray) -> Iterator[tuple[bool, np.
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     starts = np.cumsum(lengths) - lengths
     codes = mixed((codes + np.uint64(1)) * _BASE)
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (codes >> np.uint64(58)), starts).view(np.int64)
+    couples = mixed(codes * _INVERSE + np.append(codes[1:], np.uint64(0))) >> np.uint64(58)
+    bits = np.uint64(1) << couples
+    bits[starts + lengths - 1] = 0
+    parity = np.bitwise_xor.reduceat(bits, starts).view(np.int64)
     powers = np.full(len(codes) + 1, _BASE)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
@@ -185,7 +188,7 @@ def near_lines(texts: DataFrame) -> DataFrame:
         lookups.alias("x").join(index.alias("y"), "segment")
         .filter(
             (F.col("x.line") != F.col("y.line"))
-            & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * MAX_EDITS)
+            & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 4 * MAX_EDITS)
         )
         .select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b"))
         .distinct()
