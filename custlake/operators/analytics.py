@@ -103,12 +103,13 @@ def approx_distinct_keys(feed: DataFrame, relative_sd: float = 0.005) -> DataFra
     )
 
 
-def _misra_gries(capacity: int):
+def _misra_gries(capacity: int, k: int):
     """Per-partition Misra-Gries summary over Arrow batches of keys.
 
     Exact counts of each batch are merged into at most ``capacity`` counters;
     when more survive, the (capacity+1)-th largest count is subtracted from
     all. Every key's count is underestimated by at most rows/(capacity+1).
+    The ``k`` largest stay even where nothing is left of their counts.
     """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +118,9 @@ def _misra_gries(capacity: int):
             counts = batch["cod_cliente"].dropna().astype("int64").value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                largest = summary.nlargest(capacity + 1)
+                left = summary[summary > largest.iloc[-1]]
+                summary = (left if len(left) >= k else largest.iloc[:k]) - largest.iloc[-1]
         yield pd.DataFrame(
             {"cod_cliente": summary.index.astype("int32"), "est": summary.values.astype("int64")}
         )
@@ -135,7 +137,7 @@ def approx_top_updated(feed: DataFrame, k: int = 5, capacity: int = 2000) -> Dat
     rows/(capacity+1) below the exact counts.
     """
     keys = feed.select(to_int32("cod_cliente").alias("cod_cliente")).filter(F.col("cod_cliente").isNotNull())
-    summaries = keys.mapInPandas(_misra_gries(capacity), "cod_cliente int, est long")
+    summaries = keys.mapInPandas(_misra_gries(capacity, k), "cod_cliente int, est long")
     merged = summaries.groupBy("cod_cliente").agg(F.sum("est").alias("est"))
     order = [F.desc("est"), F.desc("cod_cliente")]
     top = merged.orderBy(*order).limit(k)

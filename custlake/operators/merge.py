@@ -5,7 +5,7 @@ a hash bucket of the key. An upsert reads only the buckets its updates touch
 (partition pruning), keeps the winning row per key among old and new rows,
 stages the result under the shared directory (cutting lineage, since a table
 cannot be overwritten while it is being read) and then replaces exactly those
-bucket partitions. Cost follows the size of the touched buckets, not of the
+bucket partitions, each written by one task. Cost follows the size of the touched buckets, not of the
 whole table, and rerunning the same upsert changes nothing.
 """
 
@@ -50,10 +50,12 @@ def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: li
     state = lake.read(table)
     columns = [c for c in state.columns if c != BUCKET_COLUMN]
     incoming = updates.select(*columns).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
-    incoming = latest_per_key(incoming, key, order)
+    updates_dir = fresh_dir(spark, f"{table}-updates")
+    latest_per_key(incoming, key, order).write.parquet(updates_dir)
+    incoming = spark.read.parquet(updates_dir)
     touched = incoming.select(BUCKET_COLUMN).distinct()
     current = state.join(touched, BUCKET_COLUMN, "left_semi")
     merged = latest_per_key(current.unionByName(incoming), key, order)
     staging = fresh_dir(spark, f"{table}-staging")
     merged.write.parquet(staging)
-    lake.replace_partitions(table, spark.read.parquet(staging))
+    lake.replace_partitions(table, spark.read.parquet(staging).repartition(BUCKET_COLUMN))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,20 +166,25 @@ HISTORY_ATTRIBUTES = [
 def feed_history(bronze: DataFrame) -> DataFrame:
     """Type-2 history per customer from typed landed records.
 
-    Records with a key and a valid update date are ordered by that date,
-    then landing order; a record opens a version when any attribute differs
-    from the previous record's (NULL equal to NULL). A version is valid from
-    its update date until the next version's. Copies of a record (same file
-    and line) never open a version and share every order key, so they are
-    collapsed first, map-side, before the range partitioning.
+    A record counts from its update date, or from the day it landed where
+    that date does not parse. The last record of a customer and day, by
+    landing order, is the one in force; it opens a version when any attribute
+    differs from the previous day's (NULL equal to NULL). A version is valid
+    from its day until the next version's, so none starts and ends on one day.
     """
-    dated = bronze.filter(F.col("cod_cliente").isNotNull() & F.col("dt_atualizacao").isNotNull()).dropDuplicates(
-        ["source_file", "line_no"]
+    landing = ["landed_at", "source_file", "line_no"]
+    of_day = Window.partitionBy("cod_cliente", "dt_atualizacao").orderBy(*[F.desc_nulls_last(c) for c in landing])
+    dated = (
+        bronze.filter(F.col("cod_cliente").isNotNull())
+        .withColumn("dt_atualizacao", F.coalesce("dt_atualizacao", F.to_date("landed_at")))
+        .withColumn("_last", F.row_number().over(of_day))
+        .filter(F.col("_last") == 1)
+        .drop("_last")
     )
     keyed = dated.withColumn(
         "attributes", F.struct(*[F.col(c) for c in HISTORY_ATTRIBUTES])
     )
-    order = ["dt_atualizacao", "landed_at", "source_file", "line_no"]
+    order = ["dt_atualizacao", *landing]
     linked = with_neighbours(keyed, "cod_cliente", order, ["attributes", "line_no"], following=False)
     opens = linked.filter(
         F.col("prev_line_no").isNull() | ~F.col("prev_attributes").eqNullSafe(F.col("attributes"))

@@ -206,7 +206,15 @@ def load_pending_files(
     attempt.write.parquet(staging)
     this_run = spark.read.parquet(staging)
     lake.append(log_table, this_run)
-    committed = lake.read(bronze_table).filter(F.col(PARTITION_COLUMN) == day).select("source_file").distinct()
+    # A stopped run left its rows in the partition of its own day.
+    stopped = lake.read(log_table).filter(F.col("status") == "running").select("source_file", "anomesdia").distinct()
+    committed = (
+        lake.read(bronze_table)
+        .select("source_file", F.col(PARTITION_COLUMN).alias("anomesdia"))
+        .join(stopped, ["source_file", "anomesdia"], "left_semi")
+        .select("source_file")
+        .distinct()
+    )
     to_load = this_run.join(committed, "source_file", "left_anti").select("source_file")
     lake.append(bronze_table, bronze_rows(feed.join(to_load, "source_file", "left_semi"), processing_date))
     done = this_run.select(
@@ -220,12 +228,12 @@ def resume_pending_files(spark: SparkSession, base_dir: str, lake: Lake | None =
     """Restart the Bronze load for files without a successful load; return their rows."""
     lake = lake or Lake(spark)
     create_bronze(lake)
-    lake.create("load_log", LOG_SCHEMA, ["run_id"])
-    lake.append("load_log", read_load_log(spark, base_dir))
+    if not lake.exists("load_log"):
+        lake.create("load_log", LOG_SCHEMA, ["run_id"])
+        lake.append("load_log", read_load_log(spark, base_dir))
     run_id = load_pending_files(lake, read_feed(spark, base_dir))
     loaded = lake.read("load_log").filter(F.col("run_id") == run_id).select("source_file")
-    bronze = _partition(lake.read("bronze"), partition_value(RUN_DATE))
-    return bronze.join(loaded, "source_file", "left_semi").select("source_file", *LAKE_COLUMNS)
+    return lake.read("bronze").join(loaded, "source_file", "left_semi").select("source_file", *LAKE_COLUMNS)
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -240,16 +248,19 @@ def quarantine_split(
 ) -> None:
     """Send failing records with their reasons to quarantine, valid ones to Silver."""
     flagged = quality_flags(feed, as_of)
-    failing = flagged.filter(~F.col("valid")).select(
+    checked_dir = fresh_dir(lake.spark, "checked-records")
+    flagged.select(*feed.columns, "valid", failed_checks(flagged).alias("reasons")).write.parquet(checked_dir)
+    checked = lake.spark.read.parquet(checked_dir)
+    failing = checked.filter(~F.col("valid")).select(
         *TYPED_SCHEMA.fieldNames(),
         "source_file",
         "line_no",
         "landed_at",
-        failed_checks(flagged).alias("reasons"),
+        "reasons",
         F.lit(partition_value(as_of)).alias(PARTITION_COLUMN),
     )
     lake.append(quarantine_table, failing)
-    valid = flagged.filter(F.col("valid")).select(*feed.columns)
+    valid = checked.filter(F.col("valid")).select(*feed.columns)
     lake.append(silver_table, silver_rows(bronze_rows(valid, as_of)))
 
 

@@ -398,37 +398,31 @@ FROM r GROUP BY reason
 """
 
 
+# A phone that is complete but for its separators: area code, then nine digits,
+# with the country code only after a plus sign.
+REPAIRABLE_PHONE = r"^(?:\+55[ .-]*)?\(?([0-9]{2})\)?[ .-]*([0-9]{5})[ .-]*([0-9]{4})$"
+
+
 def phone_repair_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failing phones that become good once separators are removed.
+    """Failing phones that only need other separators.
 
-    For every record whose trimmed phone fails the shape check, the ASCII
-    digits are kept; a leading country code 55 is dropped from 13 digits.
-    When exactly 11 digits remain (area code and number) the record is
-    listed with the phone rewritten as (NN)NNNNN-NNNN, so an upstream fix can
-    be proposed. Rows are never changed in the lake by this query.
+    Lists every record whose trimmed phone fails the shape check but holds an
+    area code and a nine-digit number and nothing else (+55 may lead), with
+    the phone rewritten as (NN)NNNNN-NNNN, so that an upstream fix can be
+    proposed. Rows are never changed in the lake by this query.
     """
-    feed = read_feed(spark, base_dir)
     phone = strip_ws(F.col("telefone_cliente"))
-    digits = F.regexp_replace(phone, "[^0-9]", "")
-    national = F.when((F.length(digits) == 13) & digits.startswith("55"), F.substring(digits, 3, 11)).otherwise(digits)
-    n = F.col("_national")
-    repaired = F.concat(
-        F.lit("("), F.substring(n, 1, 2), F.lit(")"), F.substring(n, 3, 5), F.lit("-"), F.substring(n, 8, 4)
-    )
-    failing = feed.select(*LINE, phone.alias("phone"), national.alias("_national")).filter(
-        (F.col("phone") != "") & ~F.col("phone").rlike(PHONE_PATTERN) & (F.length("_national") == 11)
+    area, first, last = (F.regexp_extract("phone", REPAIRABLE_PHONE, i) for i in (1, 2, 3))
+    repaired = F.concat(F.lit("("), area, F.lit(")"), first, F.lit("-"), last)
+    failing = read_feed(spark, base_dir).select(*LINE, phone.alias("phone")).filter(
+        F.col("phone").rlike(REPAIRABLE_PHONE) & ~F.col("phone").rlike(PHONE_PATTERN)
     )
     return failing.select(*LINE, "phone", repaired.alias("repaired_phone"))
 
 
 PHONE_REPAIR_CANDIDATES_SQL = f"""
-SELECT source_file, line_no, phone,
-       '(' || substr(n, 1, 2) || ')' || substr(n, 3, 5) || '-' || substr(n, 8, 4) AS repaired_phone
-FROM (
-  SELECT source_file, line_no, phone,
-         CASE WHEN length(d) = 13 AND starts_with(d, '55') THEN substr(d, 3, 11) ELSE d END AS n
-  FROM (SELECT source_file, line_no, {sql_text.stripped('telefone_cliente')} AS phone,
-               regexp_replace({sql_text.stripped('telefone_cliente')}, '[^0-9]', '', 'g') AS d FROM customer_feed)
-)
-WHERE phone <> '' AND NOT regexp_full_match(phone, '\\([0-9]{{2}}\\)[0-9]{{5}}-[0-9]{{4}}') AND length(n) = 11
+SELECT source_file, line_no, phone, regexp_replace(phone, '{REPAIRABLE_PHONE}', '(\\1)\\2-\\3') AS repaired_phone
+FROM (SELECT source_file, line_no, {sql_text.stripped('telefone_cliente')} AS phone FROM customer_feed)
+WHERE regexp_matches(phone, '{REPAIRABLE_PHONE}')
+  AND NOT regexp_full_match(phone, '\\([0-9]{{2}}\\)[0-9]{{5}}-[0-9]{{4}}')
 """

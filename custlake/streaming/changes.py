@@ -1,10 +1,9 @@
 """Streaming jobs over captured change events.
 
-Events arrive as Parquet files in capture order. Redelivered copies share
-``change_id`` and every other column, including ``captured_at``, so they are
-dropped by a de-duplication whose state is bounded by a watermark on capture
-time; sinks stay idempotent besides, so a replayed micro-batch never doubles
-an event. Late commits are never dropped: no watermark is set on commit time.
+Events arrive as Parquet files, in any order. Redelivered copies share their
+``change_id``, and every sink recognises the events that it already holds by
+it, so neither a copy nor a replayed micro-batch doubles an event. There is no
+watermark: an event counts however late it is captured.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from custlake.functions.customer import PARTITION_COLUMN
 from custlake.functions.parse import yyyymmdd
 from custlake.operators.changelog import IMAGE_FIELDS
 from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
-from custlake.sources.catalog import Lake
+from custlake.sources.catalog import Lake, fresh_dir
 from custlake.streaming.feed import touched_partitions
 
 IMAGE_SCHEMA = T.StructType(
@@ -58,9 +57,9 @@ STATE_SCHEMA = T.StructType(
         T.StructField("is_deleted", T.BooleanType()),
     ]
 )
-# How long after an event's capture a redelivered copy is still recognised in
-# streaming state; copies beyond it are still removed by the idempotent sinks.
-REDELIVERY_WINDOW = "1 hour"
+DAILY_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("day", T.DateType()), T.StructField("op", T.StringType()), T.StructField("events", T.LongType())]
+)
 
 
 def read_events(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,16 +69,6 @@ def read_events(spark: SparkSession, landing_dir: str, files_per_batch: int | No
     return reader.parquet(landing_dir)
 
 
-def without_redeliveries(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies with state bounded by a capture-time watermark."""
-    timed = events.withColumn("_capture_time", F.col("captured_at").cast("timestamp"))
-    return (
-        timed.withWatermark("_capture_time", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .drop("_capture_time")
-    )
-
-
 def flatten(events: DataFrame) -> DataFrame:
     """Event header, the after image's fields and the commit-day partition."""
     return events.select(
@@ -93,29 +82,34 @@ def flatten(events: DataFrame) -> DataFrame:
     )
 
 
-def _run(frame: DataFrame, write, checkpoint: str, mode: str = "append") -> StreamingQuery:
+def _run(frame: DataFrame, write, checkpoint: str) -> StreamingQuery:
     return (
-        frame.writeStream.outputMode(mode)
-        .foreachBatch(write)
+        frame.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def append_changes(lake: Lake, table: str, batch: DataFrame) -> list[str]:
+    """Append the events that ``table`` lacks; return the commit days of the batch."""
+    batch = batch.dropDuplicates(["change_id"]).persist()
+    days = touched_partitions(batch)
+    present = lake.read(table).filter(F.col(PARTITION_COLUMN).isin(days)).select(PARTITION_COLUMN, "change_id")
+    lake.append(table, batch.join(present, [PARTITION_COLUMN, "change_id"], "left_anti"))
+    batch.unpersist()
+    return days
+
+
 def start_bronze_changes(
     spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, table: str = "bronze_changes",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct event once to the Bronze change table (partition: commit day)."""
-    events = flatten(without_redeliveries(read_events(spark, landing_dir, files_per_batch)))
+    events = flatten(read_events(spark, landing_dir, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["change_id"]).persist()
-        days = touched_partitions(batch)
-        present = lake.read(table).filter(F.col(PARTITION_COLUMN).isin(days)).select(PARTITION_COLUMN, "change_id")
-        lake.append(table, batch.join(present, [PARTITION_COLUMN, "change_id"], "left_anti"))
-        batch.unpersist()
+        append_changes(lake, table, batch)
 
     return _run(events, write, checkpoint)
 
@@ -127,7 +121,7 @@ def create_state_table(lake: Lake, table: str = "customer_current", buckets: int
 
 def start_current_state(
     spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, table: str = "customer_current",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep a current customer table: upsert by greatest change_id, deletes as tombstones.
 
@@ -135,7 +129,7 @@ def start_current_state(
     event arriving later can never resurrect the customer; readers filter
     tombstones out. Each micro-batch rewrites only the key buckets it touches.
     """
-    events = without_redeliveries(read_events(spark, landing_dir, files_per_batch))
+    events = read_events(spark, landing_dir, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -157,18 +151,28 @@ def current_state(lake: Lake, table: str = "customer_current") -> DataFrame:
 
 def start_daily_counts(
     spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, table: str = "changes_daily",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None, events_table: str = "daily_changes",
 ) -> StreamingQuery:
     """Distinct events per commit day and operation, updated as late events arrive.
 
-    Day windows keep their state in the checkpoint (there is no watermark on
-    commit time, so a late event still updates its day); the small complete
-    result replaces the output table every micro-batch.
+    Events are kept in ``events_table``, partitioned by commit day. Every
+    micro-batch recounts the days it touches from there, so an event counts
+    once, whenever and however often it is delivered.
     """
-    events = without_redeliveries(read_events(spark, landing_dir, files_per_batch))
-    counts = events.groupBy(F.to_date("commit_ts").alias("day"), "op").agg(F.count(F.lit(1)).alias("events"))
+    lake.create(events_table, BRONZE_EVENT_SCHEMA, [PARTITION_COLUMN])
+    lake.create(table, DAILY_COUNTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lake.overwrite(table, batch)
+        days = append_changes(lake, events_table, batch)
+        recounted = (
+            lake.read(events_table)
+            .filter(F.col(PARTITION_COLUMN).isin(days))
+            .groupBy(F.to_date("commit_ts").alias("day"), "op")
+            .agg(F.count(F.lit(1)).alias("events"))
+        )
+        others = lake.read(table).filter(~yyyymmdd("day").isin(days))
+        staging = fresh_dir(lake.spark, f"{table}-staging")
+        recounted.unionByName(others).write.parquet(staging)
+        lake.overwrite(table, lake.spark.read.parquet(staging))
 
-    return _run(counts, write, checkpoint, mode="complete")
+    return _run(flatten(read_events(spark, landing_dir, files_per_batch)), write, checkpoint)

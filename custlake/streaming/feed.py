@@ -5,9 +5,10 @@ columns and lineage (``source_file``, ``line_no``, ``landed_at``). The file
 source tracks which files a query has processed in its checkpoint, so a
 restart resumes after the last committed micro-batch.
 
-Sinks are exactly-once per file: a micro-batch that is replayed after a
-failure first drops files whose rows are already in the table, so a file's
-rows are written once however often its batch runs.
+Sinks are exactly-once per landing file: each row keeps the path of the file
+it came in, and a micro-batch that is replayed after a failure first drops
+files whose rows are already in the table. A landed CSV file delivered in
+several parts is loaded whole, whichever batches its parts come in.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from custlake.functions.customer import FEED_COLUMNS, PARTITION_COLUMN
 from custlake.functions.parse import yyyymmdd
 from custlake.operators.cleanse import rename_phone, to_typed, uppercase_name
 from custlake.operators.quality import quality_flags
+from custlake.plans.etl import BRONZE_SCHEMA
 from custlake.sources.catalog import Lake
 
 FEED_SCHEMA = T.StructType(
@@ -33,12 +35,17 @@ FEED_SCHEMA = T.StructType(
 )
 
 
+BRONZE_STREAM_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields[:-1] + [T.StructField("landing_path", T.StringType()), BRONZE_SCHEMA.fields[-1]]
+)
+
+
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of landed records under the fixed feed schema, oldest files first."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).select("*", F.col("_metadata.file_path").alias("landing_path"))
 
 
 def bronze_stream_rows(records: DataFrame) -> DataFrame:
@@ -68,10 +75,10 @@ def append_new_files(lake: Lake, table: str, batch: DataFrame) -> None:
     present = (
         lake.read(table)
         .filter(F.col(PARTITION_COLUMN).isin(days))
-        .select(PARTITION_COLUMN, "source_file")
+        .select(PARTITION_COLUMN, "landing_path")
         .distinct()
     )
-    lake.append(table, batch.join(present, [PARTITION_COLUMN, "source_file"], "left_anti"))
+    lake.append(table, batch.join(present, [PARTITION_COLUMN, "landing_path"], "left_anti"))
     batch.unpersist()
 
 
@@ -81,7 +88,7 @@ def start_feed_ingest(
     lake: Lake,
     checkpoint: str,
     table: str = "bronze",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Ingest every landed file not yet processed into the Bronze table, then stop."""
     rows = bronze_stream_rows(read_landing(spark, landing_dir, files_per_batch))
@@ -113,7 +120,7 @@ def start_quality_daily(
     checkpoint: str,
     as_of,
     table: str = "quality_daily",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Running record and valid-record counts per landing day.
 

@@ -124,7 +124,7 @@ def test_feed_history_versions_are_contiguous(spark, small_dir):
         assert (g["is_current"] == g["valid_to"].isna()).all()
         starts = set(g["valid_from"])
         assert all(v in starts for v in g["valid_to"].dropna())
-        assert (g["valid_to"].dropna().values >= g.loc[g["valid_to"].notna(), "valid_from"].values).all()
+        assert (g["valid_to"].dropna().values > g.loc[g["valid_to"].notna(), "valid_from"].values).all()
 
 
 def test_components_follow_long_chains(spark):
@@ -135,3 +135,21 @@ def test_components_follow_long_chains(spark):
     df = spark.createDataFrame(edges, "k long, v string")
     got = {r.k: r.component for r in connected_components(df, "k", "v").collect()}
     assert got == {**{i: 0 for i in range(120)}, 1000: 1000, 1001: 1000}
+
+
+def test_components_of_a_chain_whose_smallest_key_is_far(spark):
+    from custlake.operators.graph import connected_components
+
+    order = [*range(1, 301), 0]
+    edges = [(k, f"v{i}") for i in range(300) for k in order[i : i + 2]]
+    got = connected_components(spark.createDataFrame(edges, "k long, v string"), "k", "v").collect()
+    assert len(got) == 301 and {r.component for r in got} == {0}
+
+
+def test_top_updated_returns_five_rows_for_evenly_spread_keys(spark):
+    from custlake.operators.analytics import approx_top_updated
+
+    feed = spark.range(40_000).selectExpr("CAST(id % 10000 AS STRING) AS cod_cliente")
+    top = approx_top_updated(feed, 5).collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5] and len({r.cod_cliente for r in top}) == 5
+    assert all(0 <= r.est_count <= 4 for r in top)
