@@ -13,8 +13,8 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 
 _FACTORS = np.random.Generator(np.random.PCG64(77)).integers(1, 2**63, 6, np.uint64) * 2 + 1
+_PLACE = np.uint64(0xFFFFF)
 
 
 def _runs(values: np.ndarray, parts: tuple[int, ...], factors: np.ndarray) -> np.ndarray:
@@ -37,15 +38,20 @@ def _runs(values: np.ndarray, parts: tuple[int, ...], factors: np.ndarray) -> np
 
 
 def windows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of hashed words: its hash, its anchor's hash and the anchor's position."""
+    """For each window of hashed words: its hash, its anchor's hash, and whether the anchor moved since the last one."""
     if len(values) < WINDOW_WORDS:
         empty = np.empty(0, np.uint64)
-        return empty, empty, np.empty(0, np.int64)
+        return empty, empty, np.empty(0, bool)
     short = _runs(values, (1, 2, 4), _FACTORS[:3])
-    spans = sliding_window_view(short, WINDOW_WORDS - ANCHOR_WORDS + 1)
-    at = spans.argmin(axis=1) + np.arange(len(spans))
+    # Low bits hold the position, so that the first of equal runs counts and moves are seen.
+    least = short & ~_PLACE | np.arange(len(short), dtype=np.uint64) & _PLACE
+    width, wanted = 1, WINDOW_WORDS - ANCHOR_WORDS + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
     long = _runs(short, (8, 16, 3), _FACTORS[3:])
-    return long, short[at], at
+    return long, least & ~_PLACE, np.diff(least, prepend=~least[:1]) != 0
 
 
 def _hashed(text: bytes | None, hashes: dict) -> np.ndarray:
@@ -58,8 +64,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.empty(0, np.uint64)]
         for (text,) in rows([batch]):
-            _, anchor, at = windows(_hashed(text, hashes))
-            found.append(anchor[np.flatnonzero(np.diff(at, prepend=-1))])
+            _, anchor, moved = windows(_hashed(text, hashes))
+            found.append(anchor[moved])
         yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
 
@@ -124,7 +130,21 @@ def without_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFram
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
     starts = repeated_windows(texts).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("start").alias("starts"))
     starts = written(starts, "repeated-windows")
-    joined = texts.join(starts, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "starts")
+    ids = starts.select(F.xxhash64("_id").alias("key"))
+    flags = docs.sparkSession.sparkContext.broadcast(key_filter(ids, "key"))  # of a fixed size
+
+    @F.pandas_udf("boolean")
+    def touched(key: pd.Series) -> pd.Series:
+        return pd.Series(flags.value[slots(key.to_numpy().view(np.uint64))])
+
+    # Documents without such windows stay where they are.
+    texts = texts.withColumn("_touched", touched(F.xxhash64("doc_id")))
+    joined = (
+        texts.filter("_touched")
+        .join(starts, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        .select("doc_id", "text", "starts")
+        .unionByName(texts.filter("NOT _touched").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts")))
+    )
     if digest:
         return joined.mapInArrow(_digested, "doc_id long, n_words long, n_removed long, kept_sha256 string")
     return joined.mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept binary")
