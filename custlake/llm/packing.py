@@ -34,16 +34,34 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SIZE_GROUPS = 96
 #: Pieces longer than this share of a sequence are planned in groups.
 LONG_SHARE = 1 / 6
+#: Runs of characters whose tokens a task remembers.
+REMEMBERED_RUNS = 1_500_000
 #: Pieces of one length that one task numbers.
 NUMBERED_TOGETHER = 200_000
 
 
 def _token_bytes(path: str) -> Memo:
-    """Token ids of a run of characters without blanks, as little-endian 32-bit integers."""
+    """Token ids of a run of characters without blanks, as little-endian 32-bit integers.
+
+    The tokenizer ignores case and never joins a letter with the comma or stop
+    after it, so runs that differ in these only are tokenized once.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda run: np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes())
+
+    def encoded(run: str) -> bytes:
+        if len(run) > 1 and run[-1] in ",." and run[-2].isalpha():
+            return memo[run[:-1]] + memo[run[-1]]
+        if run.isascii() and (lower := run.lower()) != run and "<|" not in run:
+            return memo[lower]
+        if run.isascii() and run.isalpha():
+            # Nothing to normalise or to split: the merges alone give the tokens.
+            return np.array([token.id for token in tokenizer.model.tokenize(run)], "<u4").tobytes()
+        return np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+
+    memo = Memo(encoded, REMEMBERED_RUNS)
+    return memo
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
