@@ -5,7 +5,7 @@ then the smaller ones (the "large star, small star" alternation), so that
 long chains shorten by a factor per pass rather than by one hop. A pass is
 partial aggregates and joins over narrow edge rows: no node pairs are
 enumerated, and no link or label reaches the Spark driver. It ends when the
-edges no longer change; every pass is checkpointed to the shared checkpoint
+edges no longer change; every pass is written to the shared checkpoint
 directory, so a lost executor recomputes one pass only.
 """
 
@@ -14,6 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlake.sources.catalog import fresh_dir
+
+
+def _saved(edges: DataFrame) -> DataFrame:
+    """Write the edges of a pass and read them back, in as few splits as their size needs."""
+    path = fresh_dir(edges.sparkSession, "component-edges")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_high", "_low"))).first())
@@ -26,11 +35,10 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     with a null end or of a node with itself are ignored. Returns
     (node, component) for nodes of components of two or more nodes.
     """
-    edges = (
+    edges = _saved(
         links.select(F.greatest(left, right).alias("_high"), F.least(left, right).alias("_low"))
         .filter(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("_high") != F.col("_low")))
         .distinct()
-        .checkpoint()
     )
     before = _fingerprint(edges)
     while before[0]:
@@ -45,13 +53,12 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
             .distinct()
         )
         root = large.groupBy("_high").agg(F.min("_low").alias("_root"))
-        edges = (
+        edges = _saved(
             large.join(root, "_high")
             .filter(F.col("_low") != F.col("_root"))
             .select(F.col("_low").alias("_high"), F.col("_root").alias("_low"))
             .unionByName(root.select("_high", F.col("_root").alias("_low")))
             .distinct()
-            .checkpoint()
         )
         after = _fingerprint(edges)
         if after == before:
