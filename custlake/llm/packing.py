@@ -49,6 +49,7 @@ def _token_bytes(path: str) -> Memo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    merges = tokenizer.model
 
     def encoded(run: str) -> bytes:
         if len(run) > 1 and run[-1] in ",." and run[-2].isalpha():
@@ -57,7 +58,7 @@ def _token_bytes(path: str) -> Memo:
             return memo[lower]
         if run.isascii() and run.isalpha():
             # Nothing to normalise or to split: the merges alone give the tokens.
-            return np.array([token.id for token in tokenizer.model.tokenize(run)], "<u4").tobytes()
+            return np.array([token.id for token in merges.tokenize(run)], "<u4").tobytes()
         return np.array(tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
     memo = Memo(encoded, REMEMBERED_RUNS)
