@@ -105,7 +105,7 @@ def inferred_partition(df: DataFrame):
     from_update = yyyymmdd(iso_date(update.cast("string")))
     if PARTITION_COLUMN in df.columns:
         given = F.col(PARTITION_COLUMN).cast("string")
-        return F.when(is_blank(given), from_update).otherwise(strip_ws(given))
+        return F.when(is_blank(given), from_update).otherwise(given)
     return from_update
 
 

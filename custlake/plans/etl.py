@@ -25,6 +25,7 @@ from custlake.operators.ordering import latest_per_key, whole_row_order
 from custlake.operators.quality import failed_checks, quality_flags
 from custlake.plans import sql_text
 from custlake.sources.catalog import Lake, fresh_dir
+from custlake.sources.csv import read_raw_csv
 from custlake.sources.tables import read_feed, read_load_log, read_silver
 
 # Processing date of the landed snapshot these jobs run against.
@@ -99,25 +100,42 @@ def silver_load(spark: SparkSession, base_dir: str, lake: Lake | None = None) ->
     return _partition(lake.read("silver"), partition_value(RUN_DATE)).select(*LAKE_COLUMNS)
 
 
-def customer_etl_run(spark: SparkSession, base_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Whole run: load Bronze, then Silver from the Bronze partition just written.
+def load_landed(lake: Lake, landed: DataFrame, processing_date: _dt.date | str) -> DataFrame:
+    """Load landed records into Bronze, then Silver from the Bronze partition just written.
 
-    Reading the written Bronze partition back both reuses Bronze (it is
+    Returns the Silver partition of the processing date. Reading the written Bronze partition back both reuses Bronze (it is
     computed once) and cuts lineage, so a lost executor during the Silver
     stage recomputes from Bronze files, not from the landed text. Both writes
-    replace today's partition, so rerunning a run that stopped half-way (or
+    replace the date's partition, so rerunning a run that stopped half-way (or
     finished) leaves the same tables.
     """
-    lake = lake or Lake(spark)
-    day = partition_value(RUN_DATE)
+    day = partition_value(processing_date)
     create_bronze(lake)
     create_silver(lake)
-    lake.replace_partition("bronze", bronze_rows(read_feed(spark, base_dir)), PARTITION_COLUMN, day)
+    lake.replace_partition("bronze", bronze_rows(landed, processing_date), PARTITION_COLUMN, day)
     bronze = _partition(lake.read("bronze"), day)
     lake.replace_partition("silver", silver_rows(bronze), PARTITION_COLUMN, day)
     return _partition(lake.read("silver"), day).select(*LAKE_COLUMNS)
 
 
+def customer_etl_run(
+    spark: SparkSession, base_dir: str, lake: Lake | None = None, processing_date: _dt.date | str = RUN_DATE
+) -> DataFrame:
+    """Whole run over the landed records; returns the Silver partition of the processing date."""
+    return load_landed(lake or Lake(spark), read_feed(spark, base_dir), processing_date)
+
+
+def load_csv_folder(lake: Lake, folder: str, processing_date: _dt.date | str) -> DataFrame:
+    """Load the CSV files under ``folder`` into Bronze and Silver under a processing date.
+
+    Columns are found by each file's header. A customer's records with equal
+    update dates are ordered by file name, which carries the export time, and
+    by their place in the file. A folder that does not exist raises an error.
+    """
+    landed = read_raw_csv(lake.spark, folder).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    return load_landed(lake, landed, processing_date)
+
+
 def load_silver_partition(lake: Lake, feed: DataFrame, processing_date=RUN_DATE) -> None:
     """Load today's Silver rows replacing (not appending to) today's partition."""
     rows = silver_rows(bronze_rows(feed, processing_date))

@@ -13,31 +13,44 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from custlake.functions.customer import FEED_COLUMNS
 from custlake.operators.cleanse import to_typed
 
+#: Fields read from each record; later ones are not looked at.
+MAX_FIELDS = 64
+
 
 def _local_part(path: str) -> str:
     parsed = urlparse(path)
     return (parsed.path if parsed.scheme else path).rstrip("/")
 
 
-def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = True) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, root: str, multi_line: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """Read all CSV files under ``root`` as text, with file lineage.
 
-    Adds ``source_file`` (the file's path relative to ``root``) and
-    ``line_no`` (the record's number within its file, from 1, in file order).
-    A blank cell, quoted or not, reads as NULL.
-    A path that does not exist raises an error. ``multi_line`` keeps quoted
-    line breaks inside a value; it reads each file in one task, so very large
-    single files should be split upstream.
-
-    Record numbers come from the scan position: rows of one file split are
-    read in order, so a split's first position and its row count give every
-    row's number once splits are ordered by their byte offset. Only one small
-    row per split is shuffled to compute those offsets.
+    Every file's own header says where its columns are, so files may order
+    them differently; a column that a file lacks is NULL there, and one that
+    is not asked for is left out. ``columns`` defaults to those of a landed
+    update file. Adds ``source_file`` (the file's path relative to ``root``)
+    and ``line_no`` (the record's number within its file, from 1, in file
+    order). A blank cell, quoted or not, reads as NULL. A path that does not
+    exist raises an error. ``multi_line`` keeps quoted line breaks inside a
+    value; it reads each file in one task, so very large single files should
+    be split upstream.
+
+    Headers and record numbers come from the scan position: rows of one file
+    split are read in order, so a split's first position and its row count
+    give every row's number once splits are ordered by their byte offset. Only
+    one small row per split is shuffled for that.
     """
-    reader = spark.read.options(
-        header=True,
+    columns = columns or FEED_COLUMNS
+    fields = [f"_{i}" for i in range(MAX_FIELDS)]
+    raw = spark.read.csv(
+        root,
+        schema=", ".join(f"`{f}` string" for f in fields),
+        header=False,
         escape='"',
         multiLine=multi_line,
         encoding="UTF-8",
@@ -46,27 +59,39 @@ def read_raw_csv(spark: SparkSession, root: str, multi_line: bool = True) -> Dat
         recursiveFileLookup=True,
         pathGlobFilter="*.csv",
     )
-    raw = reader.csv(root)
-    data_columns = raw.columns
-    root_part = _local_part(root)
     scanned = raw.select(
-        *[F.col(f"`{c}`") for c in data_columns],
+        F.array(*fields).alias("_values"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    splits = scanned.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    # Other rows than headers pass without their values.
+    names = F.when(F.arrays_overlap("_values", F.array(*[F.lit(c) for c in columns])), F.col("_values"))
+    splits = (
+        scanned.select("_path", "_block", "_pos", names.alias("_names"))
+        .groupBy("_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"), F.min_by("_names", "_pos").alias("_names"))
     )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_path").orderBy("_block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+        "_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.first("_names").over(in_file).alias("_header"),
     )
-    relative = F.regexp_replace(F.url_decode("_path"), r"^.*?\Q" + root_part + r"/\E", "")
-    return scanned.join(offsets, ["_path", "_block"]).select(
-        relative.alias("source_file"),
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
-        *[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in data_columns],
+    relative = F.regexp_replace(F.url_decode("_path"), r"^.*?\Q" + _local_part(root) + r"/\E", "")
+
+    def value(name: str):
+        place = F.array_position("_header", name).cast("int") - 1
+        return F.nullif(F.get("_values", place), F.lit("")).alias(name)
+
+    return (
+        scanned.join(offsets, ["_path", "_block"])
+        .withColumn("line_no", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
+        .filter(F.col("line_no") > 0)
+        .select(relative.alias("source_file"), "line_no", *[value(c) for c in columns])
     )
 
 
