@@ -313,15 +313,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         return written(_links(written(alike, "pairs"), texts), "links")
 
+    def merged(groups: DataFrame, more: DataFrame) -> DataFrame:
+        """Components after more links; the known ones count as links to their first document."""
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return linked_components(known.unionByName(more), "a", "b")
+
     links = with_hub(members)
     groups = linked_components(links, "a", "b")
     bands = _open_bands(members, links, groups)
-    links = links.unionByName(with_hub(bands.filter("outside")))
-    groups = linked_components(links, "a", "b")
+    more = with_hub(bands.filter("outside"))
+    links = links.unionByName(more)
+    groups = merged(groups, more)
 
     rest = _open_bands(members, links, groups)
     more = written(_links_in_blocks(rest, texts), "links")
-    groups = linked_components(links.unionByName(more), "a", "b")
+    groups = merged(groups, more)
 
     classes = copies.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
