@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from custlake.plans import analytics, changelog, etl, feed_quality, loads
+from custlake.plans import analytics, changelog, customers, etl, feed_quality, loads
 
 TABLES = ["customer_feed", "customer_changelog", "silver_customer", "load_log"]
 
@@ -72,6 +72,8 @@ CASES = [
     (loads.late_landed_files, loads.LATE_LANDED_FILES_SQL),
     (feed_quality.quarantine_reason_counts, feed_quality.QUARANTINE_REASON_COUNTS_SQL),
     (analytics.silver_run_changes, analytics.SILVER_RUN_CHANGES_SQL),
+    (customers.silver_erase_deleted, customers.SILVER_ERASE_DELETED_SQL),
+    (customers.quarantine_open_customers, customers.QUARANTINE_OPEN_CUSTOMERS_SQL),
     (feed_quality.phone_repair_candidates, feed_quality.PHONE_REPAIR_CANDIDATES_SQL),
 ]
 
@@ -128,3 +130,15 @@ def test_quarantine_matches_reference_sql(spark, any_dir):
     got = etl.quarantine_invalid_records(spark, any_dir)
     want = duck(any_dir).execute(etl.QUARANTINE_INVALID_RECORDS_SQL).fetchall()
     assert _rows([tuple(r) for r in got.collect()]) == _rows(want)
+
+
+def test_customer_profile_matches_reference_sql(spark, any_dir):
+    def by_group(rows):
+        return {(r[0], r[1], r[5]): tuple(math.nan if v is None else v for v in r[2:5]) for r in rows}
+
+    got = by_group(customers.gold_customer_profile(spark, any_dir).collect())
+    want = by_group(duck(any_dir).execute(customers.GOLD_CUSTOMER_PROFILE_SQL).fetchall())
+    assert got.keys() == want.keys()
+    for group, values in want.items():
+        # Means of floating-point values depend on the order of summation.
+        assert got[group] == pytest.approx(values, rel=1e-12, nan_ok=True)

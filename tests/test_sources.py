@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 
 from custlake.functions.customer import FEED_COLUMNS
 from custlake.plans import loads
+from custlake.plans.etl import load_csv_folder
+from custlake.sources.catalog import Lake
 from custlake.sources.csv import read_raw_csv, read_typed_csv
 
 # Made-up records with commas, quotes, inner line breaks and padding.
@@ -19,13 +21,13 @@ RECORDS = [
 ]
 
 
-def _write(root, name, rows):
+def _write(root, name, rows, columns=FEED_COLUMNS):
     path = os.path.join(root, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", newline="", encoding="utf-8") as f:
         w = csv.writer(f, quoting=csv.QUOTE_MINIMAL)
-        w.writerow(FEED_COLUMNS)
-        w.writerows(rows)
+        w.writerow(columns)
+        w.writerows([[row[FEED_COLUMNS.index(c)] for c in columns] for row in rows])
 
 
 def test_raw_scan_keeps_text_and_file_order(spark):
@@ -41,6 +43,29 @@ def test_raw_scan_keeps_text_and_file_order(spark):
         assert [r[c] or "" for c in FEED_COLUMNS] == want
 
 
+def test_columns_are_found_by_header(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "a.csv", RECORDS)
+    _write(root, "b.csv", RECORDS, FEED_COLUMNS[:0:-1])
+    got = read_raw_csv(spark, root).orderBy("source_file", "line_no").collect()
+    assert [r.line_no for r in got] == [1, 2, 3, 4] * 2
+    for a, b in zip(got[:4], got[4:], strict=True):
+        assert b.cod_cliente is None
+        assert a[3:] == b[3:]
+
+
+def test_csv_folders_load_under_their_processing_dates(spark):
+    lake = Lake(spark)
+    for day, records in (("2026-06-01", RECORDS[:2]), ("2026-07-12", RECORDS), ("2026-07-12", RECORDS)):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        _write(root, "one.csv", records)
+        load_csv_folder(lake, root, day)
+    for table in ("bronze", "silver"):
+        assert dict(lake.read(table).groupBy("anomesdia").count().collect()) == {"20260601": 2, "20260712": 4}
+    with pytest.raises(AnalysisException):
+        load_csv_folder(lake, "/tmp/no-such-landing-folder-for-custlake", "2026-07-12")
+
+
 def test_typed_scan_turns_bad_cells_into_null(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(root, "one.csv", RECORDS)
