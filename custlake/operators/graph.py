@@ -4,8 +4,8 @@ Each pass links the larger neighbours of a node to its smallest neighbour,
 then the smaller ones (the "large star, small star" alternation), so that
 long chains shorten by a factor per pass rather than by one hop. A pass is
 partial aggregates and joins over narrow edge rows: no node pairs are
-enumerated, and no link or label reaches the Spark driver. It ends when the
-edges no longer change; every pass is written to the shared checkpoint
+enumerated, and no link or label reaches the Spark driver. It ends when
+only stars are left; every pass is written to the shared checkpoint
 directory, so a lost executor recomputes one pass only.
 """
 
@@ -24,8 +24,13 @@ def _saved(edges: DataFrame) -> DataFrame:
     return edges.sparkSession.read.schema(edges.schema).parquet(path)
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_high", "_low"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre only."""
+    ends = edges.select(F.col("_high").alias("_node"), F.lit(1).alias("_up"), F.lit(0).alias("_down")).unionByName(
+        edges.select(F.col("_low").alias("_node"), F.lit(0).alias("_up"), F.lit(1).alias("_down"))
+    )
+    nodes = ends.groupBy("_node").agg((F.sum("_up") + F.max("_down")).alias("_roles"))
+    return (nodes.agg(F.max("_roles")).first()[0] or 1) == 1
 
 
 def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -40,8 +45,7 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .filter(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("_high") != F.col("_low")))
         .distinct()
     )
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _all_stars(edges):
         ends = edges.select(F.col("_high").alias("_node"), F.col("_low").alias("_other")).unionByName(
             edges.select(F.col("_low").alias("_node"), F.col("_high").alias("_other"))
         )
@@ -60,10 +64,6 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
             .unionByName(root.select("_high", F.col("_root").alias("_low")))
             .distinct()
         )
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("_high").alias("node"), F.col("_low").alias("component")).unionByName(
         edges.select(F.col("_low").alias("node"), F.col("_low").alias("component")).distinct()
     )
