@@ -21,6 +21,7 @@ from custlake.operators import metrics
 from custlake.operators.quality import quality_flags
 from custlake.plans.etl import RUN_DATE
 from custlake.sources.catalog import fresh_dir
+from custlake.sources.csv import read_raw_csv
 from custlake.sources.tables import read_feed, read_silver
 
 REPORT_SCHEMA = T.StructType(
@@ -109,6 +110,25 @@ def quality_report(spark: SparkSession, base_dir: str, path: str | None = None)
     return save_report(feed_report(spark, base_dir), target)
 
 
+def quality_report_csv(
+    spark: SparkSession,
+    folder: str,
+    processing_date: _dt.date | str = RUN_DATE,
+    columns: list[str] | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """The same report over the CSV files under ``folder``, before they are loaded; saved and returned.
+
+    Columns are found by each file's header; one that a file lacks counts as
+    missing in its records. ``columns`` names those to check, by default the
+    ones of a landed update file. Name ``anomesdia`` or ``num_telefone_cliente``
+    too where the files carry them. A folder that does not exist raises an error.
+    """
+    flagged = quality_flags(read_raw_csv(spark, folder, columns=columns), processing_date)
+    target = path or f"{fresh_dir(spark, 'quality-report-csv')}/report"
+    return save_report(quality_report_frame(flagged, ["source_file", "line_no"]), target)
+
+
 def quality_report_silver(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The same report over the typed Silver table, values read as text; saved and returned.
 

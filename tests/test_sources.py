@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from custlake.functions.customer import FEED_COLUMNS
 from custlake.plans import loads
 from custlake.plans.etl import load_csv_folder
+from custlake.plans.report import quality_report_csv
 from custlake.sources.catalog import Lake
 from custlake.sources.csv import read_raw_csv, read_typed_csv
 
@@ -66,6 +67,21 @@ def test_csv_folders_load_under_their_processing_dates(spark):
         load_csv_folder(lake, "/tmp/no-such-landing-folder-for-custlake", "2026-07-12")
 
 
+def test_quality_report_over_csv_folders(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "a.csv", RECORDS)
+    _write(root, "b.csv", RECORDS, FEED_COLUMNS[:0:-1])  # without the customer key
+    rows = quality_report_csv(spark, root, "2026-07-12").collect()
+    got = {(r.section, r.metric): r.value for r in rows}
+    assert got["1_summary", "rows_read"] == 8
+    assert got["1_summary", "valid_rows"] == 2
+    assert got["2_required_fields", "cod_cliente"] == 5
+    assert got["2_required_fields", "nm_cliente"] == 2
+    assert [r.value for r in rows if r.section == "6_failure_samples"] == [2, 3, 5, 6, 7, 8]
+    with pytest.raises(AnalysisException):
+        quality_report_csv(spark, "/tmp/no-such-landing-folder-for-custlake")
+
+
 def test_typed_scan_turns_bad_cells_into_null(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(root, "one.csv", RECORDS)
