@@ -19,16 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.common import in_batches, key_filter, mixed, rows, slots, written
+from custlake.llm.common import in_batches, key_filter, mixed, rows, slots, word_hashes, written
+from custlake.llm.near_duplicates import shingle_set, similar
 
 MAX_EDITS = 2
 #: Shorter lines repeat only when equal: two edits would make them another line.
 MIN_CHARS = 24
-#: Documents repeated for more than this share of their characters stay whole.
-MAX_REPEATED_SHARE = 0.5
+#: Documents repeated for more than this share of their characters may be copies of one other.
+MIN_COPIED_SHARE = 0.5
 #: Line keys that a task remembers so as not to index a line again.
 REMEMBERED_LINES = 1_000_000
 
@@ -216,17 +217,8 @@ def near_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def line_duplicates(docs: DataFrame) -> DataFrame:
-    """Classify every line of ``docs`` (doc_id, text).
-
-    Lines end at line feeds. Returns one row per line: doc_id, line_no (from
-    0), n_chars, first_doc_id and first_line_no (the first place of an equal
-    line, which names its class), n_links (how many different lines are within
-    two edits) and repeated (whether an equal or near line comes earlier, by
-    doc_id and line number). Lines without characters other than blanks are
-    never repeated. Null texts have no lines. Rows that repeat a doc_id count
-    as one document, and a null doc_id comes before all others.
-    """
+def _classified(docs: DataFrame) -> DataFrame:
+    """The rows of ``line_duplicates``, and source: the document where an equal or near line comes first."""
     lines = written(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "_line")).select(
             "doc_id",
@@ -254,31 +246,103 @@ def line_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("first.line_no", "line_no").alias("first_line_no"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce(place > F.least("first", "_near"), F.lit(False)).alias("repeated"),
+        F.least("first", "_near")["doc_id"].alias("source"),
+    )
+
+
+def line_duplicates(docs: DataFrame) -> DataFrame:
+    """Classify every line of ``docs`` (doc_id, text).
+
+    Lines end at line feeds. Returns one row per line: doc_id, line_no (from
+    0), n_chars, first_doc_id and first_line_no (the first place of an equal
+    line, which names its class), n_links (how many different lines are within
+    two edits) and repeated (whether an equal or near line comes earlier, by
+    doc_id and line number). Lines without characters other than blanks are
+    never repeated. Null texts have no lines. Rows that repeat a doc_id count
+    as one document, and a null doc_id comes before all others.
+    """
+    return _classified(docs).drop("source")
+
+
+def _without(numbers: Column) -> Column:
+    """The text without the lines of these numbers."""
+    return F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(numbers, i)), "\n")
+
+
+def _near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = word_hashes()
+    for batch in batches:
+        near = []
+        for left, right in rows([batch.select(["_left", "_right"])]):
+            same = left == right and bool(left.split())
+            near.append(same or similar(shingle_set(left, hashes), shingle_set(right, hashes)))
+        yield batch.select(["doc_id", "origin"]).filter(pa.array(near, pa.bool_()))
+
+
+def _copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents (doc_id) that are near duplicates of one earlier document (origin).
+
+    ``found`` lists the repeated lines of each document. Both sides are
+    compared without the lines that come from elsewhere, which is how they
+    leave ``without_repeated_lines``. An origin is never a copy itself.
+    """
+    mostly = found.filter(F.col("_repeated") > F.col("_all") * MIN_COPIED_SHARE)
+    origins = (
+        mostly.select("doc_id", F.inline("_lines"))
+        .filter(F.col("source") < F.col("doc_id"))
+        .groupBy("doc_id", "source")
+        .agg(F.sum("n_chars").alias("_chars"))
+        .groupBy("doc_id")
+        .agg(F.min_by("source", F.struct(-F.col("_chars"), "source")).alias("origin"))
+    )
+    pairs = written(mostly.join(origins, "doc_id").select("doc_id", "origin", _elsewhere().alias("_removed")), "origins")
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
+    left = texts.join(pairs, "doc_id").select("doc_id", "origin", _without(F.col("_removed")).cast("binary").alias("_left"))
+    stripped = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without(F.col("_lines.line_no")))
+    right = (
+        texts.join(pairs.select(F.col("origin").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .join(found, "doc_id", "left")
+        .select(F.col("doc_id").alias("origin"), stripped.cast("binary").alias("_right"))
+        .dropDuplicates(["origin"])
+    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    near = left.join(right, "origin").select("doc_id", "origin", "_left", "_right")
+    copies = written(near.mapInArrow(_near_copies, f"doc_id {kind}, origin {kind}").distinct(), "copies")
+    return copies.join(copies.select(F.col("doc_id").alias("origin")), "origin", "left_anti")
+
+
+def _elsewhere() -> Column:
+    """Numbers of the repeated lines that do not come from the origin."""
+    return F.transform(
+        F.filter("_lines", lambda line: ~line["source"].eqNullSafe(F.col("origin"))), lambda line: line["line_no"]
     )
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated lines from the texts of ``docs``; all documents and columns stay.
 
-    A document that is repeated for more than half of its characters keeps
-    them all: it is a copy as a whole, or made of common lines, and taking
-    lines out would only leave fragments.
+    Only a document that is a near duplicate of one earlier document keeps the
+    lines it has from there. Without them, its edited lines would be left as
+    fragments; with them, the removal of near duplicates finds and drops it.
     """
-    repeated = F.col("repeated")
-    removed = (
-        line_duplicates(docs)
+    line = F.struct("line_no", "n_chars", "source")
+    found = written(
+        _classified(docs)
         .groupBy("doc_id")
         .agg(
-            F.collect_set(F.when(repeated, F.col("line_no"))).alias("_removed"),
-            F.sum(F.when(repeated, F.col("n_chars")).otherwise(0)).alias("_repeated"),
+            F.collect_list(F.when(F.col("repeated"), line)).alias("_lines"),
+            F.sum(F.when(F.col("repeated"), F.col("n_chars")).otherwise(0)).alias("_repeated"),
             F.sum("n_chars").alias("_all"),
         )
-        .filter((F.size("_removed") > 0) & (F.col("_repeated") <= F.col("_all") * MAX_REPEATED_SHARE))
-        .select(F.col("doc_id").alias("_doc_id"), "_removed")
+        .filter(F.size("_lines") > 0),
+        "repeated-lines",
+    )
+    numbers = F.when(F.col("origin").isNull(), F.col("_lines.line_no")).otherwise(_elsewhere())
+    removed = found.join(_copies(docs, found), "doc_id", "left").select(
+        F.col("doc_id").alias("_doc_id"), numbers.alias("_removed")
     )
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
     return (
         docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-        .withColumn("text", F.when(F.col("_removed").isNotNull(), kept).otherwise(F.col("text")))
+        .withColumn("text", F.when(F.col("_removed").isNotNull(), _without(F.col("_removed"))).otherwise(F.col("text")))
         .select(*docs.columns)
     )

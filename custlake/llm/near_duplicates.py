@@ -136,14 +136,18 @@ def _sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return written(found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
 
 
+def similar(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two shingle sets have the similarity of near duplicates."""
+    both = np.concatenate([left, right])
+    both.sort(kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return common > 0 and 100 * common >= MIN_SIMILARITY_PCT * (len(both) - common)
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def each() -> Iterator[tuple]:
         for a, b, left, right in rows(batches):
-            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * common >= MIN_SIMILARITY_PCT * (len(both) - common):
+            if similar(np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)):
                 yield a, b
 
     return in_batches(each(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))

@@ -133,17 +133,35 @@ def test_near_lines_match_all_pairs(spark):
     assert got == expected and max(expected.values()) > 1
 
 
-def test_repeated_lines_go_but_copies_stay_whole(spark):
+def test_repeated_lines_go(spark):
     line, near = "the quick brown fox jumps over it 17", "the quick brown fox jumps over it 18"
     rows = [(1, f"{line}\nfirst of all texts in this table"), (2, f"{near}\nanother one that is long enough to stay"),
             (3, line), (4, None), (5, ""), (6, "\n\n")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert found(line_duplicates.without_repeated_lines(df)) == sorted(
-        [rows[0], (2, "another one that is long enough to stay"), *rows[2:]]
+        [rows[0], (2, "another one that is long enough to stay"), (3, ""), *rows[3:]]
     )
     assert line_duplicates.line_duplicates(df.limit(0)).count() == 0
 
 
+def test_only_copies_of_one_document_keep_repeated_lines(spark):
+    rng = random.Random(8)
+    common = [prose(rng, 20) for _ in range(6)]
+    own = {i: prose(rng, 30) for i in range(20)}
+    rows = [(i, f"{common[i]}\n{own[i]}") for i in range(6)]
+    rows.append((6, "\n".join([*common, own[6]])))  # made of common lines
+    original = [prose(rng, 20) for _ in range(10)]
+    rows.append((7, "\n".join([*common, *original])))
+    edited = [*original[:9], prose(rng, 3) + original[9]]
+    rows.append((8, "\n".join([*common, *edited])))  # a copy that has common lines too
+    rows.append((9, "\n".join(original[:4])))  # a part, not a copy
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = line_duplicates.without_repeated_lines(df)
+    expected = [*rows[:6], (6, own[6]), (7, "\n".join(original)), (8, "\n".join(edited)), (9, "")]
+    assert found(kept) == expected
+    assert {r.doc_id for r in near_duplicates.without_near_duplicates(kept).collect()} == {*range(8), 9}
+
+
 def test_passages_are_found_word_by_word(spark, docs, texts):
     long = [i for i, t in texts.items() if t and len(t.split()) > 40]
     words = texts[long[3]].split()
