@@ -15,8 +15,9 @@ which lists the pairs of a band:
    for itself, so that a member of a large group meets many others;
 2. where a band still holds several components, the others are compared with
    its best linked document, which in a group of edited copies is the original;
-3. what is then still outside that document's component is compared with all
-   other members of its bands, in blocks that give back nothing but links.
+3. what is then still outside the best linked document's component is compared
+   with all members of its bands, in blocks that give back nothing but links.
+   That document may be another one than in step 2, so it is among them.
 
 A 512-bit sketch of the signature discards most unlike pairs inside the join
 of the first two steps, and every link is confirmed on the full shingle sets.
@@ -240,10 +241,8 @@ def _compared(block: pa.Table) -> pa.Table:
 
 def _links_in_blocks(rest: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare what is outside its hub's component with all that shares a band with the hub."""
-    near = (
-        rest.filter(F.col("doc_id") != F.col("hub"))
-        .groupBy("hub", "doc_id")
-        .agg(F.first("component").alias("component"), F.first("outside").alias("outside"))
+    near = rest.groupBy("hub", "doc_id").agg(
+        F.first("component").alias("component"), F.first("outside").alias("outside")
     )
     near = written(near, "near-hubs")
     sizes = (

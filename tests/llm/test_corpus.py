@@ -91,6 +91,24 @@ def test_near_duplicates_without_ids_or_rows(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_last_linking_step_compares_with_the_hub(spark):
+    # Documents 1 to 3 are linked; of them, only the hub is near enough to document 4.
+    words = prose(random.Random(10), 104).split()
+
+    def edited(*places):
+        return " ".join(f"x{i}" if i in places else w for i, w in enumerate(words))
+
+    texts = {1: edited(), 2: edited(10, 20), 3: edited(12, 22), 4: edited(50, 70)}
+    near = {i: near_duplicates.shingle_set(t.encode(), near_duplicates.word_hashes()) for i, t in texts.items()}
+    assert [near_duplicates.similar(near[i], near[4]) for i in (1, 2, 3)] == [True, False, False]
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in texts.items()], "doc_id long, text binary")
+    rest = spark.createDataFrame(
+        [(7, i, 1, 4 if i == 4 else 1, i == 4) for i in texts],
+        "band long, doc_id long, hub long, component long, outside boolean",
+    )
+    assert found(near_duplicates._links_in_blocks(rest, docs)) == [(4, 1)]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
