@@ -1,14 +1,15 @@
 """WARC archives of web pages, and a reader that salvages damaged ones.
 
-Spark's text writer makes the archives: a record of UTF-8 text followed by
-the two line breaks that end every WARC record. They can lie in any store that
-Spark writes to. The reader checks each record's version line, length, ending
+Every record is a gzip member of its own, so damage to one leaves the others
+readable. Spark's text writer puts the members into files, which can lie in any
+store that Spark writes to. The reader checks each record's version line, length, ending
 and digest. After a failed check it looks for the next compressed member or
 version line, goes on from there, and reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm.common import in_batches
+from custlake.llm.common import in_batches, rows
 from custlake.sources.catalog import fresh_dir
 
 #: Smaller payloads are stored again each time.
@@ -26,6 +27,9 @@ MIN_SHARED_BYTES = 100
 #: Records in one archive file, so that a task can hold it.
 RECORDS_PER_FILE = 4000
 
+#: Bytes that are decompressed at a time.
+STEP = 1 << 13
+
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -40,6 +44,23 @@ _DDL = (
 )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A gzip member for every record, without its last byte, which is always zero.
+
+    That byte is the highest one of the record's length. From 16 MB on it is
+    not zero, and an empty member follows.
+    """
+
+    def each() -> Iterator[tuple]:
+        for (record,) in rows(batches):
+            member = gzip.compress(record + b"\r\n\r\n", 1, mtime=0)
+            if member[-1]:
+                member += gzip.compress(b"", mtime=0)
+            yield (member[:-1],)
+
+    return in_batches(each(), pa.schema([("value", pa.binary())]), 500)
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to gzip files under ``path``.
 
@@ -87,46 +108,54 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(again, "").otherwise(F.col("payload")),
     )
     (
-        joined.select(record.alias("value"))
-        .write.option("lineSep", "\r\n\r\n")
-        .option("compression", "gzip")
-        .option("zlib.compress.level", "BEST_SPEED")
+        joined.select(record.cast("binary").alias("value"))
+        .mapInArrow(_packed, "value binary")
+        .select(F.col("value").cast("string"))  # the writer passes its bytes on as they are
+        .write.option("lineSep", "\0")
+        .option("compression", "none")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .text(path)
     )
 
 
+def _inflated(content: bytes, at: int) -> tuple[int, bytes, bool]:
+    """(end, data, whether whole) of the compressed member at a place, as far as it can be read."""
+    reader, parts = zlib.decompressobj(31), []
+    while not reader.eof and at < len(content):
+        step = content[at : at + STEP]
+        try:
+            parts.append(reader.decompress(step))
+        except zlib.error:
+            break
+        at += len(step) - len(reader.unused_data)
+    return at, b"".join(parts), reader.eof
+
+
 def members(content: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """(start, end, data) of a file's compressed members, or of the plain file; data is None for a gap.
+    """(start, end, data) of a file's compressed members that hold records or nothing, and of what lies between them.
 
-    What a damaged member gave before the damage is data too; the gap runs
-    from there to the next member.
+    In between, data is None: these are plain records, or damage. Compressed
+    data inside a plain record is part of it. What a damaged member gave
+    before the damage is data too.
     """
-    if not content.startswith(_MEMBER) and _MEMBER not in content[:1 << 16]:
-        if content:
-            yield 0, len(content), content
-        return
-    at = 0
-    while at < len(content):
-        reader, parts, bad = zlib.decompressobj(31), [], not content.startswith(_MEMBER, at)
-        end = at
-        while not bad and not reader.eof and end < len(content):
-            step = content[end : end + (1 << 16)]
-            try:
-                parts.append(reader.decompress(step))
-            except zlib.error:
-                bad = True
-                break
-            end += len(step) - len(reader.unused_data)
-        bad = bad or not reader.eof
-        if data := b"".join(parts):
-            yield at, end, data
-        if bad:
-            following = content.find(_MEMBER, max(at + 1, end))
-            following = len(content) if following < 0 else following
-            yield end, following, None
-            end = following
-        at = end
+    at = outside = 0
+    start = content.find(_MEMBER)
+    while start >= 0:
+        if version := _VERSION.search(content, at, start):
+            plain = _record(content, version.start())
+            at = plain[0] if plain else version.end()
+        else:
+            at, data, whole = _inflated(content, start)
+            if _VERSION.search(data) or (whole and not data):
+                if outside < start:
+                    yield outside, start, None
+                yield start, at, data
+                outside = at
+            at = max(at, start + 1)
+        if start < at:
+            start = content.find(_MEMBER, at)
+    if outside < len(content):
+        yield outside, len(content), None
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -134,27 +163,35 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """(start, end, fields, block) of the records of plain WARC data; fields is None for a gap.
+def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
+    """(end, fields, block) of the record at a place, if it is whole.
 
-    A record counts when it has a version line, its full length, the two line
-    breaks after it, and, for a response, a payload of the digest it states.
+    It has a version line, its full length, the two line breaks after it,
+    and, for a response, a payload of the digest it states.
     """
+    version = _VERSION.match(data, at)
+    end = data.find(b"\r\n\r\n", at) if version else -1
+    if end < 0:
+        return None
+    fields = _fields(data[version.end() : end])
+    length = fields.get("content-length", "")
+    stop = end + 4 + int(length) if length.isdecimal() else -1
+    block = data[end + 4 : stop]
+    if stop >= 0 and data.startswith(b"\r\n\r\n", stop) and _digest_holds(fields, block):
+        return stop + 4, fields, block
+    return None
+
+
+def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+    """(start, end, fields, block) of the records of plain WARC data; fields is None for a gap."""
     at = gap = 0
     while at < len(data):
-        good = _VERSION.match(data, at)
-        end = data.find(b"\r\n\r\n", at) if good else -1
-        if end >= 0:
-            fields = _fields(data[good.end() : end])
-            length = fields.get("content-length", "")
-            stop = end + 4 + int(length) if length.isdecimal() else -1
-            block = data[end + 4 : stop]
-            if stop >= 0 and data.startswith(b"\r\n\r\n", stop) and _digest_holds(fields, block):
-                if gap < at:
-                    yield gap, at, None, b""
-                yield at, stop + 4, fields, block
-                at = gap = stop + 4
-                continue
+        if found := _record(data, at):
+            if gap < at:
+                yield gap, at, None, b""
+            yield at, *found
+            at = gap = found[0]
+            continue
         following = _VERSION.search(data, at + 1)
         at = following.start() if following else len(data)
     if gap < at:
@@ -176,7 +213,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """Every record, and every gap, of the WARC files under ``path``.
 
     Returns file, offset and n_bytes (in the decompressed data of its member,
-    or in the file for gaps between members), record_type (``gap`` for
+    or in the file for what is not compressed), record_type (``gap`` for
     quarantined bytes), record_id, target_uri, refers_to, payload_digest,
     payload_bytes (of the full payload, for revisits too) and payload (null
     for revisits and gaps, or without ``payloads``).
@@ -190,19 +227,17 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
         def _file(file: str, content: bytes) -> Iterator[tuple]:
             for start, end, data in members(content):
-                if data is None:
-                    yield (file, start, end - start, "gap", *[None] * 6)
-                    continue
-                for begin, stop, fields, block in records(data):
+                base = start if data is None else 0
+                for begin, stop, fields, block in records(content[start:end] if data is None else data):
                     if fields is None:
-                        yield (file, begin, stop - begin, "gap", *[None] * 6)
+                        yield (file, base + begin, stop - begin, "gap", *[None] * 6)
                         continue
                     kind, payload = fields.get("warc-type"), _payload(block)
                     size = len(payload)
                     if kind == "revisit":
                         size = int(_fields(block).get("content-length", "0"))
                     yield (
-                        file, begin, stop - begin, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
+                        file, base + begin, stop - begin, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
                         fields.get("warc-refers-to"), fields.get("warc-payload-digest"), size,
                         payload if payloads and kind != "revisit" else None,
                     )

@@ -3,6 +3,7 @@
 All texts, addresses and numbers here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import random
 import zlib
@@ -267,8 +268,6 @@ def test_reader_salvages_damaged_archives():
     assert names == ["a", None, "c"]
     gaps = [(a, b) for a, b, f, _ in archives.records(broken) if f is None]
     assert gaps == [(len(parts[0]), len(parts[0]) + len(parts[1]))]
-    import gzip
-
     packed = [gzip.compress(p, mtime=0) for p in parts]
     damaged = packed[0] + packed[1][:20] + b"\xff" * 9 + packed[1][29:] + packed[2]
     data = [(a, b, d) for a, b, d in archives.members(damaged)]
@@ -277,6 +276,31 @@ def test_reader_salvages_damaged_archives():
     assert list(archives.records(b"")) == [] and list(archives.members(b"")) == []
 
 
+def test_reader_tells_compressed_from_plain_archives():
+    # Deliberately corrupted archives, made up for this test.
+    def names(content):
+        parts = [content[a:b] if d is None else d for a, b, d in archives.members(content)]
+        return [f["warc-record-id"] for part in parts for *_, f, _ in archives.records(part) if f]
+
+    noise = random.Random(11).randbytes(100_000)
+    packed = [gzip.compress(record(n, body), mtime=0) for n, body in ((b"a", noise), (b"b", b"y"), (b"c", b"z"))]
+    assert names(b"\0\0\0" + b"".join(packed)[3:]) == ["b", "c"]
+    plain = [record(b"a", b"x"), record(b"b", gzip.compress(record(b"inner", b"y"))), record(b"c", b"z")]
+    assert names(b"".join(plain)) == ["a", "b", "c"]
+    assert names(b"?" + b"".join(plain)[1:]) == ["b", "c"]
+
+
+def test_every_record_is_a_member(spark, tmp_path):
+    rows = [(i, "u", f"page {i}") for i in range(5)] + [(5, "u", "z" * (1 << 24))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    archives.write_archives(pages, str(tmp_path / "a"))
+    content = b"".join(f.read_bytes() for f in (tmp_path / "a").glob("part-*"))
+    assert [len(list(archives.records(d))) for *_, d in archives.members(content) if d] == [1] * 6
+    assert gzip.decompress(content).count(b"WARC/1.1\r\n") == 6
+    read = archives.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted(bytes(r.payload).decode() for r in read) == sorted(html for *_, html in rows)
+
+
 def test_personal_data_by_pattern_and_beside_it(spark):
     # Invented addresses and numbers.
     card = next(f"41111111111111{n:02}" for n in range(100) if personal_data.luhn_holds(f"41111111111111{n:02}"))
