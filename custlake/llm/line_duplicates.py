@@ -6,6 +6,10 @@ holds that segment, at almost the same place. Every line is therefore indexed
 by its three segments, and looked up by the few substrings of its own that
 can be a segment of a line of its length or up to two characters less.
 
+The segments of short lines are too common for that. These lines meet in what
+is left of them instead: the longer line without any two of its characters
+equals the other one without two, one or none.
+
 Segments meet as hashes in one join. A 64-bit parity of the pairs of adjacent
 characters, of which an edit changes four bits at most, drops most chance
 meetings inside that join, and the remaining pairs are confirmed on their texts by an edit
@@ -15,6 +19,7 @@ distance whose band of diagonals is held in the bits of one byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,8 @@ from custlake.llm.common import in_batches, key_filter, mixed, rows, slots, word
 from custlake.llm.near_duplicates import shingle_set, similar
 
 MAX_EDITS = 2
-#: Shorter lines repeat only when equal: two edits would make them another line.
-MIN_CHARS = 24
+#: Shorter lines are looked up by what is left of them after deletions, not by segments.
+MIN_SEGMENTED_CHARS = 24
 #: Documents repeated for more than this share of their characters may be copies of one other.
 MIN_COPIED_SHARE = 0.5
 #: Line keys that a task remembers so as not to index a line again.
@@ -37,12 +42,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
-def _long_lines(batches: Iterator[pa.RecordBatch], block_chars: int = 1 << 19) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Lines that can be near others, some at a time, with the keys that Spark's xxhash64 gives them."""
+def _filled_lines(batches: Iterator[pa.RecordBatch], block_chars: int = 1 << 19) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Lines that are not blank, some at a time, with the keys that Spark's xxhash64 gives them."""
     lines, keys, chars = [], [], 0
     for (text,) in rows(batches):
         for line in text.split("\n"):
-            if len(line) >= MIN_CHARS:
+            if line.strip(" "):
                 lines.append(line)
                 keys.append(xxhash.xxh64_intdigest(line.encode(), 42))
                 chars += len(line)
@@ -88,7 +93,7 @@ def segment_rows(lines: list[str], keys: np.ndarray) -> Iterator[tuple[bool, np.
         first_longer = MAX_EDITS + 1 - longer
         place = segment * part + np.maximum(0, segment - first_longer) + shift
         width = part + (segment >= first_longer)
-        fits = np.flatnonzero((place >= 0) & (place + width <= lengths) & (size >= MIN_CHARS))
+        fits = np.flatnonzero((place >= 0) & (place + width <= lengths) & (size >= MIN_SEGMENTED_CHARS))
         begin = (starts + place)[fits]
         value = (sums[begin + width[fits]] - sums[begin]) * back[begin]
         salt = (size[fits] * (MAX_EDITS + 1) + segment).astype(np.uint64)
@@ -101,12 +106,25 @@ def segment_rows(lines: list[str], keys: np.ndarray) -> Iterator[tuple[bool, np.
     for fewer, segment, shift in _lookups():
         value, at = hashed(segment, fewer, shift)
         yield False, value, signed[at], parity[at]
+    # Lines of up to two characters more can be near a short one.
+    short = np.flatnonzero(lengths < MIN_SEGMENTED_CHARS + MAX_EDITS).tolist()
+    for index in (True, False):
+        left = [(xxhash.xxh64_intdigest(rest.encode()), i) for i in short for rest in remainders(lines[i], index)]
+        if left:
+            at = [i for _, i in left]
+            yield index, np.array([value for value, _ in left], np.uint64).view(np.int64), signed[at], parity[at]
+
+
+def remainders(line: str, index: bool) -> set[str]:
+    """What is left of a line without any two characters; for the index, without one or none too."""
+    most = min(MAX_EDITS, len(line))
+    return {"".join(kept) for n in range(0 if index else most, most + 1) for kept in combinations(line, len(line) - n)}
 
 
 def _segments(index: bool):
     def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for lines, keys in _long_lines(batches):
+        for lines, keys in _filled_lines(batches):
             new = []
             for i, key in enumerate(keys.tolist()):
                 if key not in seen:
@@ -200,7 +218,7 @@ def near_lines(texts: DataFrame) -> DataFrame:
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple]:
-            for lines, keys in _long_lines(batches):
+            for lines, keys in _filled_lines(batches):
                 found: dict[int, str] = {}
                 for i in np.flatnonzero(flags.value[slots(keys)]).tolist():
                     found[int(keys[i : i + 1].view(np.int64)[0])] = lines[i]
@@ -255,10 +273,10 @@ def line_duplicates(docs: DataFrame) -> DataFrame:
 
     Lines end at line feeds. Returns one row per line: doc_id, line_no (from
     0), n_chars, first_doc_id and first_line_no (the first place of an equal
-    line, which names its class), n_links (how many different lines are within
-    two edits) and repeated (whether an equal or near line comes earlier, by
+    line, which names its class), n_links (how many different lines, blank ones
+    left out, are within two edits) and repeated (whether an equal or near line comes earlier, by
     doc_id and line number). Lines without characters other than blanks are
-    never repeated. Null texts have no lines. Rows that repeat a doc_id count
+    never repeated and have no links. Null texts have no lines. Rows that repeat a doc_id count
     as one document, and a null doc_id comes before all others.
     """
     return _classified(docs).drop("source")

@@ -136,8 +136,8 @@ def test_banded_edit_distance():
 def test_near_lines_match_all_pairs(spark):
     rng = random.Random(3)
     lines = []
-    for _ in range(40):
-        line = prose(rng, rng.randint(5, 9))
+    for _ in range(80):
+        line = prose(rng, 9)[: rng.choice([1, 2, 3, 4, 6, 9, 15, 22, 23, 24, 25, 26, 30, 50])]
         lines.append(line)
         for _ in range(3):
             other = list(line)
@@ -145,7 +145,7 @@ def test_near_lines_match_all_pairs(spark):
                 at = rng.randrange(len(other))
                 other[at : at + rng.randint(0, 1)] = rng.choice(["", "é", "z"])
             lines.append("".join(other))
-    lines = sorted({x for x in lines if len(x) >= line_duplicates.MIN_CHARS})
+    lines = sorted({x for x in lines if x.strip(" ")})
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
     expected = {x: sum(0 < edit_distance(x, y) <= 2 for y in lines) for x in lines}
     got = {lines[r.doc_id]: r.n_links for r in line_duplicates.line_duplicates(df).collect()}
