@@ -146,8 +146,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     """Fit a model on the columns text and lang of ``labelled``.
 
     Rows with a null label or without a letter teach nothing; with none left
-    the result is None. At most ``sample_per_language`` texts of a language,
-    chosen by their hash, fit the weights; document frequencies cover all.
+    the result is None. At most ``sample_per_language`` different texts of a
+    language, those of the lowest hashes, fit the weights; document frequencies cover all.
     """
     known = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     totals = dict(
@@ -160,15 +160,18 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     frequency[[b for b in totals if b >= 0]] = [n for b, n in totals.items() if b >= 0]
     idf = np.log((1 + totals[-1]) / (1 + frequency)) + 1
 
-    # A count per label gives the share of texts to draw, so only drawn ones are shuffled.
-    sizes = known.groupBy("lang").count()
-    drawn = (
-        known.withColumn("order", F.xxhash64("text"))
-        .join(F.broadcast(sizes), "lang")
-        .filter(F.pmod("order", F.lit(1 << 20)) * F.col("count") <= 2 * sample_per_language * (1 << 20))
-        .selectExpr("lang", "text", "row_number() OVER (PARTITION BY lang ORDER BY order) AS rank")
+    # Copies of a text are drawn as one, and only drawn texts are shuffled.
+    hashed = known.withColumn("order", F.xxhash64("text"))
+    chosen = (
+        hashed.select("lang", "order")
+        .distinct()
+        .selectExpr("lang", "order", "row_number() OVER (PARTITION BY lang ORDER BY order) AS rank")
         .filter(F.col("rank") <= sample_per_language)
-        .select("lang", "rank", "text")
+    )
+    drawn = (
+        hashed.join(F.broadcast(chosen), ["lang", "order"])  # a bounded sample of each language
+        .groupBy("lang", "rank")
+        .agg(F.min("text").alias("text"))
         .mapInArrow(_counted, "lang string, rank int, buckets binary, counts binary")
         .collect()
     )

@@ -332,6 +332,13 @@ def test_languages_on_held_out_texts(spark):
     assert language.in_known_languages(df.limit(0)).count() == 0
 
 
+def test_languages_of_few_texts_are_learnt(spark):
+    rows = [(f"abcab bca {i % 3}", "aa") for i in range(300)] + [(f"xyzzy yxz {i % 3}", "bb") for i in range(300)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=2)
+    assert model.languages == ["aa", "bb"]
+    assert [model.score(text)[0] for text in ("bcab abc", "zyx xyzzy")] == ["aa", "bb"]
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(700, 8)).round(2)
