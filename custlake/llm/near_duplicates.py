@@ -345,6 +345,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document, the one of the smallest doc_id, of every group of near duplicates."""
+    """Keep one document, the one of the smallest doc_id, of every group of near duplicates.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
     gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    # Only the texts of repeated doc_ids are moved to find equal rows.
+    counts = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = written(counts.filter(F.col("count") > 1).select("doc_id"), "repeated-ids")
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))

@@ -90,6 +90,10 @@ def test_near_duplicates_without_ids_or_rows(spark, docs):
     odd = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     assert sorted(near_duplicates.near_duplicates(odd).collect(), key=str) == [(1, 2, 1, True)] * 2 + [(None, 2, None, True)]
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    kept = near_duplicates.without_near_duplicates(odd.unionByName(odd.selectExpr("doc_id", "'other words' AS text")))
+    assert sorted(map(tuple, kept.collect()), key=str) == [
+        (i, text) for i in (1, None) for text in ("a b c d e f", "other words")
+    ]
 
 
 def test_last_linking_step_compares_with_the_hub(spark):
