@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from custlake.llm import (
     archives,
     contamination,
+    fill_in_middle,
+    importance_sampling,
     language,
     line_duplicates,
     near_duplicates,
     packing,
     personal_data,
+    quality_rules,
     repeated_passages,
     sharding,
     vector_search,
@@ -69,3 +72,20 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five embeddings with the largest product with every fiftieth one."""
     return vector_search.nearest_embeddings(read_table(spark, base_dir, "embeddings"))
+
+
+def fill_in_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training, as digests."""
+    return fill_in_middle.fill_in_middle_digests(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tenth of the documents that looks most like the benchmark's texts, drawn by importance."""
+    return importance_sampling.resampled_documents(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    )
+
+
+def rated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every document passes the quality rules, with what they measure."""
+    return quality_rules.rated_documents(read_table(spark, base_dir, "documents"))
