@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.functions.customer import checked_phone
@@ -62,6 +62,38 @@ def current_customers(events: DataFrame, as_of: _dt.datetime | None = None) -> D
     return last.select("cod_cliente", *[F.col(f"after.{f}").alias(f) for f in IMAGE_FIELDS], "change_id", "commit_ts")
 
 
+def daily_customer_base(events: DataFrame) -> DataFrame:
+    """Customers active at the end of each calendar day, and those added and removed since the day before.
+
+    A customer is active while its event with the greatest change_id, of those
+    committed up to then, is not a delete. Days run from the first commit to the last,
+    those without events included. Each customer's last event of a
+    day is a partial aggregate, so a key holds at most one row per day when
+    its days are put in order, and copies of an event change nothing.
+    """
+    last_of_day = events.groupBy("cod_cliente", F.to_date("commit_ts").alias("day")).agg(
+        F.max(F.struct("change_id", "op")).alias("_last")
+    )
+    by_day = Window.partitionBy("cod_cliente").orderBy("day")
+    alive = last_of_day.select("cod_cliente", "day", (F.max("_last").over(by_day)["op"] != "d").alias("alive"))
+    before = F.coalesce(F.lag("alive").over(by_day), F.lit(False))
+    changes = (
+        alive.withColumn("before", before)
+        .groupBy("day")
+        .agg(
+            F.count_if(F.col("alive") & ~F.col("before")).alias("added"),
+            F.count_if(F.col("before") & ~F.col("alive")).alias("removed"),
+        )
+    )
+    calendar = changes.agg(F.min("day").alias("_from"), F.max("day").alias("_to")).select(
+        F.explode(F.sequence("_from", "_to")).alias("day")
+    )
+    counts = calendar.join(changes, "day", "left").na.fill(0, ["added", "removed"])
+    # One row per calendar day is left to sum up.
+    active = F.sum(F.col("added") - F.col("removed")).over(Window.orderBy("day"))
+    return counts.select("day", active.alias("active"), "added", "removed")
+
+
 def silver_layout(current: DataFrame, partition: str) -> DataFrame:
     """Current customers in the Silver layout (upper-case name, checked phone)."""
     return current.select(

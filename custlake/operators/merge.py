@@ -11,6 +11,8 @@ whole table, and rerunning the same upsert changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +41,14 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: list[Column]) -> None:
-    """Upsert ``updates`` into ``table`` keeping, per key, the first row under ``order``.
+def merge_rows(
+    lake: Lake, table: str, updates: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the rows of the touched key buckets by ``combine(old and new rows)``.
 
     ``table`` is made by :func:`create_bucketed`; ``updates`` carries the
-    table's other columns.
+    table's other columns. All rows of a key reach ``combine`` together with
+    those of other keys, and it must keep some row of every bucket.
     """
     spark = lake.spark
     buckets = int(lake.property(table, BUCKETS_PROPERTY))
@@ -51,11 +56,15 @@ def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: li
     columns = [c for c in state.columns if c != BUCKET_COLUMN]
     incoming = updates.select(*columns).withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
     updates_dir = fresh_dir(spark, f"{table}-updates")
-    latest_per_key(incoming, key, order).write.parquet(updates_dir)
-    incoming = spark.read.parquet(updates_dir)
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    current = state.join(touched, BUCKET_COLUMN, "left_semi")
-    merged = latest_per_key(current.unionByName(incoming), key, order)
+    combine(incoming).write.parquet(updates_dir)
+    incoming = spark.read.schema(incoming.schema).parquet(updates_dir)
+    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]  # one number per bucket
+    current = state.filter(F.col(BUCKET_COLUMN).isin(touched))
     staging = fresh_dir(spark, f"{table}-staging")
-    merged.write.parquet(staging)
-    lake.replace_partitions(table, spark.read.parquet(staging).repartition(BUCKET_COLUMN))
+    combine(current.unionByName(incoming)).select(*state.columns).write.parquet(staging)
+    lake.replace_partitions(table, spark.read.schema(state.schema).parquet(staging).repartition(BUCKET_COLUMN))
+
+
+def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: list[Column]) -> None:
+    """Upsert ``updates`` into ``table`` keeping, per key, the first row under ``order``."""
+    merge_rows(lake, table, updates, key, lambda rows: latest_per_key(rows, key, order))

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custlake.functions.customer import PARTITION_COLUMN, partition_value
 from custlake.operators import changelog as ops
@@ -13,7 +14,7 @@ from custlake.plans import sql_text
 from custlake.plans.etl import RUN_DATE
 from custlake.sources.catalog import Lake
 from custlake.sources.tables import read_changelog, read_silver
-from pyspark.sql import types as T
+from custlake.streaming.changes import BRONZE_EVENT_SCHEMA, append_changes, flatten
 
 # Moment at which ``customer_state_as_of`` reconstructs the customer table.
 STATE_AS_OF = _dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -48,6 +49,38 @@ def changelog_silver_layout(spark: SparkSession, base_dir: str, lake: Lake | Non
     return lake.read("silver_from_log").filter(F.col(PARTITION_COLUMN) == day)
 
 
+CUSTOMER_BASE_SCHEMA = T.StructType(
+    [T.StructField("day", T.DateType())]
+    + [T.StructField(c, T.LongType()) for c in ("active", "added", "removed")]
+)
+
+
+def load_changes(lake: Lake, events: DataFrame, processing_date: _dt.date | str) -> None:
+    """Take captured events through Bronze, Silver and Gold.
+
+    Bronze (``bronze_changes``) gets the events it lacks. From all that it then
+    holds, the current customers become the date's partition of
+    ``silver_from_log``, and the daily size of the customer base replaces
+    ``gold_customer_base``. Loading events again changes no table.
+    """
+    day = partition_value(processing_date)
+    lake.create("bronze_changes", BRONZE_EVENT_SCHEMA, [PARTITION_COLUMN])
+    lake.create("silver_from_log", CHANGELOG_SILVER_SCHEMA, [PARTITION_COLUMN])
+    lake.create("gold_customer_base", CUSTOMER_BASE_SCHEMA)
+    append_changes(lake, "bronze_changes", flatten(events))
+    held = lake.read("bronze_changes").withColumn("after", F.struct(*ops.IMAGE_FIELDS))
+    rows = ops.silver_layout(ops.current_customers(held), day)
+    lake.replace_partition("silver_from_log", rows, PARTITION_COLUMN, day)
+    lake.overwrite("gold_customer_base", ops.daily_customer_base(held).coalesce(1))
+
+
+def changelog_lake_run(spark: SparkSession, base_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Whole change-capture run; returns the daily size of the customer base."""
+    lake = lake or Lake(spark)
+    load_changes(lake, read_changelog(spark, base_dir), RUN_DATE)
+    return lake.read("gold_customer_base")
+
+
 def customer_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every customer's record as it stood at a past moment."""
     return ops.current_customers(read_changelog(spark, base_dir), STATE_AS_OF)
@@ -147,3 +180,21 @@ SELECT coalesce(log.cod_cliente, silver.cod_cliente) AS cod_cliente,
             ELSE 'differs' END AS status
 FROM log FULL OUTER JOIN silver ON log.cod_cliente = silver.cod_cliente
 """
+
+CHANGELOG_LAKE_RUN_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(commit_ts AS DATE)), max(CAST(commit_ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM customer_changelog
+), last_of_day AS (
+  SELECT cod_cliente, CAST(commit_ts AS DATE) AS day, max(change_id) AS change_id FROM customer_changelog GROUP BY 1, 2
+), latest AS (
+  SELECT cod_cliente, day, max(change_id) OVER (PARTITION BY cod_cliente ORDER BY day) AS change_id FROM last_of_day
+), alive AS (
+  SELECT cod_cliente, day, op <> 'd' AS alive, lag(op <> 'd', 1, false) OVER (PARTITION BY cod_cliente ORDER BY day) AS before
+  FROM latest JOIN (SELECT DISTINCT change_id, op FROM customer_changelog) USING (change_id)
+)
+SELECT day, CAST(sum(added - removed) OVER (ORDER BY day) AS BIGINT) AS active, added, removed FROM (
+  SELECT day, count(*) FILTER (alive AND NOT before) AS added, count(*) FILTER (before AND NOT alive) AS removed
+  FROM days LEFT JOIN alive USING (day) GROUP BY day
+)
+"""

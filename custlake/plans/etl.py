@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from custlake.functions.customer import LAKE_COLUMNS, PARTITION_COLUMN, TYPED_SCHEMA, partition_value
 from custlake.operators.cleanse import null_invalid_phone, rename_phone, stamp_partition, to_typed, uppercase_name
+from custlake.operators.current_history import create_history, merge_runs
 from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
 from custlake.operators.ordering import latest_per_key, whole_row_order
 from custlake.operators.quality import failed_checks, quality_flags
@@ -180,6 +181,15 @@ def silver_current_merge(spark: SparkSession, base_dir: str, lake: Lake | None =
     return lake.read("silver_current").select(*LAKE_COLUMNS)
 
 
+def silver_current_history(spark: SparkSession, base_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every row that became a customer's current one as the Silver runs and today's were merged."""
+    lake = lake or Lake(spark)
+    create_history(lake, "silver_current_history", SILVER_SCHEMA)
+    merge_runs(lake, "silver_current_history", read_silver(spark, base_dir))
+    merge_runs(lake, "silver_current_history", silver_rows(bronze_rows(read_feed(spark, base_dir))).select(*LAKE_COLUMNS))
+    return lake.read("silver_current_history").drop(BUCKET_COLUMN)
+
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -358,6 +368,25 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+SILVER_CURRENT_HISTORY_SQL = f"""
+WITH offered AS (
+  SELECT {_LAKE_SELECT} FROM (
+    SELECT {_LAKE_SELECT} FROM silver_customer UNION ALL SELECT {_LAKE_SELECT} FROM ({SILVER_ROWS_SQL})
+  ) WHERE cod_cliente IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY cod_cliente, anomesdia
+    ORDER BY dt_atualizacao DESC NULLS LAST,
+             {", ".join(f"{c} DESC NULLS LAST" for c in LAKE_COLUMNS if c not in ("cod_cliente", "dt_atualizacao", "anomesdia"))}
+  ) = 1
+), became AS (
+  SELECT * FROM (
+    SELECT *, max(dt_atualizacao) OVER (PARTITION BY cod_cliente ORDER BY anomesdia
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held FROM offered
+  ) WHERE held IS NULL OR dt_atualizacao >= held
+)
+SELECT {_LAKE_SELECT}, lead(anomesdia) OVER (PARTITION BY cod_cliente ORDER BY anomesdia) AS replaced_in FROM became
+"""
+
 RESUME_PENDING_FILES_SQL = f"""
 SELECT source_file, {_BRONZE_SELECT} FROM customer_feed
 WHERE source_file NOT IN (SELECT source_file FROM load_log WHERE status = 'ok')

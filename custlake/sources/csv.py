@@ -16,8 +16,32 @@ from pyspark.sql import functions as F
 from custlake.functions.customer import FEED_COLUMNS
 from custlake.operators.cleanse import to_typed
 
-#: Fields read from each record; later ones are not looked at.
-MAX_FIELDS = 64
+
+def _csv_options(multi_line: bool) -> dict:
+    return {
+        "escape": '"',
+        "multiLine": multi_line,
+        "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+
+
+_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+
+
+def widest_header(spark: SparkSession, root: str) -> int:
+    """Number of fields that the widest header under ``root`` can have, from every file's first line.
+
+    Commas inside quoted names count too, so the number can be too large, never too small.
+    """
+    lines = spark.read.text(root, **_FILES).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_place"),
+        F.regexp_count("value", F.lit(",")).alias("_commas"),
+    )
+    first = lines.groupBy("_path").agg(F.min_by("_commas", "_place").alias("_commas"))
+    return (first.agg(F.max("_commas")).first()[0] or 0) + 1
 
 
 def _local_part(path: str) -> str:
@@ -26,7 +50,11 @@ def _local_part(path: str) -> str:
 
 
 def read_raw_csv(
-    spark: SparkSession, root: str, multi_line: bool = True, columns: list[str] | None = None
+    spark: SparkSession,
+    root: str,
+    multi_line: bool = True,
+    columns: list[str] | None = None,
+    max_fields: int | None = None,
 ) -> DataFrame:
     """Read all CSV files under ``root`` as text, with file lineage.
 
@@ -40,24 +68,20 @@ def read_raw_csv(
     value; it reads each file in one task, so very large single files should
     be split upstream.
 
+    Records are read as wide as the widest header, which one light pass over
+    the files finds. ``max_fields`` saves that pass; a wider header than it
+    then raises an error when the rows are read.
+
     Headers and record numbers come from the scan position: rows of one file
     split are read in order, so a split's first position and its row count
     give every row's number once splits are ordered by their byte offset. Only
     one small row per split is shuffled for that.
     """
     columns = columns or FEED_COLUMNS
-    fields = [f"_{i}" for i in range(MAX_FIELDS)]
+    width = max_fields or widest_header(spark, root)
+    fields = [f"_{i}" for i in range(width + 1)]  # the last one shows a header that is wider
     raw = spark.read.csv(
-        root,
-        schema=", ".join(f"`{f}` string" for f in fields),
-        header=False,
-        escape='"',
-        multiLine=multi_line,
-        encoding="UTF-8",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
+        root, schema=", ".join(f"`{f}` string" for f in fields), header=False, **_csv_options(multi_line), **_FILES
     )
     scanned = raw.select(
         F.array(*fields).alias("_values"),
@@ -83,8 +107,11 @@ def read_raw_csv(
     )
     relative = F.regexp_replace(F.url_decode("_path"), r"^.*?\Q" + _local_part(root) + r"/\E", "")
 
+    too_wide = F.raise_error(F.concat(F.lit(f"a header has more than {width} fields: "), "_path"))
+    header = F.when(F.get("_header", F.lit(width)).isNotNull(), too_wide).otherwise(F.col("_header"))
+
     def value(name: str):
-        place = F.array_position("_header", name).cast("int") - 1
+        place = F.array_position(header, name).cast("int") - 1
         return F.nullif(F.get("_values", place), F.lit("")).alias(name)
 
     return (

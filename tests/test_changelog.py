@@ -4,6 +4,7 @@ import pandas as pd
 
 from custlake.operators import changelog as ops
 from custlake.plans import changelog
+from custlake.sources.catalog import Lake
 
 
 def _events(dir_):
@@ -138,3 +139,23 @@ def test_history_check_matches_a_scan_of_each_history(spark, any_dir):
             deleted = deleted or r.op == "d"
     got = {(r.change_id, r.problem) for r in changelog.changelog_history_check(spark, any_dir).collect()}
     assert got == want
+
+
+def test_lake_run_counts_customers_day_by_day_and_can_run_again(spark, any_dir):
+    lake = Lake(spark)
+    got = [tuple(r) for r in changelog.changelog_lake_run(spark, any_dir, lake).orderBy("day").collect()]
+    events = _events(any_dir).sort_values("change_id")
+    days = pd.date_range(events.commit_ts.min().normalize(), events.commit_ts.max().normalize())
+    active, want = set(), []
+    for day in days:
+        latest = events[events.commit_ts < day + pd.Timedelta(days=1)].groupby("cod_cliente").op.last()
+        now = set(latest[latest != "d"].index)
+        want.append((day.date(), len(now), len(now - active), len(active - now)))
+        active = now
+    assert got == want
+    tables = ("bronze_changes", "silver_from_log", "gold_customer_base")
+    before = {t: sorted(map(repr, lake.read(t).collect())) for t in tables}
+    assert len(before["bronze_changes"]) == len(events)
+    assert len(before["silver_from_log"]) == got[-1][1]
+    changelog.changelog_lake_run(spark, any_dir, lake)
+    assert {t: sorted(map(repr, lake.read(t).collect())) for t in tables} == before

@@ -56,6 +56,8 @@ CASES = [
     (etl.silver_partition_rerun, etl.SILVER_PARTITION_RERUN_SQL),
     (etl.partition_register, etl.PARTITION_REGISTER_SQL),
     (etl.silver_current_merge, etl.SILVER_CURRENT_MERGE_SQL),
+    (etl.silver_current_history, etl.SILVER_CURRENT_HISTORY_SQL),
+    (changelog.changelog_lake_run, changelog.CHANGELOG_LAKE_RUN_SQL),
     (etl.resume_pending_files, etl.RESUME_PENDING_FILES_SQL),
     (etl.uppercase_name_job, etl.UPPERCASE_NAME_SQL),
     (etl.rename_phone_job, etl.RENAME_PHONE_SQL),

@@ -55,6 +55,19 @@ def test_columns_are_found_by_header(spark):
         assert a[3:] == b[3:]
 
 
+def test_wide_files_are_read_to_their_last_column(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "a.csv", RECORDS)
+    # Sixty made-up columns come before the known ones.
+    with open(os.path.join(root, "b.csv"), "w", newline="", encoding="utf-8") as f:
+        csv.writer(f).writerows([[f"extra {i}" for i in range(60)] + row for row in [FEED_COLUMNS, *RECORDS]])
+    got = read_raw_csv(spark, root).orderBy("source_file", "line_no").collect()
+    assert len(got) == 8
+    assert [[r[c] or "" for c in FEED_COLUMNS] for r in got] == RECORDS * 2
+    with pytest.raises(Exception, match="more than 64 fields"):
+        read_raw_csv(spark, root, max_fields=64).collect()
+
+
 def test_csv_folders_load_under_their_processing_dates(spark):
     lake = Lake(spark)
     for day, records in (("2026-06-01", RECORDS[:2]), ("2026-07-12", RECORDS), ("2026-07-12", RECORDS)):
