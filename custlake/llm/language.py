@@ -11,7 +11,6 @@ scores.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custlake.llm.common import in_batches, rows, written
 
@@ -33,19 +33,18 @@ MIN_SCORE = 0.5
 #: Brings the weighted frequencies of common n-grams near 1, where the learning rates suit them.
 SCALE = 100.0
 
-_LETTER = re.compile(r"[^\W\d_]")
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 _FACTORS = (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35), np.uint32(0x27D4EB2F))
 
 
 def ngram_buckets(text: str) -> np.ndarray:
-    """Buckets of all n-grams of a text; runs without letters count as blanks."""
+    """Buckets of all n-grams of a text; runs without letters count as blanks, and without any there are none."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
     letters = _IS_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
     keep = letters.copy()
     keep[1:] |= letters[:-1]
     codes = np.where(letters, codes, np.uint32(32))[keep]
-    found, total = [], np.zeros(len(codes), np.uint32)
+    found, total = [np.empty(0, np.uint32)], np.zeros(len(codes), np.uint32)
     for n, factor in enumerate(_FACTORS):
         if len(codes) <= n:
             break
@@ -64,9 +63,9 @@ class LanguageModel:
 
     def score(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its calibrated probability."""
-        if not text or not _LETTER.search(text):
+        buckets = ngram_buckets(text) if text and any(map(str.isalpha, text)) else ()
+        if not len(buckets):
             return UNDETERMINED, 0.0
-        buckets = ngram_buckets(text)
         total = np.zeros(len(self.languages))
         for start in range(0, len(buckets), 1 << 16):
             total += self.weights[buckets[start : start + (1 << 16)]].sum(axis=0, dtype=np.float64)
@@ -179,7 +178,7 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     training, held = [], []
     for r in sorted(drawn, key=lambda r: (r["rank"], r.lang)):
         at, counts = np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.int32)
-        values = np.append(SCALE * counts * idf[at] / counts.sum(), 1.0)
+        values = np.append(SCALE * counts * idf[at] / max(1, counts.sum()), 1.0)
         row = (languages.index(r.lang), np.append(at, BUCKETS), values)
         (held if r["rank"] % CALIBRATION_SHARE == 0 else training).append(row)
     weights = _ftrl(training, len(languages))
@@ -207,8 +206,8 @@ def predict(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFra
             )
 
     kept = docs.select(*keep, F.col("text").alias("text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1]]
-    return kept.mapInArrow(predicted, ", ".join([*fields, "lang_pred string", "score double"]))
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return kept.mapInArrow(predicted, T.StructType([*kept.schema.fields[:-1], *added]))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:
@@ -229,7 +228,7 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     Drops documents without a letter and those whose calibrated score stays
     under a half; of the rest, lang becomes the predicted language.
     """
-    columns = [c for c in docs.columns if c != "text"]
-    found = predict(docs.withColumn("_text", F.col("text")), fit(docs), *columns, "_text")
-    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
-    return kept.withColumn("lang", F.col("lang_pred")).withColumnRenamed("_text", "text").select(*docs.columns)
+    # Whole rows travel as one column, so that none of theirs meets a name given here.
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    kept = predict(whole, fit(docs), "row").filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
+    return kept.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
