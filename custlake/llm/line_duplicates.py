@@ -33,6 +33,9 @@ from custlake.llm.near_duplicates import shingle_set, similar
 MAX_EDITS = 2
 #: Shorter lines are looked up by what is left of them after deletions, not by segments.
 MIN_SEGMENTED_CHARS = 24
+#: Shorter lines stay in their documents. Numbers, brackets and labels recur
+#: by chance, and two edits are more than a tenth of their characters.
+MIN_REMOVED_CHARS = 20
 #: Documents repeated for more than this share of their characters may be copies of one other.
 MIN_COPIED_SHARE = 0.5
 #: Line keys that a task remembers so as not to index a line again.
@@ -116,9 +119,13 @@ def segment_rows(lines: list[str], keys: np.ndarray) -> Iterator[tuple[bool, np.
 
 
 def remainders(line: str, index: bool) -> set[str]:
-    """What is left of a line without any two characters; for the index, without one or none too."""
+    """What is left of a line without any two characters; for the index, without one or none too.
+
+    An empty rest is left out: it joins all lines of up to two characters, which are counted instead.
+    """
     most = min(MAX_EDITS, len(line))
-    return {"".join(kept) for n in range(0 if index else most, most + 1) for kept in combinations(line, len(line) - n)}
+    found = {"".join(kept) for n in range(0 if index else most, most + 1) for kept in combinations(line, len(line) - n)}
+    return found - {""}
 
 
 def _segments(index: bool):
@@ -197,6 +204,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_lines(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of different lines within two edits of each other, as keys, each pair once.
 
+    Two lines of at most two characters are always that near, so their pairs are not listed.
     ``texts`` holds whole texts in its column text. A line's key is its xxhash64.
     """
     texts = texts.select("text").filter(F.col("text").isNotNull())
@@ -247,7 +255,12 @@ def _classified(docs: DataFrame) -> DataFrame:
         "lines",
     )
     place = F.struct("doc_id", "line_no")
-    firsts = written(lines.filter("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first")), "first-lines")
+    firsts = written(
+        lines.filter("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first"), F.min("n_chars").alias("_size")),
+        "first-lines",
+    )
+    tiny = F.col("_size") <= MAX_EDITS
+    all_tiny = firsts.filter(tiny).agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"))  # one row
     links = written(near_lines(docs), "line-links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     earlier = (
@@ -255,7 +268,13 @@ def _classified(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("a").alias("line"))
         .agg(F.count(F.lit(1)).alias("n_links"), F.min("first").alias("_near"))
     )
-    classes = firsts.join(earlier, "line", "left")
+    classes = (
+        firsts.join(earlier, "line", "left")
+        .join(F.broadcast(all_tiny.select("n", F.col("first").alias("_tiny"))), tiny, "left")
+        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("n") - 1, F.lit(0)))
+        .withColumn("_near", F.least("_near", "_tiny"))
+        .drop("_size", "n", "_tiny")
+    )
     return lines.join(classes, "line", "left").select(
         "doc_id",
         "line_no",
@@ -339,13 +358,15 @@ def _elsewhere() -> Column:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated lines from the texts of ``docs``; all documents and columns stay.
 
+    Lines of fewer than 20 characters are never removed.
     Only a document that is a near duplicate of one earlier document keeps the
     lines it has from there. Without them, its edited lines would be left as
     fragments; with them, the removal of near duplicates finds and drops it.
     """
     line = F.struct("line_no", "n_chars", "source")
     found = written(
-        _classified(docs)
+        _classified(docs.select("doc_id", "text"))
+        .withColumn("repeated", F.col("repeated") & (F.col("n_chars") >= MIN_REMOVED_CHARS))
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(F.col("repeated"), line)).alias("_lines"),
@@ -357,10 +378,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     numbers = F.when(F.col("origin").isNull(), F.col("_lines.line_no")).otherwise(_elsewhere())
     removed = found.join(_copies(docs, found), "doc_id", "left").select(
-        F.col("doc_id").alias("_doc_id"), numbers.alias("_removed")
+        F.struct(F.col("doc_id").alias("id"), numbers.alias("lines")).alias("removed_lines")
     )
-    return (
-        docs.join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-        .withColumn("text", F.when(F.col("_removed").isNotNull(), _without(F.col("_removed"))).otherwise(F.col("text")))
-        .select(*docs.columns)
+    # The struct is told from the documents' own columns by where it comes from, whatever they are called.
+    gone = removed["removed_lines"]
+    text = F.when(gone.isNotNull(), _without(gone["lines"])).otherwise(docs["text"]).alias("text")
+    return docs.join(removed, docs["doc_id"] == gone["id"], "left").select(
+        *(text if c == "text" else docs[c] for c in docs.columns)
     )
