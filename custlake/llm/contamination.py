@@ -224,4 +224,5 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the documents that repeat no passage of ``items``."""
     gone = contaminated_documents(docs, items).filter("contaminated").select("doc_id").distinct()
+    gone = written(gone, "contaminated-ids")  # broadcast while they are few, so that no text is moved
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

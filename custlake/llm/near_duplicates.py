@@ -349,7 +349,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both doc_id and text, one stays.
     """
-    gone = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    # Written ids have a known size: Spark broadcasts them while they are few, and no text is moved.
+    gone = written(near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct(), "near-duplicate-ids")
     kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
     # Only the texts of repeated doc_ids are moved to find equal rows.
     counts = docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count()

@@ -386,3 +386,36 @@ def test_packing_plan_is_near_the_bound():
     counts = Counter(min(2048, int(rng.expovariate(1 / 700)) + 1) for _ in range(50_000))
     made = packing.plan(counts)
     assert made.sequences <= 1.01 * sum(n * c for n, c in counts.items()) / 2048 + 1
+
+
+def test_texts_of_numerals_and_clashing_columns_in_language_stage(spark):
+    rng = random.Random(8)
+    words = {"aa": "the of and with house river".split(), "bb": "der und mit haus fluss ist".split()}
+    rows = [(i, " ".join(rng.choices(words[k], k=30)), k, 0.5, "x") for i, k in enumerate(["aa", "bb"] * 20)]
+    signs = [(100 + i, t, "aa", 0.5, "x") for i, t in enumerate(["10²", "½", "①", "", None, "12 _ 3", "😀"])]
+    docs = spark.createDataFrame(rows + signs, "doc_id long, text string, lang string, score double, row string")
+    got = {r.doc_id: r.lang_pred for r in language.document_languages(docs).collect()}
+    assert all(got[r[0]] == "und" for r in signs)
+    kept = language.in_known_languages(docs)
+    assert kept.columns == docs.columns
+    assert found(kept) == sorted(rows)
+
+
+def test_short_lines_stay_in_their_documents(spark):
+    numbers = "10\n20\n35\n48"
+    code = "def f(x):\n{\n}\nno\n  return x"
+    long_line = "a line that is long enough to count as a repetition"
+    rows = [(1, numbers, "r"), (2, code, "r"), (3, code + "\n}\n" + long_line, "r"), (4, numbers + "\n" + long_line, "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _removed string")
+    got = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(docs).collect()}
+    assert got == {1: numbers, 2: code, 3: code + "\n}\n" + long_line, 4: numbers}
+
+
+def test_repeated_flags_match_all_pairs(spark):
+    rng = random.Random(12)
+    lines = ["".join(rng.choices("ab1", k=rng.choice([1, 2, 2, 3, 9, 30]))) for _ in range(60)] + ["", "  "]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    for r in line_duplicates.line_duplicates(df).collect():
+        line, before = lines[r.doc_id], lines[: r.doc_id]
+        assert r.repeated == (bool(line.strip()) and any(x.strip() and edit_distance(line, x) <= 2 for x in before))
+        assert r.first_doc_id == (lines.index(line) if line.strip() else r.doc_id)
