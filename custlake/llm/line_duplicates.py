@@ -256,11 +256,12 @@ def _classified(docs: DataFrame) -> DataFrame:
     )
     place = F.struct("doc_id", "line_no")
     firsts = written(
-        lines.filter("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first"), F.min("n_chars").alias("_size")),
+        lines.filter("line IS NOT NULL").groupBy("line").agg(F.min(place).alias("first"), (F.min("n_chars") <= MAX_EDITS).alias("_tiny")),
         "first-lines",
     )
-    tiny = F.col("_size") <= MAX_EDITS
-    all_tiny = firsts.filter(tiny).agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"))  # one row
+    all_tiny = firsts.filter("_tiny").groupBy("_tiny").agg(
+        (F.count(F.lit(1)) - 1).alias("_others"), F.min("first").alias("_first_tiny")
+    )  # one row
     links = written(near_lines(docs), "line-links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     earlier = (
@@ -270,10 +271,10 @@ def _classified(docs: DataFrame) -> DataFrame:
     )
     classes = (
         firsts.join(earlier, "line", "left")
-        .join(F.broadcast(all_tiny.select("n", F.col("first").alias("_tiny"))), tiny, "left")
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("n") - 1, F.lit(0)))
-        .withColumn("_near", F.least("_near", "_tiny"))
-        .drop("_size", "n", "_tiny")
+        .join(F.broadcast(all_tiny), "_tiny", "left")
+        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.coalesce("_others", F.lit(0)))
+        .withColumn("_near", F.least("_near", "_first_tiny"))
+        .drop("_tiny", "_others", "_first_tiny")
     )
     return lines.join(classes, "line", "left").select(
         "doc_id",
