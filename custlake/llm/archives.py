@@ -37,7 +37,7 @@ _KINDS = [
     ("file", pa.string()), ("offset", pa.int64()), ("n_bytes", pa.int64()), ("record_type", pa.string()),
     ("record_id", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
     ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
-]
+]
 _DDL = (
     "file string, offset long, n_bytes long, record_type string, record_id string, target_uri string, "
     "refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -240,7 +240,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                         file, base + begin, stop - begin, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
                         fields.get("warc-refers-to"), fields.get("warc-payload-digest"), size,
                         payload if payloads and kind != "revisit" else None,
-                    )
+                    )
 
         return in_batches(each(), pa.schema(_KINDS), 500)
 

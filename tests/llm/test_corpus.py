@@ -159,7 +159,7 @@ def test_near_lines_match_all_pairs(spark):
 def test_repeated_lines_go(spark):
     line, near = "the quick brown fox jumps over it 17", "the quick brown fox jumps over it 18"
     rows = [(1, f"{line}\nfirst of all texts in this table"), (2, f"{near}\nanother one that is long enough to stay"),
-            (3, line), (4, None), (5, ""), (6, "\n\n")]
+            (3, line), (4, None), (5, ""), (6, "\n\n")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert found(line_duplicates.without_repeated_lines(df)) == sorted(
         [rows[0], (2, "another one that is long enough to stay"), (3, ""), *rows[3:]]
@@ -252,7 +252,7 @@ def test_archives_give_pages_back(spark):
     assert sorted(archives.archived_pages(pages).collect(), key=lambda r: r.page_id) == [
         (1, n, full, "response", None), (2, 0, none, "response", None), (3, n, full, "revisit", 1),
         (4, 2, hi, "response", None), (5, 2, hi, "response", None),
-    ]
+    ]
 
 
 def record(name, body):
@@ -261,7 +261,7 @@ def record(name, body):
     return (
         b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: " + name + b"\r\nWARC-Payload-Digest: sha256:" + digest
         + b"\r\nContent-Length: " + str(len(head + body)).encode() + b"\r\n\r\n" + head + body + b"\r\n\r\n"
-    )
+    )
 
 
 def test_reader_salvages_damaged_archives():
