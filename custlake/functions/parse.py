@@ -25,8 +25,8 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
 DASHED_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
-# ISO week dates: yyyy-Www-d, yyyyWwwd and yyyy-Www (the Monday of the week).
-WEEK_DATE_PATTERN = r"^[0-9]{4}(?:-W[0-9]{2}(?:-[1-7])?|W[0-9]{2}[1-7])\z"
+# ISO week dates: yyyy-Www-d and yyyyWwwd; without the day, the Monday of the week.
+WEEK_DATE_PATTERN = r"^[0-9]{4}(?:-W[0-9]{2}(?:-[1-7])?|W[0-9]{2}[1-7]?)\z"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
 # Decimal or scientific number where one underscore may separate two digits,
 # or inf / infinity / nan in any case, each with an optional sign.
@@ -62,13 +62,13 @@ def to_date(c: Column | str) -> Column:
 
 
 def _week_date(t: Column) -> Column:
-    """yyyy-Www-d, yyyyWwwd or yyyy-Www (Monday) as a date; the regex gates it."""
+    """An ISO week date, a Monday where the day is left out, as a date; the regex gates it."""
     dashed = F.substring(t, 5, 1) == "-"
     year = F.substring(t, 1, 4).try_cast("int")
     week = F.when(dashed, F.substring(t, 7, 2)).otherwise(F.substring(t, 6, 2)).try_cast("int")
     day = (
         F.when(dashed & (F.length(t) == 10), F.substring(t, 10, 1))
-        .when(~dashed, F.substring(t, 8, 1))
+        .when(~dashed & (F.length(t) == 8), F.substring(t, 8, 1))
         .otherwise(F.lit("1"))
         .try_cast("int")
     )
@@ -84,7 +84,7 @@ def iso_date(c: Column | str, trim: bool = True) -> Column:
     """ISO date grammar of the quality check, on trimmed text.
 
     Accepts yyyy-MM-dd and yyyyMMdd naming a real calendar day and the ISO
-    week forms yyyy-Www-d, yyyyWwwd and yyyy-Www, for years 1 to 9999.
+    week forms yyyy-Www-d and yyyyWwwd, each also without its day, for years 1 to 9999.
     Anything else, blank included, is NULL. The calendar forms are tried
     first (an anchored ASCII regex, then a strict parse); week dates are
     computed from fixed positions only for the remaining values.

@@ -94,6 +94,37 @@ def daily_customer_base(events: DataFrame) -> DataFrame:
     return counts.select("day", active.alias("active"), "added", "removed")
 
 
+def value_returns(events: DataFrame, within_days: int = 7) -> DataFrame:
+    """Changes that bring back a value the field lost at most ``within_days`` before.
+
+    ``events`` hold change_id, cod_cliente, commit_ts and the after image's
+    fields, deletes left out and each event once. A field loses a value before
+    it can return to it, so the last loss is the entry just before the return among
+    all losses and gains of one value; neither a customer nor a value with very many events fills one task.
+    """
+    linked = with_neighbours(events, "cod_cliente", ["change_id"], ["change_id", *CHANGE_FIELDS], following=False)
+
+    def text(column: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+    each = F.array(*[F.struct(F.lit(f).alias("field"), text(f"prev_{f}").alias("old"), text(f).alias("new")) for f in CHANGE_FIELDS])
+    changes = linked.filter("prev_change_id IS NOT NULL").select("change_id", "cod_cliente", "commit_ts", F.inline(each))
+    sides = F.array(
+        F.struct(F.col("old").alias("value"), F.lit(False).alias("gained")),
+        F.struct(F.col("new").alias("value"), F.lit(True).alias("gained")),
+    )
+    entries = (
+        changes.filter("old != new")
+        .select("change_id", "cod_cliente", "commit_ts", "field", F.inline(sides))
+        .withColumn("_thread", F.concat_ws("|", F.col("cod_cliente").cast("string"), "field", "value"))
+    )
+    threads = with_neighbours(entries, "_thread", ["change_id"], ["commit_ts"], following=False)
+    recent = F.col("commit_ts") <= F.col("prev_commit_ts") + F.expr(f"INTERVAL {int(within_days)} DAYS")
+    return threads.filter(F.col("gained") & recent).select(
+        "change_id", "field", "cod_cliente", F.col("prev_commit_ts").alias("lost_at"), F.col("commit_ts").alias("returned_at")
+    )
+
+
 def silver_layout(current: DataFrame, partition: str) -> DataFrame:
     """Current customers in the Silver layout (upper-case name, checked phone)."""
     return current.select(

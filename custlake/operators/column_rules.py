@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions.text import strip_ws
-from custlake.sources.catalog import fresh_dir
+from custlake.sources.catalog import staged
 
 #: Most records, in percent, that may break a rule.
 MAX_BREAKING_PCT = 5
@@ -25,12 +25,6 @@ MAX_BREAKING_PCT = 5
 Rule = tuple[tuple[str, ...], str]
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _hashed(records: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """Hashes of the values in upper case without padding; blank ones are NULL."""
 
@@ -43,31 +37,31 @@ def _hashed(records: DataFrame, columns: list[str], keep: list[str]) -> DataFram
 
 def _candidates(values: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, int]]:
     """Records and breaking records of each candidate; its columns are counted together once."""
-    wanted: dict[tuple[str, ...], list[Rule]] = {}
-    for determining, determined in rules:
-        wanted.setdefault(tuple(c for c in values.columns if c in (*determining, determined)), []).append(
-            (determining, determined)
-        )
-    if not wanted:
+    if not rules:
         return {}
-    sets, names = list(wanted), [r for rs in wanted.values() for r in rs]
-    width = len(sets[0])
-    # A row per record and column set whose columns are all filled.
-    each = F.array(*[F.struct(F.lit(i).alias("set"), *[F.col(c).alias(f"v{n}") for n, c in enumerate(s)]) for i, s in enumerate(sets)])
+    numbers = {(frozenset((*determining, determined)), determined): n for n, (determining, determined) in enumerate(rules)}
+    width = len(rules[0][0]) + 1
+    sets = [s for s in combinations(values.columns, width) if any((frozenset(s), c) in numbers for c in s)]
     parts = [f"v{n}" for n in range(width)]
-    counts = values.select(F.inline(each)).dropna().groupBy("set", *parts).agg(F.count(F.lit(1)).alias("n"))
-
-    def sides(s: int, rule: Rule) -> Column:
-        determined = sets[s].index(rule[1])
-        key = F.array(*[F.col(p) for n, p in enumerate(parts) if n != determined])
-        return F.struct(F.lit(names.index(rule)).alias("rule"), key.alias("key"))
-
-    by_set = F.element_at(
-        F.array(*[F.array(*[sides(s, rule) for rule in wanted[columns]]) for s, columns in enumerate(sets)]), F.col("set") + 1
+    # A row per record and column set whose columns are all filled.
+    each = [F.struct(F.lit(i).alias("set"), *[F.col(c).alias(p) for p, c in zip(parts, s, strict=True)]) for i, s in enumerate(sets)]
+    counts = values.select(F.inline(F.array(*each))).dropna().groupBy("set", *parts).agg(F.count(F.lit(1)).alias("n"))
+
+    # Each column of a set may be the determined one; the rule's number is -1 where that is no candidate.
+    sides = []
+    for at, part in enumerate(parts):
+        rule = F.element_at(F.lit([numbers.get((frozenset(s), s[at]), -1) for s in sets]), F.col("set") + 1)
+        key = [F.col(p).alias(f"k{n}") for n, p in enumerate(p for p in parts if p != part)]
+        sides.append(F.struct(rule.alias("rule"), *key))
+    keys = [f"k{n}" for n in range(width - 1)]
+    groups = (
+        counts.select("n", F.inline(F.array(*sides)))
+        .filter("rule >= 0")
+        .groupBy("rule", *keys)
+        .agg(F.sum("n").alias("n"), F.max("n").alias("most"))
     )
-    groups = counts.select("n", F.inline(by_set)).groupBy("rule", "key").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
     found = groups.filter("n > 1").groupBy("rule").agg(F.sum("n"), F.sum(F.col("n") - F.col("most"))).collect()
-    return {names[rule]: (records, breaking) for rule, records, breaking in found}
+    return {rules[rule]: (records, breaking) for rule, records, breaking in found}
 
 
 def find_rules(values: DataFrame) -> dict[Rule, tuple[int, int]]:
@@ -119,9 +113,11 @@ def column_rules(records: DataFrame, columns: list[str], identity: list[str]) ->
     value of their group. Returns (determining, determined, records, breaking)
     and (determining, determined, identity...).
     """
-    values = _written(_hashed(records.dropDuplicates(identity), columns, identity), "column-values")
-    found = find_rules(values.select(*columns))
     spark = records.sparkSession
+    # Every record becomes a row for each combination of columns, so even few records are spread.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = staged(_hashed(records.dropDuplicates(identity), columns, identity).repartition(spread), "column-values")
+    found = find_rules(values.select(*columns))
     rows = [(",".join(a), b, n, breaking) for (a, b), (n, breaking) in found.items()]
     table = spark.createDataFrame(rows, "determining string, determined string, records long, breaking long")
     if not found:

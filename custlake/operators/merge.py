@@ -43,8 +43,8 @@ def key_bucket(key: str, buckets: int) -> Column:
 
 def merge_rows(
     lake: Lake, table: str, updates: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the rows of the touched key buckets by ``combine(old and new rows)``.
+) -> list[int]:
+    """Replace the rows of the touched key buckets, which are returned, by ``combine(old and new rows)``.
 
     ``table`` is made by :func:`create_bucketed`; ``updates`` carries the
     table's other columns. All rows of a key reach ``combine`` together with
@@ -63,6 +63,7 @@ def merge_rows(
     staging = fresh_dir(spark, f"{table}-staging")
     combine(current.unionByName(incoming)).select(*state.columns).write.parquet(staging)
     lake.replace_partitions(table, spark.read.schema(state.schema).parquet(staging).repartition(BUCKET_COLUMN))
+    return touched
 
 
 def merge_latest(lake: Lake, table: str, updates: DataFrame, key: str, order: list[Column]) -> None:

@@ -80,7 +80,7 @@ def iso_date(t: str) -> str:
     week = f"TRY_CAST(CASE WHEN {dashed} THEN substr({t}, 7, 2) ELSE substr({t}, 6, 2) END AS INTEGER)"
     day = (
         f"TRY_CAST(CASE WHEN {dashed} AND length({t}) = 10 THEN substr({t}, 10, 1) "
-        f"WHEN NOT {dashed} THEN substr({t}, 8, 1) ELSE '1' END AS INTEGER)"
+        f"WHEN NOT {dashed} AND length({t}) = 8 THEN substr({t}, 8, 1) ELSE '1' END AS INTEGER)"
     )
     jan4 = f"make_date({year}, 1, 4)"
     week_day = f"(({jan4}) - CAST(isodow({jan4}) - 1 AS INTEGER) + CAST(({week} - 1) * 7 + {day} - 1 AS INTEGER))"
@@ -88,7 +88,7 @@ def iso_date(t: str) -> str:
   WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substr({t}, 1, 4) <> '0000' THEN TRY_CAST({t} AS DATE)
   WHEN regexp_full_match({t}, '[0-9]{{8}}') AND substr({t}, 1, 4) <> '0000'
     THEN TRY_CAST(substr({t}, 1, 4) || '-' || substr({t}, 5, 2) || '-' || substr({t}, 7, 2) AS DATE)
-  WHEN regexp_full_match({t}, '[0-9]{{4}}(-W[0-9]{{2}}(-[1-7])?|W[0-9]{{2}}[1-7])') AND substr({t}, 1, 4) <> '0000'
+  WHEN regexp_full_match({t}, '[0-9]{{4}}(-W[0-9]{{2}}(-[1-7])?|W[0-9]{{2}}[1-7]?)') AND substr({t}, 1, 4) <> '0000'
        AND {week} BETWEEN 1 AND 53 AND weekofyear({week_day}) = {week} AND year({week_day}) <= 9999
     THEN {week_day}
 END)"""

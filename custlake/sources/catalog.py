@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,6 +42,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared directory and read it back.
+
+    It is computed once, and a lost executor costs no more than reading it again.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -135,6 +146,16 @@ class Lake:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             self.spark.catalog.dropTempView(view)
 
+    def replace_listed(self, table: str, df: DataFrame, column: str, values: list) -> None:
+        """Replace the partitions of these values by ``df``'s rows; those that ``df`` lacks lose theirs.
+
+        ``df`` is read more than once, so it should be a written table.
+        """
+        held = self.read(table).filter(F.col(column).isin(values)).select(column).distinct().collect()
+        self.replace_partitions(table, df)
+        for value in {r[0] for r in held} - {r[0] for r in df.select(column).distinct().collect()}:
+            self.replace_partition(table, df.filter(F.col(column) == value), column, str(value))
+
     def register_partitions(self, table: str) -> None:
         """List in the catalog every partition folder found under the table."""
         self.spark.catalog.recoverPartitions(f"{self.database}.{table}")

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from custlake.functions.customer import PARTITION_COLUMN
 from custlake.functions.parse import yyyymmdd
-from custlake.operators.changelog import IMAGE_FIELDS
-from custlake.operators.merge import BUCKET_COLUMN, create_bucketed, merge_latest
-from custlake.sources.catalog import Lake, fresh_dir
+from custlake.operators.changelog import CHANGE_FIELDS, IMAGE_FIELDS, value_returns
+from custlake.operators.merge import BUCKET_COLUMN, BUCKETS_PROPERTY, create_bucketed, key_bucket, merge_latest, merge_rows
+from custlake.sources.catalog import Lake, fresh_dir, staged
 from custlake.streaming.feed import touched_partitions
 
 IMAGE_SCHEMA = T.StructType(
@@ -57,6 +57,16 @@ STATE_SCHEMA = T.StructType(
         T.StructField("is_deleted", T.BooleanType()),
     ]
 )
+VALUES_SCHEMA = T.StructType([EVENT_SCHEMA[c] for c in ("change_id", "cod_cliente", "commit_ts")] + [IMAGE_SCHEMA[f] for f in CHANGE_FIELDS])
+RETURNS_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("cod_cliente", T.LongType()),
+        T.StructField("lost_at", T.TimestampNTZType()),
+        T.StructField("returned_at", T.TimestampNTZType()),
+    ]
+)
 DAILY_COUNTS_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType()), T.StructField("op", T.StringType()), T.StructField("events", T.LongType())]
 )
@@ -176,3 +186,34 @@ def start_daily_counts(
         lake.overwrite(table, lake.spark.read.parquet(staging))
 
     return _run(flatten(read_events(spark, landing_dir, files_per_batch)), write, checkpoint)
+
+
+def create_return_tables(lake: Lake, table: str = "value_returns", buckets: int | None = None) -> None:
+    """The table of returned values, and that of the field values seen so far, bucketed alike by customer."""
+    create_bucketed(lake, f"{table}_seen", VALUES_SCHEMA, buckets)
+    create_bucketed(lake, table, RETURNS_SCHEMA, buckets)
+
+
+def start_value_returns(
+    spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, table: str = "value_returns",
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """List customer fields that return to a value they lost within a week.
+
+    Every micro-batch adds its events to those seen and lists the returns of
+    the key buckets it touches anew. An event that arrives late can so add a
+    return, or show that a listed one was none, and a batch that runs again changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        values = batch.filter("after IS NOT NULL").select(
+            "change_id", "cod_cliente", "commit_ts", *[F.col(f"after.{f}").alias(f) for f in CHANGE_FIELDS]
+        )
+        touched = merge_rows(lake, f"{table}_seen", values, "cod_cliente", lambda rows: rows.dropDuplicates(["change_id"]))
+        seen = lake.read(f"{table}_seen")
+        buckets = int(lake.property(table, BUCKETS_PROPERTY))
+        found = value_returns(seen.filter(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN))
+        found = staged(found.withColumn(BUCKET_COLUMN, key_bucket("cod_cliente", buckets)), f"{table}-staging")
+        lake.replace_listed(table, found.repartition(BUCKET_COLUMN), BUCKET_COLUMN, touched)
+
+    return _run(read_events(spark, landing_dir, files_per_batch), write, checkpoint)

@@ -28,7 +28,7 @@ REQUIRED = [
     "anomesdia",
 ]
 PHONE = re.compile(r"\([0-9]{2}\)[0-9]{5}-[0-9]{4}")
-WEEK = re.compile(r"[0-9]{4}(-W[0-9]{2}(-[1-7])?|W[0-9]{2}[1-7])")
+WEEK = re.compile(r"[0-9]{4}(-W[0-9]{2}(-[1-7])?|W[0-9]{2}[1-7]?)")
 _D = r"[0-9](_?[0-9])*"
 NUMBER = re.compile(rf"[+-]?((({_D})(\.({_D})?)?|\.({_D}))([eE][+-]?({_D}))?|inf|infinity|nan)", re.IGNORECASE)
 

@@ -14,6 +14,7 @@ DATE_CASES = {
     "2024-W19-5": dt.date(2024, 5, 10),
     "2024W195": dt.date(2024, 5, 10),
     "2024-W19": dt.date(2024, 5, 6),
+    "2024W19": dt.date(2024, 5, 6),
     "2020-W53-4": dt.date(2020, 12, 31),
     "0001-W01-1": dt.date(1, 1, 1),
     " \t2024-02-29　": dt.date(2024, 2, 29),

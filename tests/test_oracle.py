@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from custlake.plans import analytics, changelog, customers, etl, feed_quality, loads
+from custlake.plans import analytics, changelog, customers, etl, feed_quality, loads, stewardship
 
 TABLES = ["customer_feed", "customer_changelog", "silver_customer", "load_log"]
 
@@ -76,6 +76,7 @@ CASES = [
     (analytics.silver_run_changes, analytics.SILVER_RUN_CHANGES_SQL),
     (customers.silver_erase_deleted, customers.SILVER_ERASE_DELETED_SQL),
     (customers.quarantine_open_customers, customers.QUARANTINE_OPEN_CUSTOMERS_SQL),
+    (stewardship.customer_golden_record, stewardship.CUSTOMER_GOLDEN_RECORD_SQL),
     (feed_quality.phone_repair_candidates, feed_quality.PHONE_REPAIR_CANDIDATES_SQL),
 ]
 
