@@ -419,3 +419,12 @@ def test_repeated_flags_match_all_pairs(spark):
         line, before = lines[r.doc_id], lines[: r.doc_id]
         assert r.repeated == (bool(line.strip()) and any(x.strip() and edit_distance(line, x) <= 2 for x in before))
         assert r.first_doc_id == (lines.index(line) if line.strip() else r.doc_id)
+
+
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    rng = random.Random(2)
+    passage = prose(rng, 40)
+    rows = [(1, passage), (1, prose(rng, 3)), (1, "x " + passage), (None, passage + " y"), (None, "z"), (2, None), (2, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in repeated_passages.without_repeated_passages(df).select("n_words", "n_removed").collect()]
+    assert sorted(got) == [(0, 0), (0, 0), (1, 0), (3, 0), (40, 40), (41, 40), (41, 40)]
