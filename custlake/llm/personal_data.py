@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 from math import exp, log1p
 
 import pyarrow as pa
@@ -32,14 +34,17 @@ SPAN_PIECES = 15
 #: How sure the field must be of a span that no pattern finds.
 MIN_CHANCE = 0.95
 
+# Every search takes time in proportion to a text's length: a pattern starts where a
+# run of its characters does, and an e-mail address is looked for around its @.
+_LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile(r"[0-9]")
-_AREA = re.compile(r"[^\s]*[0-9@][^\s]*(?: [^\s]*[0-9@][^\s]*)*")
+_AREA = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
 _PIECE = re.compile(r"[A-Za-z]+|[0-9]+|.", re.DOTALL)
 
 Span = tuple[str, int, int]
@@ -51,19 +56,30 @@ def luhn_holds(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_LOCAL_PART))
+        domain = _DOMAIN.match(text, at) if start < at else None
+        free = domain.end() if domain else at + 1
+        if domain:
+            yield start, free
+        at = text.find("@", free)
+
+
 def _valid(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in found.split(".")))
     digits = "".join(_DIGIT.findall(found))
     return 12 <= len(digits) <= 19 and luhn_holds(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) found by pattern, by start and then by kind."""
-    kinds = [*(["email"] if "@" in text else []), *(KINDS[1:] if _DIGIT.search(text) else [])]
-    found = [
+    found = [("email", start, end) for start, end in _emails(text)]
+    kinds = KINDS[1:] if _DIGIT.search(text) else ()
+    found += [
         (kind, m.start(), m.end())
         for kind in kinds
         if kind != "phone" or "+" in text
@@ -81,16 +97,20 @@ def _candidates(area: str) -> tuple[list[int], list[tuple[int, int, tuple[str, .
     """Ends of an area's pieces, and its candidate spans as (first piece, piece after, features)."""
     edges = [0, *(m.end() for m in _PIECE.finditer(area))]
     found = []
+    # How telling the pieces up to each edge are: a span needs an @ or four digits.
+    telling = [0, *accumulate(4 if p == "@" else len(p) if p.isascii() and p.isdigit() else 0 for p in _PIECE.findall(area))]
     for i in range(len(edges) - 1):
+        if telling[min(len(edges) - 1, i + SPAN_PIECES)] - telling[i] < 4:
+            continue
         if not (area[edges[i]].isalnum() or area[edges[i]] in "+("):
             continue
         for j in range(i + 1, min(len(edges), i + 1 + SPAN_PIECES)):
+            if telling[j] - telling[i] < 4:
+                continue
             span = area[edges[i] : edges[j]]
             if not span[-1].isalnum():
                 continue
             digits = "".join(_DIGIT.findall(span))
-            if "@" not in span and len(digits) < 4:
-                continue
             before = area[edges[i] - 1] if edges[i] else " "
             after = area[edges[j]] if edges[j] < len(area) else " "
             parts = span.split(".")
@@ -199,9 +219,13 @@ def fit(docs: DataFrame) -> SpanField:
 
         return in_batches(each(), pa.schema([("area", pa.string()), ("spans", pa.list_(pa.string()))]))
 
-    drawn = telling.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).mapInArrow(areas, "area string, spans array<string>")
+    # Hashes are drawn first, so that only the drawn texts are moved, each once.
+    hashed = telling.withColumn("order", F.xxhash64("text"))
+    chosen = hashed.select("order").distinct().orderBy("order").limit(TRAINING_TEXTS)
+    texts = hashed.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min("text").alias("text"))
+    drawn = texts.select("text").mapInArrow(areas, "area string, spans array<string>").distinct()
     examples = []
-    for r in sorted(drawn.limit(TRAINING_AREAS).collect()):
+    for r in drawn.orderBy(F.xxhash64("area"), "area").limit(TRAINING_AREAS).collect():
         parts = [s.split(":") for s in r.spans]
         examples.append((r.area, [(k, int(a), int(b)) for k, a, b in parts]))
     field = SpanField()

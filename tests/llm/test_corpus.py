@@ -6,6 +6,8 @@ All texts, addresses and numbers here are made up for the tests.
 import gzip
 import hashlib
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
@@ -428,3 +430,54 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in repeated_passages.without_repeated_passages(df).select("n_words", "n_removed").collect()]
     assert sorted(got) == [(0, 0), (0, 0), (1, 0), (3, 0), (40, 40), (41, 40), (41, 40)]
+
+
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def plain_spans(text):
+    found = []
+    for order, (kind, pattern) in enumerate(PLAIN_PATTERNS.items()):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m.group())
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            luhn = sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+            if (
+                kind == "email"
+                or (kind == "ip" and all(int(p) <= 255 for p in m.group().split(".")))
+                or (kind == "card" and 12 <= len(digits) <= 19 and luhn)
+                or (kind == "phone" and 9 <= len(digits) <= 15)
+            ):
+                found.append((m.start(), order, m.end(), kind))
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_personal_data_columns_match_plain_patterns(spark):
+    rng = random.Random(21)
+    parts = ["a@b.co", "@", "x.y@", "10.0.0.1", "256.1.1.1", "1.2.3", "4111 1111 1111 1111", "+55 (11) 91234-5678", "+", "é", ".", "-", " ", "\n"]
+    texts = ["".join(rng.choices([*parts, "7", "00", "word"], k=rng.randint(0, 40))) for _ in range(400)] + [None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.find_personal_data(df).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_spans(texts[r.doc_id] or "")
+        counts = Counter(kind for kind, _, _ in spans)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(counts[k] for k in PLAIN_PATTERNS)
+        listed = [f"{k}:{a}:{b}" for k, a, b in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(",")) | {""}
+
+
+def test_personal_data_in_long_texts_without_blanks():
+    field = personal_data.SpanField()
+    for text in ("a" * 200_000 + "@", "7" * 200_000, "文字" * 100_000 + "1", "+" + "(" * 200_000, "1." * 10_000, "@a" * 10_000):
+        started = time.monotonic()
+        personal_data.all_spans(text, field)
+        assert time.monotonic() - started < 10
+    zeros = "0" * 5000 + "1"
+    assert personal_data.pattern_spans(f"{zeros}.2.3.4") == [("ip", 0, len(zeros) + 6)]
