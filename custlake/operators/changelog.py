@@ -107,7 +107,9 @@ def value_returns(events: DataFrame, within_days: int = 7) -> DataFrame:
     def text(column: str) -> Column:
         return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
-    each = F.array(*[F.struct(F.lit(f).alias("field"), text(f"prev_{f}").alias("old"), text(f).alias("new")) for f in CHANGE_FIELDS])
+    each = F.array(
+        *[F.struct(F.lit(f).alias("field"), text(f"prev_{f}").alias("old"), text(f).alias("new")) for f in CHANGE_FIELDS]
+    )
     changes = linked.filter("prev_change_id IS NOT NULL").select("change_id", "cod_cliente", "commit_ts", F.inline(each))
     sides = F.array(
         F.struct(F.col("old").alias("value"), F.lit(False).alias("gained")),

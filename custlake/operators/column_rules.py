@@ -44,7 +44,10 @@ def _candidates(values: DataFrame, rules: list[Rule]) -> dict[Rule, tuple[int, i
     sets = [s for s in combinations(values.columns, width) if any((frozenset(s), c) in numbers for c in s)]
     parts = [f"v{n}" for n in range(width)]
     # A row per record and column set whose columns are all filled.
-    each = [F.struct(F.lit(i).alias("set"), *[F.col(c).alias(p) for p, c in zip(parts, s, strict=True)]) for i, s in enumerate(sets)]
+    each = [
+        F.struct(F.lit(i).alias("set"), *[F.col(c).alias(p) for p, c in zip(parts, s, strict=True)])
+        for i, s in enumerate(sets)
+    ]
     counts = values.select(F.inline(F.array(*each))).dropna().groupBy("set", *parts).agg(F.count(F.lit(1)).alias("n"))
 
     # Each column of a set may be the determined one; the rule's number is -1 where that is no candidate.
@@ -88,7 +91,12 @@ def breaking_records(values: DataFrame, rules: list[Rule], identity: list[str])
     the right one, so a rule has as many breaking records as ``find_rules`` counts.
     """
     each = [
-        F.struct(F.lit(",".join(a)).alias("determining"), F.lit(b).alias("determined"), F.array(*a).alias("key"), F.col(b).alias("value"))
+        F.struct(
+            F.lit(",".join(a)).alias("determining"),
+            F.lit(b).alias("determined"),
+            F.array(*a).alias("key"),
+            F.col(b).alias("value"),
+        )
         for a, b in rules
     ]
     rows = values.select(*identity, F.inline(F.array(*each)))

@@ -46,8 +46,13 @@ def golden_records(feed: DataFrame, as_of: _dt.date | str) -> DataFrame:
         "vl_renda": F.when(income_ok(income), income),
     }
     place = F.struct(iso_date("dt_atualizacao").alias("updated"), "landed_at", "source_file", "line_no")
-    records = feed.select(to_int32("cod_cliente").alias("cod_cliente"), place.alias("place"), *[v.alias(c) for c, v in values.items()])
-    last_valid = [F.max(F.when(F.col(c).isNotNull(), F.struct("place", F.col(c).alias("value")))).alias(c) for c in values]
-    merged = records.filter("cod_cliente IS NOT NULL").groupBy("cod_cliente").agg(F.max("place").alias("_last"), *last_valid)
+    records = feed.select(
+        to_int32("cod_cliente").alias("cod_cliente"), place.alias("place"), *[v.alias(c) for c, v in values.items()]
+    ).filter("cod_cliente IS NOT NULL")
+    last_valid = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct("place", F.col(c).alias("value")))).alias(c) for c in values
+    ]
+    merged = records.groupBy("cod_cliente").agg(F.max("place").alias("_last"), *last_valid)
     earlier = [F.when(F.col(f"{c}.place") < F.col("_last"), 1).otherwise(0) for c in values]
-    return merged.select("cod_cliente", sum(earlier, F.lit(0)).alias("recovered"), *[F.col(f"{c}.value").alias(c) for c in values])
+    chosen = [F.col(f"{c}.value").alias(c) for c in values]
+    return merged.select("cod_cliente", sum(earlier, F.lit(0)).alias("recovered"), *chosen)

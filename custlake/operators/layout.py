@@ -19,7 +19,9 @@ MIN_SLICES = 4
 ROWS_PER_FILE = 1_000_000
 
 
-def write_for_lookups(rows: DataFrame, path: str, first: str, second: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def write_for_lookups(
+    rows: DataFrame, path: str, first: str, second: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Write ``rows`` to ``path`` for lookups by ``first`` and by ``second``; return the copy.
 
     There are at least 16 files, one to a folder, and as many more as ``rows_per_file`` asks for.
@@ -38,7 +40,8 @@ def write_for_lookups(rows: DataFrame, path: str, first: str, second: str, rows_
 
 def file_ranges(copy: DataFrame, **columns: str) -> DataFrame:
     """Rows of every file of a copy, and min_ and max_ of the columns given by name, NULLs left out."""
-    ranges = [f(column).alias(f"{f.__name__}_{name}") for name, column in columns.items() for f in (F.min, F.max)]
-    return copy.groupBy(F.col("_metadata.file_path").alias("_path")).agg(F.count(F.lit(1)).alias("file_rows"), *ranges).select(
-        F.regexp_extract("_path", "[^/]+/[^/]+$", 0).alias("file"), "file_rows", *[f"{f}_{name}" for name in columns for f in ("min", "max")]
-    )
+    ranges = [
+        f(column).alias(f"{kind}_{name}") for name, column in columns.items() for kind, f in (("min", F.min), ("max", F.max))
+    ]
+    files = copy.groupBy(F.col("_metadata.file_path").alias("_path")).agg(F.count(F.lit(1)).alias("file_rows"), *ranges)
+    return files.select(F.regexp_extract("_path", "[^/]+/[^/]+$", 0).alias("file"), *files.columns[1:])

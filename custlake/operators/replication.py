@@ -42,13 +42,13 @@ def sync(lake: Lake, table: str, source: DataFrame, buckets: int = BUCKETS) -> D
     source = source.select(*replica.columns)
     theirs = _described(replica, buckets).withColumnRenamed("_sums", "_theirs")
     both = _described(source, buckets).join(theirs, [PARTITION_COLUMN, "_bucket"], "full")
-    apart = staged(both.filter(~F.col("_sums").eqNullSafe(F.col("_theirs"))).select(PARTITION_COLUMN, "_bucket"), "unequal-buckets")
+    key = [PARTITION_COLUMN, "_bucket"]
+    apart = staged(both.filter(~F.col("_sums").eqNullSafe(F.col("_theirs"))).select(*key), "unequal-buckets")
     touched = [r[0] for r in apart.select(PARTITION_COLUMN).distinct().collect()]  # one value per partition
 
     def in_touched(rows: DataFrame) -> DataFrame:
         return _dealt(rows.filter(F.col(PARTITION_COLUMN).isin(touched)), buckets).drop("_hash")
 
-    key = [PARTITION_COLUMN, "_bucket"]
     moved = staged(in_touched(source).join(apart, key, "left_semi").drop("_bucket"), "moved-rows")
     replaced = in_touched(replica).join(apart, key, "left_semi").drop("_bucket")
     surplus = (
@@ -59,7 +59,10 @@ def sync(lake: Lake, table: str, source: DataFrame, buckets: int = BUCKETS) -> D
     )
     report = staged(
         surplus.groupBy(PARTITION_COLUMN)
-        .agg(F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed"))
+        .agg(
+            F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed"),
+        )
         .filter("rows_added + rows_removed > 0"),
         "sync-report",
     )

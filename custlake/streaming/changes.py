@@ -57,7 +57,9 @@ STATE_SCHEMA = T.StructType(
         T.StructField("is_deleted", T.BooleanType()),
     ]
 )
-VALUES_SCHEMA = T.StructType([EVENT_SCHEMA[c] for c in ("change_id", "cod_cliente", "commit_ts")] + [IMAGE_SCHEMA[f] for f in CHANGE_FIELDS])
+VALUES_SCHEMA = T.StructType(
+    [EVENT_SCHEMA[c] for c in ("change_id", "cod_cliente", "commit_ts")] + [IMAGE_SCHEMA[f] for f in CHANGE_FIELDS]
+)
 RETURNS_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
