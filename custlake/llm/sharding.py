@@ -10,12 +10,13 @@ by side, so they share a shard unless their group is too large for one.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.llm.common import written
@@ -25,8 +26,9 @@ SHARDS = 16
 TOLERANCE = 0.002
 #: Candidate keys in each gap and round.
 PROBES = 64
-#: Rows that one task numbers.
+#: Rows that are numbered together.
 ROWS_TOGETHER = 50_000
+LAST_KEY = 2**128 - 1
 
 
 def _keys(text_hash: np.ndarray, id_hash: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def _as_key(number: int) -> bytes:
 
 
 def _histogram(sized: DataFrame, probes: list[int]) -> dict[int, tuple]:
-    """Per gap between sorted probes: bytes, rows, and the first and last key in it."""
+    """Per gap between sorted probes: its bytes, and the first and last key in it."""
     edges = np.array([_as_key(p) for p in probes], "S16")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,65 +57,46 @@ def _histogram(sized: DataFrame, probes: list[int]) -> dict[int, tuple]:
             pad = [[bytes(k).ljust(16, b"\0") for k in keys[at].tolist()] for at in (first, last)]
             sizes = np.add.reduceat(batch["size"].to_numpy()[order], first) if len(first) else np.empty(0, np.int64)
             yield pa.record_batch(
-                [pa.array(found), pa.array(sizes), pa.array(last - first + 1), *(pa.array(p, pa.binary()) for p in pad)],
-                names=["gap", "bytes", "n", "low", "high"],
+                [pa.array(found), pa.array(sizes), *(pa.array(p, pa.binary()) for p in pad)],
+                names=["gap", "bytes", "low", "high"],
             )
 
     rows = (
-        sized.mapInArrow(counted, "gap long, bytes long, n long, low binary, high binary")
-        .groupBy("gap").agg(F.sum("bytes"), F.sum("n"), F.min("low"), F.max("high")).collect()
+        sized.mapInArrow(counted, "gap long, bytes long, low binary, high binary")
+        .groupBy("gap").agg(F.sum("bytes"), F.min("low"), F.max("high")).collect()
     )  # at most one row per probe
-    return {r[0]: (r[1], r[2], int.from_bytes(r[3], "big"), int.from_bytes(r[4], "big")) for r in rows}
+    return {r[0]: (r[1], int.from_bytes(r[2], "big"), int.from_bytes(r[3], "big")) for r in rows}
 
 
-def splitters(sized: DataFrame, parts: int, tolerance: float) -> tuple[list[int], list[int]]:
-    """Keys that divide ``sized`` into parts of equal bytes, and the rows below each.
+def splitters(sized: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[int]:
+    """Keys that divide ``sized`` (text_hash, id_hash, size) into shards of equal bytes.
 
-    ``sized`` has text_hash, id_hash and size. A boundary is final when the
-    bytes below it are within ``tolerance`` parts of their share, or when only
-    rows of one key are left to divide.
+    A boundary is final when the bytes below it are within ``tolerance``
+    shards of their share, or when only rows of one key are left to divide.
+    What a round brings to the driver depends on the number of shards alone.
     """
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    below: dict[int, tuple[int, int]] = {}
     probes = [i << 122 for i in range(1, PROBES)]
     chosen: dict[int, int] = {}
-    while len(chosen) < parts - 1:
-        probes = sorted({*probes, *chosen.values()})
+    while len(chosen) < shards - 1:
         gaps = _histogram(sized, probes)
-        size = n = 0
-        edges = []
-        for gap in range(len(probes) + 1):
-            held = gaps.get(gap, (0, 0, 0, 0))
-            edges.append((size, held))
-            size, n = size + held[0], n + held[1]
-            if gap < len(probes):
-                below[probes[gap]] = (size, n)
+        below = np.cumsum([gaps[g][0] if g in gaps else 0 for g in range(len(probes))]).tolist()
         following: set[int] = set()
-        at = 0
-        for i in range(1, parts):
-            if i in chosen:
+        for i in set(range(1, shards)) - set(chosen):
+            target = total * i / shards
+            at = bisect_left(below, target)
+            distance, nearest = min((abs(below[p] - target), probes[p]) for p in (at - 1, at) if 0 <= p < len(probes))
+            if distance <= tolerance * total / shards:
+                chosen[i] = nearest
                 continue
-            target = total * i / parts
-            while at < len(probes) and edges[at][0] + edges[at][1][0] < target:
-                at += 1
-            before, (held, _, low, high) = edges[at]
-            near = min((abs(below[p][0] - target), p) for p in probes[max(0, at - 1) : at + 1])
-            if near[0] <= tolerance * total / parts or low == high:
-                chosen[i] = near[1]
-                if low == high and held:  # a single key: take the nearer of its two sides
-                    side = low if target - before <= before + held - target else low + 1
-                    chosen[i] = min(side, 2**128 - 1)
-                    below[chosen[i]] = (0, -1)
+            held, low, high = gaps[at]
+            if low == high:  # a single key: take the nearer of its two sides
+                before = below[at - 1] if at else 0
+                chosen[i] = low if target - before <= before + held - target else min(low + 1, LAST_KEY)
                 continue
-            step = max(1, (high - low) // PROBES)
-            following.update(range(low, high + 1, step), [min(high + 1, 2**128 - 1)])
+            following.update(range(low, high + 1, max(1, (high - low) // PROBES)), [min(high + 1, LAST_KEY)])
         probes = sorted(following)
-    keys = sorted(chosen.values())
-    if any(below[k][1] < 0 for k in keys):
-        gaps = _histogram(sized, keys)
-        counts = np.cumsum([gaps.get(g, (0, 0))[1] for g in range(len(keys))]).tolist()
-        return keys, counts
-    return keys, [below[k][1] for k in keys]
+    return sorted(chosen.values())
 
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -121,9 +104,11 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     A row counts its text's UTF-8 bytes and one more; a null text has none.
     Adds size, shard (from 0) and slot (the row's number in its shard, from
-    0, without gaps). Rows that repeat both doc_id and text stay together.
+    0, without gaps, in an order unrelated to the texts). Rows that repeat both
+    doc_id and text stay together. Columns of ``docs`` with these names, or
+    named _bin, _earlier, text_hash or id_hash, are left out.
     """
-    keyed = docs.withColumns(
+    keyed = docs.drop("shard", "slot", "_bin", "_earlier").withColumns(
         {
             "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
             "text_hash": F.xxhash64("text"),
@@ -131,24 +116,28 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         }
     )
     sized = written(keyed.select("text_hash", "id_hash", "size"), "sizes")
-    # Every shard is dealt out in several parts, so that no task holds a whole shard.
-    per_shard = 1 + sized.count() // (shards * ROWS_TOGETHER)
-    keys, below = splitters(sized, shards * per_shard, TOLERANCE * per_shard)
-    edges = np.array([_as_key(k) for k in keys], "S16")
+    edges = np.array([_as_key(k) for k in splitters(sized, shards)], "S16")
 
-    @F.pandas_udf("long")
-    def part_of(text_hash: pd.Series, id_hash: pd.Series) -> pd.Series:
+    @F.pandas_udf("int")
+    def shard_of(text_hash: pd.Series, id_hash: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(edges, _keys(text_hash.to_numpy(), id_hash.to_numpy()), "right"))
 
-    starts = [0, *below]
-    earlier = [starts[p] - starts[p - p % per_shard] for p in range(shards * per_shard)]
-    offset = F.element_at(F.lit(earlier).cast("array<long>"), (F.col("_part") + 1).cast("int"))
-    number = F.expr("row_number() OVER (PARTITION BY _part ORDER BY text_hash, id_hash)")
+    # A shard is numbered in bins, so that no task holds a whole one; a bin's numbers follow those of earlier bins.
+    bins = 1 + sized.count() // (shards * ROWS_TOGETHER)
+    place = {
+        "shard": shard_of("text_hash", "id_hash"),
+        "_bin": F.pmod(F.xxhash64("text_hash", "id_hash"), F.lit(bins)),
+    }
+    counts = sized.withColumns(place).groupBy("shard", "_bin").agg(F.count(F.lit(1)).alias("_rows"))
+    in_shard = Window.partitionBy("shard").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select("shard", "_bin", F.coalesce(F.sum("_rows").over(in_shard), F.lit(0)).alias("_earlier"))
+    in_bin = Window.partitionBy("shard", "_bin").orderBy("id_hash", "text_hash")
     return (
-        keyed.withColumn("_part", part_of("text_hash", "id_hash"))
-        .withColumn("slot", number - 1 + offset)
-        .withColumn("shard", F.expr(f"CAST(_part div {per_shard} AS INT)"))
-        .drop("_part", "text_hash", "id_hash")
+        keyed.withColumns(place)
+        .withColumn("slot", F.row_number().over(in_bin) - 1)
+        .join(earlier, ["shard", "_bin"])
+        .withColumn("slot", F.col("slot") + F.col("_earlier"))
+        .select(*keyed.drop("text_hash", "id_hash").columns, "shard", "slot")
     )
 
 

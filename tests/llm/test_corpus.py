@@ -233,6 +233,19 @@ def test_even_shards_with_one_large_group(spark):
     assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) < 40
 
 
+def test_shards_numbered_in_many_bins(spark, monkeypatch):
+    """Slots have no gaps when a shard spans many bins, with repeated rows and clashing names."""
+    monkeypatch.setattr(sharding, "ROWS_TOGETHER", 20)
+    df = spark.range(2000).selectExpr(
+        "IF(id < 300, 7, id) AS doc_id", "IF(id < 900, 'same', concat('text ', id)) AS text", "'x' AS slot", "id AS _rows"
+    )
+    got = sharding.shard(df, 4).collect()
+    assert sorted(r["_rows"] for r in got) == list(range(2000))
+    for shard in range(4):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots and slots == list(range(len(slots)))
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     counts = Counter(tuple(w[j : j + 35]) for w in words.values() for j in range(len(w) - 34))
