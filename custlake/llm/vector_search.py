@@ -1,14 +1,17 @@
 """Exact top-k search by inner product with a dual traversal of cover trees.
 
-Queries and candidates are dealt out in blocks, and every pair of blocks is
-searched by one task: it indexes both sides in cover trees and walks the two
-together. A pair of nodes is passed over when even its best possible product,
-given both covering radii, is below the worst kth score among the queries of
-the query node. The best of all blocks are merged per query at the end.
+Vectors are grouped in balls around a bounded number of centres. Every query is
+first searched in its own ball; the kth score found there tells which other
+balls can still hold a better partner, and only those are searched as well. A
+task indexes some queries and some vectors of one ball in cover trees and walks
+the two together. A pair of nodes is passed over when even its best possible
+product, given both covering radii, is below the worst kth score among the
+queries of the query node. The best of all balls are merged per query at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,12 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlake.llm.common import written
+
 #: Vectors of either side that a task indexes.
 BLOCK_CANDIDATES = 8192
 BLOCK_QUERIES = 1024
 #: Nodes of fewer vectors are not divided.
 LEAF_VECTORS = 128
+#: Balls that the vectors are grouped in, at most. Tasks are sent their centres, so this bounds what is sent.
+BALLS = 256
 TOP = 5
+#: Stands for a score that is not known; lower than any score.
+NONE = -(2**62)
+#: Rounding errors of a product, as a share of the product of both lengths.
+ROUNDING = 1e-9
 
 
 @dataclass
@@ -56,31 +67,41 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None) -> Node:
 
 
 class Search:
-    """The best candidates of every query so far, best first, ties to the smaller id."""
+    """The best candidates of every query so far, best first, ties to the smaller id.
+
+    Candidates that score below a query's floor are of no interest.
+    """
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-        order = np.argsort(ids, kind="stable")
-        self.queries, self.query_ids, self.vectors, self.ids, self.k = queries, query_ids, vectors[order], ids[order], k
-        # Scores are whole numbers; a candidate's place in id order breaks ties below one.
-        self.places = np.arange(len(ids), dtype=np.int64)
-        self.best = np.full((len(queries), k), np.iinfo(np.int64).min)
+    def __init__(
+        self, queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+    ):
+        self.queries, self.query_ids, self.floors, self.vectors, self.ids = queries, query_ids, floors, vectors, ids
+        self.scores = np.full((len(queries), k), NONE)
+        self.partners = np.zeros((len(queries), k), np.int64)
 
-    def worst(self, members: np.ndarray) -> float:
-        lowest = self.best[members, -1].min()
-        return -np.inf if lowest == np.iinfo(np.int64).min else float(lowest // len(self.ids))
+    def least(self, asking: np.ndarray) -> np.ndarray:
+        """What a candidate must score to be among the best of each query."""
+        return np.maximum(self.scores[asking, -1], self.floors[asking])
 
     def compare(self, asking: np.ndarray, among: np.ndarray) -> None:
         scores = np.rint(self.queries[asking] @ self.vectors[among].T).astype(np.int64)
-        ranked = scores * len(self.ids) + (len(self.ids) - 1 - self.places[among])
-        ranked[self.query_ids[asking][:, None] == self.ids[among][None, :]] = np.iinfo(np.int64).min
-        both = np.concatenate([self.best[asking], ranked], axis=1)
-        self.best[asking] = -np.sort(-np.partition(both, both.shape[1] - self.k, axis=1)[:, -self.k :], axis=1)
+        scores[self.query_ids[asking][:, None] == self.ids[among][None, :]] = NONE
+        good = (scores >= self.least(asking)[:, None]) & (scores > NONE)
+        rows, columns = good.any(axis=1), good.any(axis=0)
+        asking, scores = asking[rows], np.where(good, scores, NONE)[np.ix_(rows, columns)]
+        scores = np.concatenate([self.scores[asking], scores], axis=1)
+        partners = np.broadcast_to(self.ids[among[columns]], (len(asking), columns.sum()))
+        partners = np.concatenate([self.partners[asking], partners], axis=1)
+        best = np.lexsort((partners, -scores), axis=1)[:, : self.scores.shape[1]]
+        self.scores[asking] = np.take_along_axis(scores, best, axis=1)
+        self.partners[asking] = np.take_along_axis(partners, best, axis=1)
 
     def walk(self, asking: Node, among: Node) -> None:
         """Search the pair of nodes, unless its best possible product is too small."""
-        reach = np.linalg.norm(asking.centre) * among.radius + np.linalg.norm(among.centre) * asking.radius
-        most = float(asking.centre @ among.centre) + reach + asking.radius * among.radius
-        if most + 1e-6 * (1 + abs(most)) < self.worst(asking.members):
+        lengths = np.linalg.norm(asking.centre), np.linalg.norm(among.centre)
+        reach = lengths[0] * among.radius + lengths[1] * asking.radius + asking.radius * among.radius
+        most = float(asking.centre @ among.centre) + reach + ROUNDING * (lengths[0] * lengths[1] + reach)
+        if most < self.least(asking.members).min():
             return
         if not asking.children and not among.children:
             self.compare(asking.members, among.members)
@@ -93,53 +114,151 @@ class Search:
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query ids, candidate ids, scores)."""
-        row, column = np.nonzero(self.best != np.iinfo(np.int64).min)
-        ranked = self.best[row, column]
-        place = len(self.ids) - 1 - ranked % len(self.ids)
-        return self.query_ids[row], self.ids[place], ranked // len(self.ids)
+        row, column = np.nonzero(self.scores > NONE)
+        return self.query_ids[row], self.partners[row, column], self.scores[row, column]
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), size)
 
 
 def _searched(k: int):
     def search(block: pa.Table) -> pa.Table:
-        vectors = np.array(block["vector"].to_pylist(), np.float64).reshape(block.num_rows, -1)
-        ids, asks = block["vec_id"].to_numpy(), block["asks"].to_numpy(zero_copy_only=False).astype(bool)
+        vectors = _matrix(block["vector"], block["size"][0].as_py())
+        ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+        asks = block["asks"].to_numpy().astype(bool)
         if asks.all() or not asks.any():
             return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
-        state = Search(vectors[asks], ids[asks], vectors[~asks], ids[~asks], k)
+        state = Search(vectors[asks], ids[asks], floors[asks], vectors[~asks], ids[~asks], k)
         state.walk(cover_tree(state.queries), cover_tree(state.vectors))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), state.found(), strict=True)))
 
     return search
 
 
-def top_products(vectors: DataFrame, is_query: F.Column, k: int = TOP) -> DataFrame:
-    """The ``k`` best partners of each query among all other rows of ``vectors``.
+def _search_balls(asking: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The best partners of each query (vec_id, vector, size, floor) in the ball that its row names.
 
-    ``vectors`` holds vec_id and vector (an array of whole numbers whose
-    products stay exact in doubles); rows where ``is_query`` holds are the
-    queries. Rows that share a query's vec_id are not its partners, and only
-    vectors of one length are compared. Returns query_id, rank (from 1),
-    vec_id and score; ties go to the smaller vec_id.
+    Large balls, and balls that many queries ask for, are dealt out in blocks.
     """
-    known = vectors.select("vec_id", "vector", F.size("vector").alias("size"), is_query.alias("_asks"))
-    counts = known.agg(F.count(F.lit(1)), F.count_if("_asks")).first()
-    blocks, query_blocks = 1 + counts[0] // BLOCK_CANDIDATES, 1 + counts[1] // BLOCK_QUERIES
+
+    def blocks(rows: DataFrame, most: int, name: str) -> DataFrame:
+        return rows.groupBy("size", "ball").agg(F.expr(f"1 + count(*) div {most}").alias(name))
+
+    dealt = blocks(asking, BLOCK_QUERIES, "_q").join(blocks(vectors, BLOCK_CANDIDATES, "_c"), ["size", "ball"])
 
     def side(rows: DataFrame, asks: bool) -> DataFrame:
         own, other = ("q", "c") if asks else ("c", "q")
-        own_blocks, other_blocks = (query_blocks, blocks) if asks else (blocks, query_blocks)
-        return rows.select(
+        return rows.join(dealt, ["size", "ball"]).select(
+            "size",
+            "ball",
             "vec_id",
             "vector",
-            "size",
+            "floor",
             F.lit(asks).alias("asks"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
-            F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)")).alias(other),
+            F.pmod(F.xxhash64("vec_id"), f"_{own}").alias(own),
+            F.explode(F.expr(f"sequence(0L, _{other} - 1)")).alias(other),
         )
 
-    dealt = side(known.filter("_asks"), True).unionByName(side(known, False))
-    found = dealt.groupBy("size", "q", "c").applyInArrow(_searched(k), "query_id long, vec_id long, score long")
+    both = side(asking, True).unionByName(side(vectors.withColumn("floor", F.lit(NONE)), False))
+    return both.groupBy("size", "ball", "q", "c").applyInArrow(_searched(k), "query_id long, vec_id long, score long")
+
+
+def _centres(vectors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Numbers and vectors of the balls' centres, by vector length: about one for every block, BALLS at most."""
+    n = min(BALLS, 1 + vectors.count() // BLOCK_CANDIDATES)
+    drawn = F.xxhash64("vector")  # copies of a vector are one centre
+    rows = vectors.groupBy(F.pmod(drawn, F.lit(n)).alias("ball")).agg(F.min_by("vector", drawn).alias("vector")).collect()
+    lengths = {len(r.vector) for r in rows}
+    alike = {size: [r for r in rows if len(r.vector) == size] for size in lengths}
+    return {
+        size: (np.array([r.ball for r in of_size]), np.array([r.vector for r in of_size], np.float64))
+        for size, of_size in alike.items()
+    }
+
+
+def _in_balls(vectors: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add the ball of the nearest centre, and the distance to it. Lengths without a centre form a ball -1 each."""
+
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            ball, distance = np.full(len(sizes), -1), np.zeros(len(sizes))
+            for size in set(sizes.tolist()) & set(centres):
+                rows = np.flatnonzero(sizes == size)
+                mine = _matrix(batch["vector"].take(pa.array(rows)), size)
+                numbers, points = centres[size]
+                nearest = (-2 * mine @ points.T + (points**2).sum(axis=1)).argmin(axis=1)
+                ball[rows] = numbers[nearest]
+                distance[rows] = np.linalg.norm(mine - points[nearest], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(ball, pa.int64()), pa.array(distance)], [*batch.schema.names, "ball", "distance"]
+            )
+
+    schema = "vec_id long, vector array<double>, size int, asks boolean, ball long, distance double"
+    return vectors.mapInArrow(assigned, schema)
+
+
+def _other_balls(
+    queries: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarray]], radii: dict[tuple[int, int], float]
+) -> DataFrame:
+    """Each query once for every ball but its own that can hold a product of its floor or more."""
+
+    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, own, floors = (batch[name].to_numpy() for name in ("size", "ball", "floor"))
+            for size in set(sizes.tolist()) & set(centres):
+                rows = np.flatnonzero(sizes == size)
+                mine = _matrix(batch["vector"].take(pa.array(rows)), size)
+                used = np.array([(size, n) in radii for n in centres[size][0].tolist()])
+                numbers, points = (of_ball[used] for of_ball in centres[size])
+                radius = np.array([radii[size, n] for n in numbers.tolist()])
+                lengths = np.linalg.norm(mine, axis=1)[:, None]
+                rounding = ROUNDING * lengths * (np.linalg.norm(points, axis=1) + radius)
+                most = mine @ points.T + lengths * radius + rounding
+                row, ball = np.nonzero((most >= floors[rows][:, None]) & (numbers != own[rows][:, None]))
+                chosen = batch.select(["vec_id", "vector", "size", "floor"]).take(pa.array(rows[row]))
+                yield pa.RecordBatch.from_arrays(
+                    [*chosen.columns, pa.array(numbers[ball], pa.int64())], [*chosen.schema.names, "ball"]
+                )
+
+    return queries.mapInArrow(reached, "vec_id long, vector array<double>, size int, floor long, ball long")
+
+
+def top_products(vectors: DataFrame, is_query: F.Column, k: int = TOP) -> DataFrame:
+    """The ``k`` best partners of each query among all other rows of ``vectors``.
+
+    ``vectors`` holds vec_id and vector (an array of whole numbers whose
+    products stay exact in doubles); rows where ``is_query`` holds are the
+    queries. Rows that share a query's vec_id are not its partners, and only
+    vectors of one length are compared. Returns query_id, rank (from 1),
+    vec_id and score; ties go to the smaller vec_id. A query row that is
+    repeated counts once, a repeated partner as often as it occurs. Rows
+    without a vec_id or vector take no part.
+    """
+    known = vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL").select(
+        F.col("vec_id").cast("long"),
+        F.col("vector").cast("array<double>"),
+        F.size("vector").alias("size"),
+        F.coalesce(is_query, F.lit(False)).alias("asks"),
+    )
+    centres = _centres(known)
+    placed = written(_in_balls(known, centres), "vectors-in-balls")
+    queries = placed.filter("asks").select("vec_id", "vector", "size", "ball").distinct()
     rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+
+    near = written(_search_balls(queries.withColumn("floor", F.lit(NONE)), placed, k), "near-partners")
+    floors = (
+        near.withColumn("rank", rank).filter(F.col("rank") == k)
+        .select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    )
+    # One row per ball.
+    balls = placed.filter("ball >= 0").groupBy("size", "ball").agg(F.max("distance")).collect()
+    asking = queries.join(floors, "vec_id", "left").fillna({"floor": NONE})
+    wider = written(_other_balls(asking, centres, {(r[0], r[1]): r[2] for r in balls}), "queries-by-ball")
+    found = near.unionByName(_search_balls(wider, placed, k))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

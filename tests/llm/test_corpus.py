@@ -374,6 +374,34 @@ def test_nearest_vectors_match_all_products(spark):
     assert vector_search.nearest_embeddings(df.limit(0)).count() == 0
 
 
+def test_vectors_in_many_balls(spark, monkeypatch):
+    """Clusters, two lengths, large values, ties and repeated rows; queries skip balls that cannot matter."""
+    monkeypatch.setattr(vector_search, "BLOCK_CANDIDATES", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    searched = []
+    search_balls = vector_search._search_balls
+    monkeypatch.setattr(
+        vector_search, "_search_balls", lambda asking, *rest: searched.append(asking.count()) or search_balls(asking, *rest)
+    )
+    rng = np.random.default_rng(8)
+    towards = np.eye(12) * 20_000_000
+    vectors = [np.rint(towards[i % 12] + rng.normal(size=12) * 1000).tolist() for i in range(900)]
+    vectors[200:260] = [vectors[200]] * 60
+    vectors += [[float(i % 7), 1.0] for i in range(60)] + [[], []]
+    rows = [*enumerate(vectors), (0, vectors[0]), (3, vectors[3]), (None, vectors[0]), (5000, None)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    expected = []
+    for q in range(0, len(vectors), 10):
+        scores = [
+            (-sum(int(x) * int(y) for x, y in zip(vectors[q], v, strict=True)), i)
+            for i, v in rows
+            if i not in (None, q) and v is not None and len(v) == len(vectors[q])
+        ]
+        expected += [(q, n + 1, i, -score) for n, (score, i) in enumerate(sorted(scores)[:3])]
+    assert found(vector_search.top_products(df, df.vec_id % 10 == 0, 3)) == sorted(expected)
+    assert searched[0] == 97 and searched[1] < 97 * 6
+
+
 def test_packing_gives_every_token_one_place(spark, docs, texts):
     import os
 
