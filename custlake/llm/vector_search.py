@@ -28,6 +28,8 @@ BLOCK_QUERIES = 1024
 LEAF_VECTORS = 128
 #: Balls that the vectors are grouped in, at most. Tasks are sent their centres, so this bounds what is sent.
 BALLS = 256
+#: Vectors that the centre of each ball is chosen from.
+DRAWN_PER_BALL = 4
 TOP = 5
 #: Stands for a score that is not known; lower than any score.
 NONE = -(2**62)
@@ -166,20 +168,31 @@ def _search_balls(asking: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return both.groupBy("size", "ball", "q", "c").applyInArrow(_searched(k), "query_id long, vec_id long, score long")
 
 
-def _centres(vectors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Numbers and vectors of the balls' centres, by vector length: about one for every block, BALLS at most."""
+def _far_apart(points: np.ndarray, n: int) -> np.ndarray:
+    """At most ``n`` of the points, each as far as possible from those before it, so that balls around them are small."""
+    chosen = [0]
+    distance = np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < n and distance.max() > 0:
+        chosen.append(int(distance.argmax()))
+        distance = np.minimum(distance, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
+def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The balls' centres, by vector length: about one for every block of vectors, BALLS at most.
+
+    They are chosen from a few times as many vectors, drawn by hash, so that copies count once.
+    """
     n = min(BALLS, 1 + vectors.count() // BLOCK_CANDIDATES)
-    drawn = F.xxhash64("vector")  # copies of a vector are one centre
-    rows = vectors.groupBy(F.pmod(drawn, F.lit(n)).alias("ball")).agg(F.min_by("vector", drawn).alias("vector")).collect()
-    lengths = {len(r.vector) for r in rows}
-    alike = {size: [r for r in rows if len(r.vector) == size] for size in lengths}
-    return {
-        size: (np.array([r.ball for r in of_size]), np.array([r.vector for r in of_size], np.float64))
-        for size, of_size in alike.items()
-    }
+    drawn = F.xxhash64("vector")
+    rows = vectors.groupBy(F.pmod(drawn, F.lit(DRAWN_PER_BALL * n))).agg(F.min_by("vector", drawn)).collect()
+    alike: dict[int, list] = {}
+    for _, vector in rows:
+        alike.setdefault(len(vector), []).append(vector)
+    return {size: _far_apart(np.array(of_size), -(-n * len(of_size) // len(rows))) for size, of_size in alike.items()}
 
 
-def _in_balls(vectors: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _in_balls(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
     """Add the ball of the nearest centre, and the distance to it. Lengths without a centre form a ball -1 each."""
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +202,9 @@ def _in_balls(vectors: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarra
             for size in set(sizes.tolist()) & set(centres):
                 rows = np.flatnonzero(sizes == size)
                 mine = _matrix(batch["vector"].take(pa.array(rows)), size)
-                numbers, points = centres[size]
+                points = centres[size]
                 nearest = (-2 * mine @ points.T + (points**2).sum(axis=1)).argmin(axis=1)
-                ball[rows] = numbers[nearest]
+                ball[rows] = nearest
                 distance[rows] = np.linalg.norm(mine - points[nearest], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ball, pa.int64()), pa.array(distance)], [*batch.schema.names, "ball", "distance"]
@@ -202,7 +215,7 @@ def _in_balls(vectors: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarra
 
 
 def _other_balls(
-    queries: DataFrame, centres: dict[int, tuple[np.ndarray, np.ndarray]], radii: dict[tuple[int, int], float]
+    queries: DataFrame, centres: dict[int, np.ndarray], radii: dict[tuple[int, int], float]
 ) -> DataFrame:
     """Each query once for every ball but its own that can hold a product of its floor or more."""
 
@@ -212,8 +225,8 @@ def _other_balls(
             for size in set(sizes.tolist()) & set(centres):
                 rows = np.flatnonzero(sizes == size)
                 mine = _matrix(batch["vector"].take(pa.array(rows)), size)
-                used = np.array([(size, n) in radii for n in centres[size][0].tolist()])
-                numbers, points = (of_ball[used] for of_ball in centres[size])
+                numbers = np.array([n for n in range(len(centres[size])) if (size, n) in radii])
+                points = centres[size][numbers]
                 radius = np.array([radii[size, n] for n in numbers.tolist()])
                 lengths = np.linalg.norm(mine, axis=1)[:, None]
                 rounding = ROUNDING * lengths * (np.linalg.norm(points, axis=1) + radius)
