@@ -15,14 +15,16 @@ only adds postings that no lookup asks for.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlake.llm.common import in_batches, key_filter, rows, slots, text_bytes, word_hashes, written
+from custlake.llm.common import REMEMBERED_WORDS, in_batches, key_filter, rows, slots, text_bytes, word_hashes, written
 
 PASSAGE_WORDS = 10
 #: Texts that a task looks at together.
@@ -72,18 +74,23 @@ def _word_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
     flags = docs.sparkSession.sparkContext.broadcast(words)  # of a fixed size
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, int] = {}
+        seen: Counter[bytes] = Counter()
+
+        def known() -> Iterator[tuple]:
+            terms = np.fromiter(map(xxhash.xxh3_64_intdigest, seen), np.uint64, len(seen))
+            ours = flags.value[slots(terms)]
+            numbers = np.fromiter(seen.values(), np.int64, len(seen))[ours].tolist()
+            yield from ((None, n, term) for n, term in zip(numbers, terms[ours].view(np.int64).tolist(), strict=True))
+            seen.clear()
 
         def each() -> Iterator[tuple]:
-            for ids, lengths, terms in _blocks(batches):
-                yield from ((i, n, None) for i, n in zip(ids, lengths.tolist(), strict=True))
-                found, counts = np.unique(terms[flags.value[slots(terms)]].view(np.int64), return_counts=True)
-                for term, n in zip(found.tolist(), counts.tolist(), strict=True):
-                    totals[term] = totals.get(term, 0) + n
-                if len(totals) > 500_000:
-                    yield from ((None, n, term) for term, n in totals.items())
-                    totals.clear()
-            yield from ((None, n, term) for term, n in totals.items())
+            for doc_id, text in rows(batches):
+                found = split_words(text)
+                seen.update(found)
+                yield doc_id, len(found), None
+                if len(seen) > REMEMBERED_WORDS:
+                    yield from known()
+            yield from known()
 
         return in_batches(each(), pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("term", pa.int64())]))
 
