@@ -159,12 +159,17 @@ def find_passages(docs: DataFrame, items: DataFrame, slack: int = 0) -> tuple[Da
     )
     places = written(places, "passage-words")
     anchors = places.filter(F.col("rank") == 1)
-    index = written(
-        _postings(
-            texts.filter(F.col("doc_id").isNotNull()), key_filter(anchors, "term"), vocabulary, PASSAGE_WORDS - 1 + slack
-        ).distinct(),
-        "postings",
-    )
+    anchor_words = key_filter(anchors, "term")
+
+    def posted(of: DataFrame) -> DataFrame:
+        return _postings(of, anchor_words, vocabulary, PASSAGE_WORDS - 1 + slack)
+
+    # Only documents that share a doc_id can give a posting twice.
+    counted = lengths.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = written(counted.filter(F.col("count") > 1).select("doc_id"), "repeated-ids")
+    once = texts.filter(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "left_anti")
+    again = texts.join(repeated, "doc_id", "left_semi")
+    index = written(posted(once).unionByName(posted(again).distinct()), "postings")
 
     starts = anchors.join(index, "term").select(
         "passage", "length", "doc_id", (F.col("position") - F.col("place")).alias("start")

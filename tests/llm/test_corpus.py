@@ -214,6 +214,17 @@ def test_passages_are_found_word_by_word(spark, docs, texts):
     assert {(r.doc_id, r.exact) for r in matches.collect()} >= {(long[3], False)}
 
 
+def test_passages_in_rows_that_repeat_an_id(spark):
+    """Two equal rows and two different ones of one doc_id; null ids match nothing."""
+    passage = " ".join(WORDS[:10])
+    rows = [(1, f"x {passage}"), (1, f"x {passage}"), (2, "nothing"), (2, passage), (None, passage), (3, "y")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    matches, lengths = contamination.find_passages(df, items)
+    assert found(matches.select("item_id", "doc_id", "start", "length", "exact")) == [("a", 1, 1, 10, True), ("a", 2, 0, 10, True)]
+    assert lengths.count() == len(rows)
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts):
     got = sharding.shard_places(docs).collect()
     assert sorted((r.doc_id, r.size, r.text_crc32) for r in got) == sorted(
