@@ -1,11 +1,13 @@
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import brute
 from custlake.functions.customer import LAKE_COLUMNS
 from custlake.plans import etl
+from custlake.plans.analytics import gold_average_age
 from custlake.sources.catalog import Lake
 
 
@@ -144,6 +146,47 @@ def test_resume_loads_only_pending_files_once(spark, small_dir):
     assert [s.status for s in statuses] == ["ok"]
 
 
+@pytest.mark.parametrize("bronze_written", [False, True])
+def test_load_stopped_before_its_log_resumes_on_the_next_day(spark, small_dir, monkeypatch, bronze_written):
+    lake = Lake(spark)
+    etl.create_bronze(lake)
+    lake.create("load_log", etl.LOG_SCHEMA, ["run_id"])
+    feed = spark.read.parquet(f"{small_dir}/customer_feed.parquet")
+    append = lake.append
+
+    def stop(table, *_):
+        raise RuntimeError(table)
+
+    with monkeypatch.context() as stopped:
+        if bronze_written:
+            stopped.setattr(lake, "replace_partition", stop)
+        else:
+            stopped.setattr(lake, "append", lambda table, rows: (stop if table == "bronze" else append)(table, rows))
+        with pytest.raises(RuntimeError):
+            etl.load_pending_files(lake, feed, "2026-07-12")
+    assert {r.status for r in lake.read("load_log").collect()} == {"running"}
+
+    run_id = etl.load_pending_files(lake, feed, "2026-07-13")
+    per_day = {r.anomesdia: r["count"] for r in lake.read("bronze").groupBy("anomesdia").count().collect()}
+    assert per_day == {"20260712" if bronze_written else "20260713": feed.count()}
+    logged = lake.read("load_log").filter(F.col("run_id") == run_id).collect()
+    assert {r.status for r in logged} == {"ok"}
+    assert sorted(r.source_file for r in logged) == sorted(r.source_file for r in feed.select("source_file").distinct().collect())
+
+
+def test_average_age_per_record_and_per_customer(spark, any_dir):
+    rows = _feed(any_dir)
+    births = {
+        "avg_age": [brute.iso_date(r["dt_nascimento_cliente"]) for r in rows],
+        "avg_age_customer": [r["dt_nascimento_cliente"] for r in brute_silver(rows)],
+    }
+    saved = gold_average_age(spark, any_dir).collect()
+    assert [r.anomesdia for r in saved] == ["20260712"]
+    for column, dates in births.items():
+        ages = [brute.completed_years(d) for d in dates if d is not None and d <= brute.RUN_DATE]
+        assert saved[0][column] == brute.round_half_up(sum(ages), len(ages))
+
+
 def test_quarantine_and_silver_split_the_feed(spark, small_dir):
     lake = Lake(spark)
     quarantined = etl.quarantine_invalid_records(spark, small_dir, lake)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 import brute
@@ -176,6 +177,22 @@ def test_report_agrees_with_section_queries(spark, small_dir):
     assert {r.metric: r.value for r in by_section["4_format_checks"]} == passed
 
 
+def test_silver_report_counts_typed_rows(spark, any_dir):
+    from custlake.plans import report
+
+    silver = pq.read_table(f"{any_dir}/silver_customer.parquet").to_pylist()
+    checked = [brute.verdict({k: None if v is None else str(v) for k, v in r.items()}) for r in silver]
+    rows = report.quality_report_silver(spark, any_dir).collect()
+    got = {(r.section, r.metric): r.value for r in rows}
+    valid = sum(c["valid"] for c in checked)
+    assert got["1_summary", "rows_read"] == len(silver)
+    assert got["1_summary", "valid_rows"] == valid
+    assert got["1_summary", "failed_rows"] == len(silver) - valid
+    for field in brute.REQUIRED:
+        assert got["2_required_fields", field] == sum(field in c["missing_fields"] for c in checked)
+    assert sum(r.section == "6_failure_samples" for r in rows) == min(10, len(silver) - valid)
+
+
 def test_report_sink_replaces_previous_report(spark, small_dir, tmp_path):
     from custlake.plans import report
 
