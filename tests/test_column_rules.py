@@ -7,6 +7,7 @@ import pandas as pd
 
 from custlake.functions.customer import FEED_COLUMNS
 from custlake.functions.text import WHITESPACE
+from custlake.operators import column_rules as operator
 from custlake.operators.column_rules import column_rules
 
 
@@ -50,3 +51,19 @@ def test_breaking_records_are_named(spark):
     assert [tuple(r) for r in breaking.collect()] == [("code", "city", 41)]
     table, breaking = column_rules(df.limit(0), ["code", "city"], ["id"])
     assert table.count() == breaking.count() == 0
+
+
+def test_records_move_once_per_column(spark, monkeypatch):
+    """Groups of any size are counted in full, without a row per record and combination of columns."""
+    monkeypatch.setattr(operator, "TASK_RECORDS", 50)
+    columns = ["code", "city", "state", "number"]
+    rows = [(i, str(i % 90), "big" if i % 3 else f"city {i % 90}", "A" if i % 50 else "B", str(i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, code string, city string, state string, number string")
+    grouped = []
+    monkeypatch.setattr(operator, "_grouped", lambda values, rules, f=operator._grouped: grouped.append(len(rules)) or f(values, rules))
+    table, breaking = column_rules(df, columns, ["id"])
+    want = _plain([dict(zip(columns, map(str.upper, r[1:]), strict=True)) for r in rows], columns)
+    assert {(tuple(r.determining.split(",")), r.determined): (r.records, r.breaking) for r in table.collect()} == want
+    counted = Counter((tuple(r.determining.split(",")), r.determined) for r in breaking.collect())
+    assert counted == {rule: n for rule, (_, n) in want.items() if n} and counted
+    assert max(grouped) < 6  # of 24 candidates, only those that common values may follow
