@@ -20,11 +20,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custlake.functions.text import strip_ws
+from custlake.functions.text import text_hash
 from custlake.sources.catalog import staged
 
 #: Most records, in percent, that may break a rule.
@@ -35,16 +35,6 @@ TASK_RECORDS = 400_000
 Rule = tuple[tuple[str, ...], str]
 
 
-def _hashed(records: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Hashes of the values in upper case without padding; blank ones are NULL."""
-
-    def value(c: str) -> Column:
-        text = F.upper(strip_ws(c))
-        return F.when(text != "", F.xxhash64(text)).alias(c)
-
-    return records.select(*keep, *[value(c) for c in columns])
-
-
 def _holds(records: int, breaking: int) -> bool:
     return 100 * breaking <= MAX_BREAKING_PCT * records
 
@@ -249,7 +239,8 @@ def column_rules(records: DataFrame, columns: list[str], identity: list[str]) ->
     Returns (determining, determined, records, breaking) and (determining, determined, identity...).
     """
     spark = records.sparkSession
-    values = staged(_hashed(records, columns, identity).dropDuplicates(identity), "column-values")
+    hashed = records.select(*identity, *[text_hash(c).alias(c) for c in columns])
+    values = staged(hashed.dropDuplicates(identity), "column-values")
     tasks = max(spark.sparkContext.defaultParallelism, -(-values.count() // TASK_RECORDS))
     common = _common_values(values, columns, tasks)
     found = find_rules(values, columns, common, tasks)
