@@ -75,7 +75,8 @@ def read_raw_csv(
     Headers and record numbers come from the scan position: rows of one file
     split are read in order, so a split's first position and its row count
     give every row's number once splits are ordered by their byte offset. Only
-    one small row per split is shuffled for that.
+    one small row per split is shuffled for that, and broadcast to the records, so
+    these stay where they are read. Spark's driver lists the same files anyway.
     """
     columns = columns or FEED_COLUMNS
     width = max_fields or widest_header(spark, root)
@@ -115,7 +116,7 @@ def read_raw_csv(
         return F.nullif(F.get("_values", place), F.lit("")).alias(name)
 
     return (
-        scanned.join(offsets, ["_path", "_block"])
+        scanned.join(F.broadcast(offsets), ["_path", "_block"])
         .withColumn("line_no", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
         .filter(F.col("line_no") > 0)
         .select(relative.alias("source_file"), "line_no", *[value(c) for c in columns])

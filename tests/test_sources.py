@@ -68,6 +68,21 @@ def test_wide_files_are_read_to_their_last_column(spark):
         read_raw_csv(spark, root, max_fields=64).collect()
 
 
+def test_records_are_not_shuffled_to_find_their_header(spark):
+    """However many records there are, only one row per file split moves."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "a.csv", [[str(i)] * len(FEED_COLUMNS) for i in range(3)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        scan = read_raw_csv(spark, root)
+        assert [r.line_no for r in scan.orderBy("line_no").collect()] == [1, 2, 3]
+        plan = scan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_csv_folders_load_under_their_processing_dates(spark):
     lake = Lake(spark)
     for day, records in (("2026-06-01", RECORDS[:2]), ("2026-07-12", RECORDS), ("2026-07-12", RECORDS)):
