@@ -3,17 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.sources.catalog import fresh_dir
 
 #: Distinct words whose values a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Bytes of rows that a Python task is handed at a time.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand their rows to Python in batches of a few MB.
+
+    Spark and the Python worker hold every batch several times over, and by
+    default one is as large as 10,000 whole texts or 64 MB. A limit that the
+    session sets itself is left as it is.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is not None:
+        yield
+        return
+    spark.conf.set(limit, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(limit)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -23,7 +45,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor costs no more than reading them again.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

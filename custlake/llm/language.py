@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custlake.llm.common import in_batches, rows, written
+from custlake.llm.common import in_batches, rows, small_batches
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 17
@@ -149,10 +149,9 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
     language, those of the lowest hashes, fit the weights; document frequencies cover all.
     """
     known = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    totals = dict(
-        known.select("text").mapInArrow(_document_frequencies, "bucket long, texts long")
-        .groupBy("bucket").agg(F.sum("texts")).collect()
-    )  # at most one row per bucket
+    frequencies = known.select("text").mapInArrow(_document_frequencies, "bucket long, texts long")
+    with small_batches(labelled.sparkSession):
+        totals = dict(frequencies.groupBy("bucket").agg(F.sum("texts")).collect())  # at most one row per bucket
     if not totals.get(-1):
         return None
     frequency = np.zeros(BUCKETS)
@@ -172,8 +171,9 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) ->
         .groupBy("lang", "rank")
         .agg(F.min("text").alias("text"))
         .mapInArrow(_counted, "lang string, rank int, buckets binary, counts binary")
-        .collect()
     )
+    with small_batches(labelled.sparkSession):
+        drawn = drawn.collect()
     languages = sorted({r.lang for r in drawn})
     training, held = [], []
     for r in sorted(drawn, key=lambda r: (r["rank"], r.lang)):
@@ -199,15 +199,14 @@ def predict(docs: DataFrame, model: LanguageModel | None, *keep: str) -> DataFra
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [known.value.score(t) if known.value else (UNDETERMINED, 0.0) for (t,) in rows([batch.select(["text"])])]
-            columns = [*batch.drop_columns(["text"]).columns, pa.array([f[0] for f in found], pa.string())]
+            columns = [*batch.select(list(keep)).columns, pa.array([f[0] for f in found], pa.string())]
             yield pa.record_batch(
-                [*columns, pa.array([f[1] for f in found], pa.float64())],
-                names=[*(n for n in batch.schema.names if n != "text"), "lang_pred", "score"],
+                [*columns, pa.array([f[1] for f in found], pa.float64())], names=[*keep, "lang_pred", "score"]
             )
 
-    kept = docs.select(*keep, F.col("text").alias("text"))
+    asked = docs.select(*keep) if "text" in keep else docs.select(*keep, F.col("text").alias("text"))
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return kept.mapInArrow(predicted, T.StructType([*kept.schema.fields[:-1], *added]))
+    return asked.mapInArrow(predicted, T.StructType([*asked.schema.fields[: len(keep)], *added]))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:
@@ -228,7 +227,11 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     Drops documents without a letter and those whose calibrated score stays
     under a half; of the rest, lang becomes the predicted language.
     """
-    # Whole rows travel as one column, so that none of theirs meets a name given here.
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    kept = predict(whole, fit(docs), "row").filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE))
-    return kept.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+    # The other columns travel as one, so that none of theirs meets a name given here.
+    others = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), F.col("text").alias("text"))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_SCORE)
+    kept = predict(others, fit(docs), "row", "text").filter(known)
+    row = F.col("row").withField("lang", F.col("lang_pred"))
+    return kept.select(row.alias("row"), "text").select(
+        *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
+    )

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
-from custlake.llm.common import written
+from custlake.llm.common import BATCH_BYTES, written
 
 WORDS = {
     "en": "the of and with house river stone under light water many small open green".split(),
@@ -42,3 +44,27 @@ def test_every_stage_takes_its_documents_out(spark, tmp_path):
     assert set(left["near_dedup"]) - set(left["decontamination"]) == {62}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(range(60))
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["texts", "bytes"])
+
+    def handed():
+        return written(texts.mapInArrow(sizes, "texts long, bytes long"), "batch-sizes").collect()
+
+    before = spark.conf.get(limit)
+    found = handed()
+    assert sum(r.texts for r in found) == 300
+    assert max(r.bytes for r in found) < BATCH_BYTES + 200_000
+    assert spark.conf.get(limit) == before
+    spark.conf.set(limit, 1 << 20)
+    try:
+        assert max(r.bytes for r in handed()) < (1 << 20) + 200_000
+        assert spark.conf.get(limit) == str(1 << 20)
+    finally:
+        spark.conf.unset(limit)
